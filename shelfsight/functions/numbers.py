@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ALERT_PERCENT = 20
+# No double needs more decimals than this.
+MAX_DECIMALS = 339
 
 
 def _wide(amount: Column) -> Column:
@@ -47,3 +49,9 @@ def normalize_rating(rating: Column) -> Column:
     exact = F.round(_as_written(rating) * factor, 1).cast("double")
     huge = F.when(rating > 10, F.round(rating / 20, 1)).otherwise(rating)
     return F.when(is_finite(rating), F.coalesce(exact, huge))
+
+
+def plain_decimal(number: Column) -> Column:
+    """A double in its shortest form, with at least one decimal and no exponent; else ``inf`` or ``nan``."""
+    written = F.call_function("format_number", number, F.lit("0.0" + "#" * MAX_DECIMALS))
+    return F.lower(F.replace(written, F.lit("∞"), F.lit("inf")))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight.functions.numbers import plain_decimal
 from shelfsight.functions.text import fill_template, words
 from shelfsight.operators.insights import format_recommendation
 from shelfsight.operators.ranking import top_ranked
@@ -18,9 +19,6 @@ REVIEWED = "({review_count} reviews, {stars} stars)"
 UNREVIEWED = "(New/No Reviews)"
 NO_CATEGORY = "None"
 
-# Enough optional digits to print any double in full, without an exponent.
-PLAIN_NUMBER = "0.0" + "#" * 339
-
 
 def _in_rank_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"]
@@ -33,8 +31,7 @@ def _brief(kind: str, header: str, rows: DataFrame, line: str) -> DataFrame:
 
 def gap_briefs(category_gaps: DataFrame, candidates: DataFrame) -> DataFrame:
     """The gaps as the two texts that a strategist reads: ``macro`` for categories and ``micro`` for books."""
-    stars = F.call_function("format_number", F.col("rating_score"), F.lit(PLAIN_NUMBER))
-    described = candidates.withColumn("stars", stars).withColumns(
+    described = candidates.withColumn("stars", plain_decimal(F.col("rating_score"))).withColumns(
         {
             "category": F.coalesce("category", F.lit(NO_CATEGORY)),
             "tag": F.when(F.col("is_bestseller"), BESTSELLER_TAG),

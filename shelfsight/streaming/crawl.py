@@ -12,7 +12,7 @@ from shelfsight.jobs.harvest import HARVESTED_LINKS, HARVESTED_SCHEMA, load_seed
 from shelfsight.operators.frontier import ACTIVITY_KEYS, EVENT_COLUMNS, add_activity, hourly_activity, latest_events
 from shelfsight.schemas import FRONTIER, LISTING_PAGES, SCHEMAS, UNVISITED, table_schema
 from shelfsight.sources.warehouse import Warehouse
-from shelfsight.streaming.feed import Feed, batch_name
+from shelfsight.streaming.feed import Feed, batch_name, computed_once
 
 
 def follow_listings(warehouse: Warehouse, feed: Feed, sites: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def follow_queue(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep the stored queue current as frontier events arrive, and return it."""
     changes = _url_states(warehouse, feed).select("url", "domain", "retry_count", "removed")
     queue = warehouse.keyed("crawl_queue", changes.drop("removed").schema, ["url"])
-    feed.run(warehouse, "queue", changes, queue.merge)
+    feed.run(warehouse, "queue", changes, computed_once(queue.merge))
     return queue.read()
 
 
@@ -60,7 +60,7 @@ def serve_queue(warehouse: Warehouse, feed: Feed, extractor: Extractor, clock: C
         # This write comes last, so a repeated batch finds the same URLs unserved.
         served.merge(changes.unionByName(withdrawn, allowMissingColumns=True), number)
 
-    feed.run(warehouse, "worker", _url_states(warehouse, feed), store)
+    feed.run(warehouse, "worker", _url_states(warehouse, feed), computed_once(store))
     return served.read().drop("domain", "event")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfsight.functions.json_values import with_json_object
 from shelfsight.schemas import OBSERVATIONS, SCHEMAS, TEXT, table_schema
 from shelfsight.sources.warehouse import Warehouse
-from shelfsight.streaming.feed import Feed, batch_name
+from shelfsight.streaming.feed import Feed, batch_name, computed_once
 
 DAMAGED_LINES = "damaged_lines"
 DAMAGED_SCHEMA = table_schema(file=TEXT, line=TEXT)
@@ -28,5 +28,5 @@ def load_observations(warehouse: Warehouse, feed: Feed) -> DataFrame:
         warehouse.log(DAMAGED_LINES, DAMAGED_SCHEMA).append(batch.dropna(subset="damaged").select("damaged.*"), name)
         warehouse.log(OBSERVATIONS).append(batch.dropna(subset="record").select("record.*"), name)
 
-    feed.run(warehouse, "files", sorted_out, store)
+    feed.run(warehouse, "files", sorted_out, computed_once(store))
     return warehouse.log(OBSERVATIONS).read()

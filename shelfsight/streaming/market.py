@@ -14,7 +14,7 @@ from shelfsight.operators.prices import ALERT_COLUMNS, discounts
 from shelfsight.operators.subjects import classify_readings
 from shelfsight.schemas import CATEGORIES, LEDGER, OBSERVATIONS, SCHEMAS
 from shelfsight.sources.warehouse import Warehouse
-from shelfsight.streaming.feed import Feed, batch_name
+from shelfsight.streaming.feed import Feed, batch_name, computed_once
 
 
 def label_new_books(warehouse: Warehouse, feed: Feed, terms: DataFrame, clock: Callable[[], datetime]) -> DataFrame:
@@ -47,7 +47,7 @@ def follow_discounts(warehouse: Warehouse, feed: Feed) -> DataFrame:
         alerts.merge(priced(changed).withColumn("removed", ~F.col("is_deal")), number)
 
     alerts = warehouse.keyed("standing_alerts", priced(books).drop("is_deal").schema, ["title"])
-    feed.run(warehouse, "discounts", books, store)
+    feed.run(warehouse, "discounts", books, computed_once(store))
     return alerts.read()
 
 
@@ -55,5 +55,5 @@ def follow_ownership(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep each title's last action current as ledger rows arrive, and return them. Ownership never expires."""
     changes = ownership(feed.read(warehouse.spark, SCHEMAS[LEDGER]))
     table = warehouse.keyed("ownership", changes.schema, ["title"])
-    feed.run(warehouse, "ownership", changes, table.merge)
+    feed.run(warehouse, "ownership", changes, computed_once(table.merge))
     return table.read()
