@@ -1,6 +1,7 @@
-"""Building small tables and comparing results."""
+"""Building small tables, comparing results and stopping jobs."""
 
 import hashlib
+import itertools
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfsight.plans.definitions import sql_definition
 from shelfsight.schemas import SCHEMAS
+from shelfsight.sources.files import Location
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -85,3 +87,23 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     got, wanted = (Counter(map(_comparable, rows_of(side))) for side in (actual, expected))
     extra, missing = (sorted(difference, key=repr) for difference in (got - wanted, wanted - got))
     assert not (extra or missing), f"{len(extra)} unexpected, {len(missing)} missing:\n{extra[:2]}\n{missing[:2]}"
+
+
+def stop_at_every_write(monkeypatch, job) -> int:
+    """Kill the job after each write that it publishes and start it again until it finishes. Returns the stops."""
+    publish = Location.rename_to
+
+    def publish_and_die(draft, target):
+        publish(draft, target)
+        raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "rename_to", publish_and_die)
+        for stops in itertools.count():
+            assert stops < 50, "the job never runs out of things to write"
+            try:
+                job()
+                return stops
+            except Exception as error:
+                if "stopped by the test" not in str(error):
+                    raise
