@@ -50,7 +50,7 @@ def _body(events: Sequence[Event]) -> Sequence[Event]:
             return events[position:]
         if kind == TEXT and not in_raw_text and value.strip(" \t\n\f\r\ufeff"):
             return events[position:]
-        in_raw_text = kind == START and value in markup.RAW_TEXT_ENDS
+        in_raw_text = kind == START and value in markup.RAW_TEXT
     return []
 
 
@@ -134,7 +134,7 @@ def page_texts(html: Column | str, names: Sequence[str]) -> Column:
     readers = {name: _READERS[name] for name in names}
 
     def read_page(source: str) -> dict[str, str | None]:
-        events = markup.events(source)
+        events = markup.events(source, until_title=readers.keys() == {"page_title"})
         return {name: reader(events) for name, reader in readers.items()}
 
     @F.arrow_udf(schemas.table_schema(**dict.fromkeys(names, schemas.TEXT)))

@@ -13,10 +13,14 @@ from html.entities import html5
 TEXT, START, END, STRAY = range(4)
 Event = tuple[int, str, str]
 
+# Text up to the next tag or comment, and then that tag or comment.
 TOKEN = re.compile(
-    r"""<(?:(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)(>?)"""
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
-    re.ASCII | re.IGNORECASE | re.DOTALL,
+    r"""(?P<text> [^<]*+ (?: <(?![A-Za-z!?/]) [^<]*+ )*+ )
+    (?: < (?P<slash> /? ) (?P<name> [A-Za-z][^\s/>]*+ )
+          (?P<attributes> [^>=]*+ (?: =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) [^>=]*+ )*+ )
+          (?P<complete> >? )
+      | <!-- (?: -?> | .*? (?: --!?> | \Z ) ) | <[^>]*+>? | \Z )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))", re.ASCII)
@@ -36,10 +40,14 @@ STRUCTURE = BLOCKS | TABLE_PARTS | SCOPES | {"button", "select"}
 NEVER_IN_SVG = HEADINGS | FORMATTING - {"a", "font"} | set(
     "blockquote br center dd div dl dt embed hr img li menu meta ol p pre span sub sup table ul".split()
 )
-RAW_TEXT_ENDS = {
+# Elements whose content is text even where it looks like markup, and what ends each.
+RAW_TEXT = {
     name: re.compile(rf"</{name}[\s/>]|\Z", re.ASCII | re.IGNORECASE)
     for name in "iframe noembed noframes script style textarea title xmp".split()
 }
+FRAME = frozenset({"html", "head", "body"})
+# Start tags that do more than open an element.
+IRREGULAR = VOID | TABLE_PARTS | FRAME | {"svg", *RAW_TEXT}
 
 # For a start tag: the open elements that it ends, each with the elements that shield them from it.
 _PARAGRAPH = ({"p"}, SCOPES | {"button"})
@@ -86,10 +94,19 @@ class _Nesting:
         self.stack: list[Event] = []
         self.open = defaultdict(int)
 
-    def push(self, name: str, raw: str) -> None:
+    def start(self, name: str, raw: str) -> None:
+        if name in FRAME or name in TABLE_PARTS and not self.open["table"]:
+            self.events.append((STRAY, name, raw))
+            return
+        if self.open["svg"] and name in NEVER_IN_SVG:
+            self.close({"svg"}, {"desc", "foreignobject", "title"})
+        if name in CELLS and self.open["tr"] <= self.open["td"] + self.open["th"]:
+            self.start("tr", "")
         self.events.append((START, name, raw))
         self.stack.append((END, name, raw))
         self.open[name] += 1
+        if name in VOID or self.open["svg"] and raw.endswith("/"):
+            self.pop()
 
     def pop(self, depth: int = -1) -> None:
         end = self.stack.pop(depth)
@@ -112,61 +129,61 @@ class _Nesting:
                 break
         return False
 
-    def start(self, name: str, raw: str) -> None:
-        if name in ("html", "head", "body") or name in TABLE_PARTS and not self.open["table"]:
-            self.events.append((STRAY, name, raw))
-            return
-        if self.open["svg"] and name in NEVER_IN_SVG:
-            self.close({"svg"}, {"desc", "foreignobject", "title"})
-        for names, shields in ENDED_BY.get(name, ()):
-            self.close(names, shields)
-        if name in CELLS and self.open["tr"] <= self.open["td"] + self.open["th"]:
-            self.push("tr", "")
-        self.push(name, raw)
-        if name in VOID or self.open["svg"] and raw.endswith("/"):
-            self.pop()
-
-    def end(self, name: str) -> None:
-        if self.stack and self.stack[-1][1] == name:
-            self.pop()
-        elif not self.close(HEADINGS if name in HEADINGS else (name,), END_SHIELDS.get(name, STRUCTURE)):
-            self.events.append((STRAY, name, ""))
 
+def events(html: str, until_title: bool = False) -> list[Event]:
+    """The page's tags and decoded text in order, without comments and without a tag that was cut off.
 
-def events(html: str) -> list[Event]:
-    """The page's tags and decoded text in order, without comments and without a tag that was cut off."""
-    page = _Nesting()
+    Properly nested tags, which are nearly all, are handled in the loop itself, which saves a third of its cost.
+    """
     html = html.replace("\0", "")
-    position = 0
-    while token := TOKEN.search(html, position):
-        start, end = token.span()
-        if start > position:
-            page.events.append((TEXT, unescape(html[position:start]), ""))
-        position = end
-        slash, name, raw, complete = token.groups()
+    page = _Nesting()
+    emit, stack, open_now = page.events.append, page.stack, page.open
+    position, size = 0, len(html)
+    while position < size:
+        token = TOKEN.match(html, position)
+        position = token.end()
+        text, slash, name, raw, complete = token.groups()
+        if text:
+            emit((TEXT, unescape(text) if "&" in text else text, ""))
         if not complete:
             continue
         name = name.lower()
         if slash:
-            page.end(name)
+            if stack and stack[-1][1] == name:
+                emit(stack.pop())
+                open_now[name] -= 1
+            elif not page.close(HEADINGS if name in HEADINGS else (name,), END_SHIELDS.get(name, STRUCTURE)):
+                emit((STRAY, name, ""))
+            continue
+        for names, shields in ENDED_BY.get(name, ()):
+            for other in names:
+                if open_now[other]:
+                    page.close(names, shields)
+                    break
+        if name not in IRREGULAR and not open_now["svg"]:
+            emit((START, name, raw))
+            stack.append((END, name, raw))
+            open_now[name] += 1
             continue
         page.start(name, raw)
-        if name in RAW_TEXT_ENDS and not page.open["svg"]:
-            position = RAW_TEXT_ENDS[name].search(html, end).start()
-            page.events.append((TEXT, unescape(html[end:position]), ""))
-    page.events.append((TEXT, unescape(html[position:]), ""))
-    return page.events + page.stack[::-1]
+        if name in RAW_TEXT and not open_now["svg"]:
+            position = RAW_TEXT[name].search(html, position).start()
+            emit((TEXT, unescape(html[token.end() : position]), ""))
+            if until_title and name == "title":
+                break
+    return page.events + stack[::-1]
 
 
 def anchor_attributes(html: str) -> Iterator[dict[str, str]]:
     """The attributes of each anchor outside comments and scripts. Nesting plays no part, so none is tracked."""
     position = 0
-    while token := TOKEN.search(html, position):
+    while position < len(html):
+        token = TOKEN.match(html, position)
         position = token.end()
-        slash, name, raw, complete = token.groups()
+        _, slash, name, raw, complete = token.groups()
         if complete and not slash:
             name = name.lower()
             if name == "a":
                 yield attributes(raw)
-            elif name in RAW_TEXT_ENDS and raw.strip() != "/":
-                position = RAW_TEXT_ENDS[name].search(html, position).start()
+            elif name in RAW_TEXT and raw.strip() != "/":
+                position = RAW_TEXT[name].search(html, position).start()

@@ -21,7 +21,8 @@ NUMBER = r"[0-9](?<![0-9]{2})(?<![0-9][.,][0-9])[0-9]*+(?:[.,][0-9]++)*+"
 AMOUNT = rf"({NUMBER}) ?(?iu:{'|'.join(CURRENCY_SIGNS)})(?!\p{{L}})"
 REVIEW_COUNT = rf"({NUMBER}(?i:k|tr|m)?) (?iu:{'|'.join(REVIEW_WORDS)})"
 SCORE = r"([0-9](?<![0-9/][0-9])[0-9]*+(?:[.,][0-9]++)?) ?/ ?(?:5|10|100)(?![0-9/])"
-BADGE = rf"(?:\A|[^{WORD_CHARACTERS}])(?iu:{'|'.join(BADGES)})(?![{WORD_CHARACTERS}])"
+# The look-behind spans two UTF-16 units, so that it also sees a letter beyond the basic plane.
+BADGE = rf"(?=(?iu:{'|'.join(BADGES)})(?![{WORD_CHARACTERS}]))(?<![{WORD_CHARACTERS}]{{1,2}})"
 LABELLED_LINE = r"(?md)^(?:\| [^|\n]*\|.*(?= \|$)|- [^:\n]*:.*)"
 MAX_DIGITS = 18
 

@@ -25,8 +25,9 @@ def latest_events(frontier: DataFrame, **extras: Column) -> DataFrame:
     """The latest event of each URL, and any ``extras`` aggregated over all of its events."""
     order = ["discovered_at", "stage", "retry_count", "domain", "status", "last_visited_at"]
     aggregates = [value.alias(name) for name, value in extras.items()]
-    latest = latest_per_key(frontier.withColumn("stage", _stage()), ["url"], order, *aggregates)
-    return latest.select(*EVENT_COLUMNS, *extras)
+    # Spark sorts fast only by a key's first eight bytes, which all URLs share, so their hash goes first.
+    events = frontier.withColumns({"stage": _stage(), "url_hash": F.xxhash64("url")})
+    return latest_per_key(events, ["url_hash", "url"], order, *aggregates).select(*EVENT_COLUMNS, *extras)
 
 
 def frontier_state(frontier: DataFrame) -> DataFrame:
