@@ -25,6 +25,8 @@ LINE_MARKERS = {f"h{level}": "#" * level + " " for level in range(1, 7)}
 
 _BREAK = "\0"
 _SPACES = re.compile(f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]")
+# Attributes without any of these cannot mark boilerplate, and need not be parsed.
+_MAYBE_BOILERPLATE = re.compile("|".join({*PRUNED_CLASSES, PRUNED_ID, "&#"}))
 _CLASS_NAME = re.compile(r"[^ \t\n\f\r]+")
 
 
@@ -54,17 +56,26 @@ def _body(events: Sequence[Event]) -> Sequence[Event]:
     return []
 
 
+def _classes(attributes: dict[str, str]) -> list[str]:
+    return _CLASS_NAME.findall(attributes.get("class", ""))
+
+
+def _anchors(source: str) -> list[tuple[str | None, list[str]]]:
+    return [(found.get("href"), _classes(found)) for found in markup.anchor_attributes(source)]
+
+
 def _is_boilerplate(raw: str) -> bool:
     found = markup.attributes(raw)
-    return found.get("id") == PRUNED_ID or not PRUNED_CLASSES.isdisjoint(_CLASS_NAME.findall(found.get("class", "")))
+    return found.get("id") == PRUNED_ID or not PRUNED_CLASSES.isdisjoint(_classes(found))
 
 
 def _prune(events: Iterable[Event]) -> list[Event]:
+    """The events as if the boilerplate elements, with all inside them, had never been there."""
     kept, depth = [], 0
     for event in events:
         kind, name, raw = event
-        suspect = raw and ("menu" in raw or "header" in raw or "&#" in raw)
-        if kind in (START, END) and (name in PRUNED_TAGS or suspect and _is_boilerplate(raw)):
+        marked = raw and _MAYBE_BOILERPLATE.search(raw) and _is_boilerplate(raw)
+        if (marked or name in PRUNED_TAGS) and kind in (START, END):
             depth += 1 if kind == START else -1
         elif not depth:
             kept.append(event)
@@ -72,6 +83,7 @@ def _prune(events: Iterable[Event]) -> list[Event]:
 
 
 def _plain_text(events: Iterable[Event]) -> str:
+    """Inline tags add nothing, a cell's tags add a space, and every other tag ends a line."""
     pieces, hidden = [], 0
     for kind, value, _ in events:
         if kind == TEXT:
@@ -86,6 +98,7 @@ def _plain_text(events: Iterable[Event]) -> str:
 
 
 def _markdown(events: Iterable[Event]) -> str:
+    """Lines as in plain text, marked if in a heading or list item; an outermost table row is a single line."""
     lines, pieces, cells, headings = [], [], [], []
     open_cells = open_items = 0
     for kind, value, _ in (*events, (END, "body", "")):
@@ -151,10 +164,7 @@ def page_anchors(html: Column | str) -> Column:
 
     @F.arrow_udf(ArrayType(schemas.table_schema(href=schemas.TEXT, classes=schemas.TEXTS)))
     def read_anchors(pages: pa.Array) -> pa.Array:
-        anchors = [
-            [(found.get("href"), _CLASS_NAME.findall(found.get("class", ""))) for found in markup.anchor_attributes(page)]
-            for page in pages.fill_null("").to_pylist()
-        ]
+        anchors = [_anchors(page) for page in pages.fill_null("").to_pylist()]
         return pa.array(anchors, pa.list_(pa.struct({"href": pa.string(), "classes": pa.list_(pa.string())})))
 
     return read_anchors.asNondeterministic()(html)

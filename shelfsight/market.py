@@ -40,17 +40,21 @@ class Market:
     def owned(self) -> DataFrame:
         return ledger.owned_titles(self.read(LEDGER))
 
+    def in_library(self) -> DataFrame:
+        """The titles that are in the inventory or currently owned."""
+        return self.read(HOLDINGS).select("title").union(self.owned().select("title"))
+
     def discount_alerts(self) -> DataFrame:
         return prices.discount_alerts(self.catalog(*prices.ALERT_COLUMNS))
 
     def category_gaps(self) -> DataFrame:
-        return gaps.category_gaps(self.catalog("title", "category"), self.read(HOLDINGS))
+        return gaps.category_gaps(self.catalog("book_id", "category"), self.read(HOLDINGS))
 
     def top_category_gaps(self) -> DataFrame:
         return gaps.top_category_gaps(self.category_gaps())
 
-    def book_gaps(self) -> DataFrame:
-        return gaps.book_gaps(self.catalog(*gaps.BOOK_GAP_COLUMNS), self.read(HOLDINGS))
+    def book_gaps(self, parse_dates: bool = False) -> DataFrame:
+        return gaps.book_gaps(self.catalog(*gaps.BOOK_GAP_COLUMNS), self.read(HOLDINGS), parse_dates=parse_dates)
 
     def open_gaps(self) -> DataFrame:
         return gaps.open_gaps(self.book_gaps(), self.owned())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import surrogate_key
+from shelfsight.operators.joins import having_keys
 from shelfsight.operators.ranking import latest_per_key
 
 # Each catalog column, in order, with the book column that it comes from; None for those of the label.
@@ -33,6 +34,11 @@ def book_columns_for(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(filter(None, ["title", *[_ORIGINS.get(name, name) for name in columns]])))
 
 
+def labels_of(labels: DataFrame, books: DataFrame) -> DataFrame:
+    """The labels of the given titles alone, so that a small batch does not shuffle those of the whole market."""
+    return having_keys(labels, books.select(surrogate_key("title").alias("book_id")), "book_id")
+
+
 def current_labels(labels: DataFrame) -> DataFrame:
     """The newest label of each book, so that relabelling a book never multiplies it."""
     newest = latest_per_key(labels.dropna(subset="book_id"), ["book_id"], ["categorized_at", "udc_code", "udc_name"])

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.text import fold_title
 from shelfsight.operators.books import PLACEHOLDERS
-from shelfsight.operators.gaps import without_titles
+from shelfsight.operators.gaps import with_title_flag, without_titles
 from shelfsight.operators.graph import connected_components
 from shelfsight.operators.joins import skew_join
+from shelfsight.operators.ranking import top_ranked
 from shelfsight.operators.similarity import within_edits
 from shelfsight.sources.shared import materialize
 
 EDITION_COLUMNS = ("title", "author", "overview")
+# In the order that decides which edition stands for its work.
+WORK_GAP_COLUMNS = ("is_bestseller", "review_count", "title", "author_name", "category")
 # Shorter overviews and titles are too alike by chance to be evidence.
 MIN_OVERVIEW_LENGTH = 20
 MIN_TITLE_LENGTH = 8
@@ -38,6 +41,16 @@ def edition_groups(books: DataFrame) -> DataFrame:
     )
 
 
+def work_gaps(catalog: DataFrame, groups: DataFrame, in_library: DataFrame, limit: int = 100) -> DataFrame:
+    """The most wanted works of which the library has no edition at all, each shown as its most wanted edition."""
+    editions = with_title_flag(catalog, in_library, "in_library").join(groups, "title")
+    best = F.max(F.struct(*WORK_GAP_COLUMNS)).alias("best")
+    works = editions.groupBy("group_title", "group_size").agg(best, F.bool_or("in_library").alias("in_library"))
+    missing = works.where(~F.col("in_library")).select("best.*", F.col("group_size").alias("edition_count"))
+    ranked = top_ranked(missing, [F.desc("is_bestseller"), F.desc("review_count"), "title"], limit)
+    return ranked.select("rank", "title", "author_name", "category", "review_count", "is_bestseller", "edition_count")
+
+
 def holdings_near_matches(holdings: DataFrame, books: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pair each inventory title that no shop sells with all market titles within ``max_edits`` once both are folded."""
 

@@ -33,7 +33,8 @@ def attributes(texts: DataFrame, terms: DataFrame) -> DataFrame:
     found = _first_values(entries, terms, ["fetch_id", "title"], LABELLED_FIELDS)
     covers = of_kind(terms, "cover", "binding").groupBy("binding").agg(F.min("maps_to").alias("cover"))
     named = skew_join(found.withColumn("binding", F.lower("cover_type")), covers, "binding", "left")
-    tidied = {"cover_type": F.coalesce("cover", "cover_type"), "page_count": page_fields.first_number(F.col("page_count"))}
+    page_count = page_fields.first_number(F.col("page_count"))
+    tidied = {"cover_type": F.coalesce("cover", "cover_type"), "page_count": page_count}
     return named.withColumns(tidied).select("fetch_id", "title", *LABELLED_FIELDS)
 
 
@@ -51,7 +52,8 @@ def overviews(described: DataFrame, sentences: int = 3) -> DataFrame:
 
 def keywords(described: DataFrame, terms: DataFrame, limit: int = 5) -> DataFrame:
     """The most frequent words of the whole description that are no stop words; ties in code point order."""
-    mentions = blank_stop_words(described.select("fetch_id", F.explode_outer(words("description")).alias("word")), terms)
+    all_words = described.select("fetch_id", F.explode_outer(words("description")).alias("word"))
+    mentions = blank_stop_words(all_words, terms)
     counted = F.when(F.isnotnull("word"), F.struct((-F.col("count")).alias("rarity"), "word"))
     leading = F.slice(F.sort_array(F.collect_list(counted)), 1, limit)["word"]
     return mentions.groupBy("fetch_id", "word").count().groupBy("fetch_id").agg(leading.alias("keywords"))

@@ -98,6 +98,7 @@ def hourly_activity(events: DataFrame) -> DataFrame:
 
 def add_activity(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """The totals of the hours in ``new``, counting what ``earlier`` holds for them."""
-    both = new.join(earlier.select(*ACTIVITY_KEYS, F.struct(*ACTIVITY_COUNTS).alias("so_far")), [*ACTIVITY_KEYS], "left")
+    so_far = earlier.select(*ACTIVITY_KEYS, F.struct(*ACTIVITY_COUNTS).alias("so_far"))
+    both = new.join(so_far, list(ACTIVITY_KEYS), "left")
     totals = [(F.col(name) + F.coalesce(F.col("so_far")[name], F.lit(0))).alias(name) for name in ACTIVITY_COUNTS]
     return _with_failure_rate(both.select(*ACTIVITY_KEYS, *totals))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsight.functions.text import surrogate_key
 from shelfsight.functions.times import publication_date
 from shelfsight.operators.ranking import top_ranked
 from shelfsight.schemas import DEMAND_METRICS
@@ -15,10 +16,10 @@ def without_titles(books: DataFrame, titles: DataFrame) -> DataFrame:
     return books.join(titles.select("title").distinct(), "title", "left_anti")
 
 
-def with_title_flag(books: DataFrame, titles: DataFrame, name: str) -> DataFrame:
-    """Add a boolean column that says whether the book's exact title is among ``titles``."""
-    flags = titles.select("title").distinct().withColumn(name, F.lit(True))
-    return books.join(flags, "title", "left").withColumn(name, F.isnotnull(name))
+def with_title_flag(catalog: DataFrame, titles: DataFrame, name: str) -> DataFrame:
+    """Add a flag for the books among ``titles``. The join is by id, as the catalog is already partitioned by it."""
+    flags = titles.select(surrogate_key("title").alias("book_id")).distinct().withColumn(name, F.lit(True))
+    return catalog.join(flags, "book_id", "left").withColumn(name, F.isnotnull(name))
 
 
 def category_gaps(catalog: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 """Connected components and link distances over edge tables with the columns ``source`` and ``target``.
 
-Both iterate until they are done, with no limit on path length, and checkpoint every pass to the shared folder.
+Both iterate until they are done, with no limit on path length, and write every pass to the shared folder.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import skew_join
-from shelfsight.sources.shared import materialize
+from shelfsight.session import side_by_side
+from shelfsight.sources.shared import scratch_table
 
 # The table of long jumps may grow to this many times the number of links before strides stop doubling.
 JUMP_GROWTH = 4
@@ -19,35 +24,53 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return skew_join(rows, lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _choose_leaders(links: DataFrame, salt: int) -> DataFrame:
-    """Let every node pick the first among itself and its neighbours: by name at first, then in a shuffled order."""
+def _root(parents: dict, node: tuple) -> tuple:
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parent
+    return node
+
 
-    def ranked(node: str) -> Column:
-        return F.struct((F.xxhash64(node, F.lit(salt)) if salt else F.lit(0)).alias("draw"), F.col(node).alias("id"))
+def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over one Arrow batch of links at a time: each node with the lowest-drawn node that it reaches."""
+    for batch in batches:
+        parents = {}
+        source_draws, sources, target_draws, targets = (column.to_pylist() for column in batch.columns)
+        for ends in zip(zip(source_draws, sources), zip(target_draws, targets)):
+            low, high = sorted(_root(parents, end) for end in ends)
+            parents[high] = low
+        draw, name = batch.schema.types[:2]
+        picks = [(node[1], *_root(parents, node)) for node in parents]
+        yield pa.RecordBatch.from_struct_array(pa.array(picks, pa.struct({"node": name, "draw": draw, "leader": name})))
 
-    ends = links.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
-    return ends.groupBy("node").agg(F.min(F.least(ranked("source"), ranked("target")))["id"].alias("leader"))
+
+def _choose_leaders(links: DataFrame, salt: int) -> DataFrame:
+    """Let every node pick the first, in a freshly shuffled order, of the nodes that it is seen to be linked to."""
+    name = dict(links.dtypes)["source"]
+    drawn = links.select(F.xxhash64("source", F.lit(salt)), "source", F.xxhash64("target", F.lit(salt)), "target")
+    picks = drawn.mapInArrow(_merge_within_batches, f"node {name}, draw bigint, leader {name}")
+    return picks.groupBy("node").agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another: ``component``, its least connected node, and the component's ``size``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes that pick the same leader merge, so the
-    graph shrinks geometrically and even a long chain takes a logarithmic number of passes. The first pass goes by
-    name, which collapses a star around its least node at once.
+    graph shrinks geometrically and even a long chain takes a logarithmic number of passes. Links that happen to
+    share a batch are merged on the spot, which settles small components in one pass.
     """
     is_link = F.col("source") != F.col("target")
-    links = materialize(links.select("source", "target").where(is_link))
+    links = scratch_table(links.select("source", "target").where(is_link))
     passes = []
     while not passes or not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, salt=len(passes)))
+        leaders = scratch_table(_choose_leaders(links, salt=len(passes)))
         passes.append(leaders)
         merged = _follow(_follow(links, "source", leaders), "target", leaders).where(is_link)
         ends = F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
-        links = materialize(merged.select(*ends).distinct())
+        links = scratch_table(merged.select(*ends).distinct())
     members = passes.pop()
     while passes:
-        members = materialize(_follow(passes.pop(), "leader", members))
+        members = scratch_table(_follow(passes.pop(), "leader", members))
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return skew_join(members, components, "leader").select("node", "component", "size")
 
@@ -65,6 +88,20 @@ def _jump(rows: DataFrame, column: str, jumps: DataFrame) -> DataFrame:
     return skew_join(onward, rows, column).withColumn(column, F.col("_landing")).drop("_landing")
 
 
+def _advance(reached: DataFrame, jumps: DataFrame, levels: int, stride: int) -> DataFrame:
+    """Extend the first ``levels`` levels of the search by ``stride`` more."""
+    rim = reached.where(F.col("depth") >= levels - stride)
+    landed = _jump(rim, "node", jumps).withColumn("depth", F.col("depth") + stride)
+    return scratch_table(reached.unionByName(landed).groupBy("node").agg(F.min("depth").alias("depth")))
+
+
+def _doubled(jumps: DataFrame, budget: int) -> DataFrame | None:
+    """The jumps of twice the length, unless finding them would take more than ``budget`` rows."""
+    if budget and _two_jump_count(jumps) <= budget:
+        return scratch_table(_jump(jumps, "target", jumps).distinct())
+    return None
+
+
 def link_distances(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` that directed links lead to from ``starts``, with its ``depth``: the fewest links needed.
 
@@ -72,17 +109,17 @@ def link_distances(starts: DataFrame, links: DataFrame) -> DataFrame:
     ``stride`` links apart. On chains that table does not grow, so the stride doubles every pass. Where links branch
     so much that it would, the stride stays as it is and the search takes more passes.
     """
-    jumps = materialize(links.select("source", "target").distinct())
+    jumps = scratch_table(links.select("source", "target").distinct())
     budget = JUMP_GROWTH * jumps.count()
     reached = starts.select("node", F.lit(0).alias("depth"))
     stride = levels = 1
     while True:
-        rim = reached.where(F.col("depth") >= levels - stride)
-        landed = _jump(rim, "node", jumps).withColumn("depth", F.col("depth") + stride)
-        reached = materialize(reached.unionByName(landed).groupBy("node").agg(F.min("depth").alias("depth")))
+        steps = [partial(_advance, reached, jumps, levels, stride), partial(_doubled, jumps, budget)]
+        reached, longer = side_by_side(starts.sparkSession, steps)
         levels += stride
         if reached.where(F.col("depth") == levels - 1).isEmpty():
             return reached
-        if levels == 2 * stride and _two_jump_count(jumps) <= budget:
-            jumps = materialize(_jump(jumps, "target", jumps).distinct())
-            stride *= 2
+        if longer is None:
+            budget = 0
+        else:
+            jumps, stride = longer, 2 * stride

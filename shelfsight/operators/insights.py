@@ -43,7 +43,7 @@ def latest_insight(insights: DataFrame) -> DataFrame:
 def recommendation_uptake(
     reports: DataFrame, books: DataFrame, ledger: DataFrame, within: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """For each title that a report recommends: whether it exists, and when it was first bought ``within`` the period."""
+    """For each recommended title: whether it exists, and when it was first bought ``within`` the period after."""
     advice = materialize(
         reports.select(
             "reply_id", F.explode(F.array_distinct("targets")).alias("title"), F.col("analyzed_at").alias("action_at")

@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys are split over many tasks."""
+"""Equi-joins whose hot keys are split over many tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str
     keys = [keys] if isinstance(keys, str) else keys
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: str | list[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``. Either side may repeat a key any number of times."""
+    return skew_join(rows, wanted.select(keys).distinct(), keys, "left_semi").select(rows.columns)

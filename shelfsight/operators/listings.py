@@ -8,7 +8,7 @@ from shelfsight.functions.links import absolute_url, hrefs, matching_anchors, pr
 from shelfsight.operators.frontier import EVENT_COLUMNS, queue_events
 from shelfsight.operators.graph import link_distances
 from shelfsight.operators.joins import skew_join
-from shelfsight.sources.shared import materialize
+from shelfsight.sources.shared import scratch_table
 
 # Parts of an href that suggest a product, and how many such hrefs to show when a rule matches nothing.
 PRODUCT_HINTS = r"\.html|/p|spid"
@@ -70,27 +70,28 @@ def _site_page(url: Column) -> Column:
 def _next_page_links(seeds: DataFrame, pages: DataFrame, fetched: DataFrame) -> DataFrame:
     """The next-page links that each shop's rule finds on every page that the shop could reach.
 
-    A shop reads only the origins of its start URLs, and another origin once one of its links leads there. So pages
-    are not paired with every shop, and usually the HTML is read once.
+    A shop reads only its own origins, and another origin once one of its links leads there. So pages are not
+    paired with every shop, and usually the HTML is read once.
     """
     rules = seeds.dropna(subset="next_rule").select("site_name", "domain", "next_rule").distinct()
-    origins = unread = materialize(seeds.select("site_name", _origin("seed_url")).distinct())
+    homes = seeds.withColumn("url", F.explode(F.array("seed_url", absolute_url(F.lit("/"), F.col("domain")))))
+    origins = unread = scratch_table(homes.select("site_name", _origin("url")).distinct())
     links = None
     while links is None or not unread.isEmpty():
         fetches = skew_join(pages.select("url", "html", _origin("url")), unread.join(rules, "site_name"), "origin")
         targets = _read_anchors(fetches, "next_rule").withColumn("href", F.explode(hrefs(F.col("matched"))))
         source, target = _site_page(F.col("url")), _site_page(absolute_url(F.col("href"), F.col("domain")))
-        found = materialize(targets.select(source.alias("source"), target.alias("target")).distinct())
+        found = scratch_table(targets.select(source.alias("source"), target.alias("target")).distinct())
         links = found if links is None else links.union(found)
         stored = found.select("target.*").join(fetched, "url", "left_semi")
-        unread = materialize(stored.select("site_name", _origin("url")).distinct().subtract(origins))
+        unread = scratch_table(stored.select("site_name", _origin("url")).distinct().subtract(origins))
         origins = origins.union(unread)
     return links
 
 
 def pagination_walk(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Every URL that next-page links lead to, with its ``depth``. A ``fetch_count`` of 0 marks a page to fetch."""
-    fetched = materialize(pages.groupBy("url").agg(F.count("*").alias("fetch_count")))
+    fetched = scratch_table(pages.groupBy("url").agg(F.count("*").alias("fetch_count")))
     starts = seeds.select(_site_page(F.col("seed_url")).alias("node"))
     reached = link_distances(starts, _next_page_links(seeds, pages, fetched)).select("node.*", "depth")
     return reached.join(fetched, "url", "left").fillna(0).select("site_name", "url", "depth", "fetch_count")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsight.functions.html import page_texts
 from shelfsight.functions.text import MODEL_INPUT_BUDGET, compact_lines, within_budget
 from shelfsight.operators.ranking import latest_per_key
+from shelfsight.sources.shared import scratch_table
 
 # How many characters of a page the core extractor and the metrics sidecar are given.
 TEXT_BUDGETS = {"markdown": MODEL_INPUT_BUDGET, "snapshot": 8_000}
@@ -20,14 +21,24 @@ def read_pages(pages: DataFrame, *names: str, budgets: Mapping[str, int] = TEXT_
     return read.withColumns(texts).drop("html", "texts")
 
 
+def latest_fetch_ids(pages: DataFrame) -> DataFrame:
+    """Time and id of each URL's newest fetch, found without reading any HTML."""
+    return latest_per_key(pages, ["url"], ["fetched_at", "fetch_id"])
+
+
 def newest_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The newest stored fetch of each of the distinct ``urls``. It is chosen without reading any HTML."""
-    newest = latest_per_key(pages, ["url"], ["fetched_at", "fetch_id"]).join(urls, "url", "left_semi")
-    return pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")
+    """The newest stored fetch of each of the distinct ``urls``.
+
+    The wanted ids are stored first, so Spark knows their size and, if it is small, picks the pages out of the
+    archive without shuffling it.
+    """
+    wanted = latest_fetch_ids(pages).join(urls, "url", "left_semi").select("fetch_id")
+    return pages.join(scratch_table(wanted), "fetch_id", "left_semi")
 
 
 def compact_texts(documents: DataFrame, budget: int = MODEL_INPUT_BUDGET) -> DataFrame:
     """Replace ``text`` with its ``compacted`` form, and say whether that had to be ``truncated`` to the budget."""
     squeezed = documents.withColumn("text", compact_lines("text"))
     truncated = F.coalesce(F.length("text") > budget, F.lit(False))
-    return squeezed.withColumns({"compacted": within_budget(F.col("text"), budget), "truncated": truncated}).drop("text")
+    compacted = within_budget(F.col("text"), budget)
+    return squeezed.withColumns({"compacted": compacted, "truncated": truncated}).drop("text")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.numbers import ALERT_PERCENT, discount_percentage, is_deal
 from shelfsight.functions.times import utc_day
-from shelfsight.operators.joins import skew_join
+from shelfsight.operators.joins import having_keys, skew_join
 from shelfsight.operators.medians import order_statistics
 from shelfsight.operators.ranking import latest_per_key
 from shelfsight.operators.timeline import unbroken_runs, with_neighbours
@@ -34,25 +34,40 @@ def discount_alerts(catalog: DataFrame, min_percent: int = ALERT_PERCENT) -> Dat
     return deals.orderBy(F.desc("discount_percentage"), "title")
 
 
+def usual_prices(observations: DataFrame) -> DataFrame:
+    """The lowest and the exact median of all positive sale prices at which each title was seen."""
+    tallies = materialize(observations.where(F.col(PRICE) > 0).groupBy("title", PRICE).count())
+    lower, upper = F.col("lower_middle"), F.col("upper_middle")
+    return order_statistics(tallies, "title", PRICE, "count").select(
+        "title", F.col("lowest").alias("lowest_price_vnd"), (lower + (upper - lower) / 2).alias("median_price_vnd")
+    )
+
+
 def deals_against_history(alerts: DataFrame, observations: DataFrame) -> DataFrame:
-    """Each alert beside the lowest and the exact median price at which its title was ever seen."""
+    """Each alert beside its title's usual prices."""
     deals = materialize(alerts.select("title", "category", PRICE, "discount_percentage"))
-    tallies = observations.where(F.col(PRICE) > 0).groupBy("title", PRICE).count()
-    history = order_statistics(materialize(skew_join(tallies, deals, "title", "left_semi")), "title", PRICE, "count")
-    lower, upper = F.col("lower_middle"), F.col("upper_middle")
-    return deals.join(history, "title").select(
-        *deals.columns,
-        F.col("lowest").alias("lowest_price_vnd"),
-        (lower + (upper - lower) / 2).alias("median_price_vnd"),
-        (F.col(PRICE) == F.col("lowest")).alias("at_lowest"),
+    judged = deals.join(usual_prices(having_keys(observations, deals, "title")), "title")
+    return judged.withColumn("at_lowest", F.col(PRICE) == F.col("lowest_price_vnd"))
+
+
+def suspect_prices(observations: DataFrame, factor: int = 10) -> DataFrame:
+    """The readings whose sale price is not positive, ``factor`` times off its title's median or above list price."""
+    price, usual = F.col(PRICE), F.col("median_price_vnd")
+    issue = (
+        F.when(price <= 0, "not_positive")
+        .when(price >= usual * factor, "far_above_usual")
+        .when(price <= usual / factor, "far_below_usual")
+        .when((F.col(LIST_PRICE) > 0) & (price > F.col(LIST_PRICE)), "above_list_price")
     )
+    readings = observations.select("title", "extracted_at", LIST_PRICE, PRICE).dropna(subset=["title", PRICE])
+    compared = skew_join(readings, usual_prices(readings).drop("lowest_price_vnd"), "title", "left")
+    return compared.withColumn("issue", issue).dropna(subset="issue")
 
 
 def price_history(observations: DataFrame, titles: DataFrame) -> DataFrame:
     """The raw price readings of the given titles, oldest first."""
-    readings = observations.select("title", PRICE, "extracted_at")
-    selected = skew_join(readings, titles.select("title").distinct(), "title", "left_semi")
-    return selected.orderBy("extracted_at", "title", PRICE)
+    readings = having_keys(observations.select("title", PRICE, "extracted_at"), titles, "title")
+    return readings.orderBy("extracted_at", "title", PRICE)
 
 
 def priced_readings(observations: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``rank`` from 1. Only those rows are numbered."""
-    return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    """The first ``limit`` rows with their ``rank`` from 1, numbered in the one partition that the limit leaves."""
+    place = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
+    return rows.orderBy(*order).limit(limit).select(place.alias("rank"), "*")
 
 
 def top_ranked_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -42,7 +42,7 @@ def _merged(name: str) -> Column:
 
 
 def check_extractions(replies: DataFrame) -> DataFrame:
-    """Add the typed book fields of ``reply_json`` and ``metrics_json``, the ``bad_fields`` and a ``reason`` to reject."""
+    """Add the merged, typed book fields of both replies, the ``bad_fields`` and a ``reason`` to reject."""
     typed = {field.name: _READERS[field.dataType](_merged(field.name)) for field in SCHEMAS[OBSERVATIONS]}
     malformed = F.isnull("core") | F.isnull("sidecar")
     failures = [F.when(~malformed & _merged(name).isNotNull() & F.isnull(name), name) for name in sorted(typed)]
@@ -82,6 +82,21 @@ def metric_discrepancies(replies: DataFrame) -> DataFrame:
     )
 
 
+def sidecar_yield(replies: DataFrame) -> DataFrame:
+    """Per demand metric, how many well-formed replies take it from the core, from the sidecar or from neither."""
+    sources = [
+        F.when(given(F.col("core")[name]).isNotNull(), "core").when(_merged(name).isNotNull(), "sidecar").alias(name)
+        for name in DEMAND_METRICS
+    ]
+    well_formed = _parse_extractions(replies).dropna(subset=["core", "sidecar"])
+    metrics = well_formed.select(*sources).unpivot([], list(DEMAND_METRICS), "field_name", "source")
+    return metrics.groupBy("field_name").agg(
+        F.count_if(F.col("source") == "core").alias("from_core"),
+        F.count_if(F.col("source") == "sidecar").alias("from_sidecar"),
+        F.count_if(F.isnull("source")).alias("missing"),
+    )
+
+
 def check_labels(replies: DataFrame) -> DataFrame:
     """Add ``udc_code``, ``udc_name`` and a ``reason`` to reject. Codes are not checked against the taxonomy."""
     parsed = with_json_object(replies, "label", "reply_json", variant_fields(["udc_code", "udc_name"]))
@@ -96,9 +111,11 @@ def check_labels(replies: DataFrame) -> DataFrame:
 
 def first_labels(backlog: DataFrame, checked: DataFrame) -> DataFrame:
     """Each backlog book's earliest accepted label reply, since a labelled book is never asked about again."""
-    earliest = F.min(F.struct(F.isnull("replied_at").alias("undated"), "replied_at", "reply_id", "udc_code", "udc_name"))
+    undated = F.isnull("replied_at").alias("undated")
+    earliest = F.min(F.struct(undated, "replied_at", "reply_id", "udc_code", "udc_name"))
     firsts = checked.where(F.isnull("reason")).groupBy(F.col("subject").alias("title")).agg(earliest.alias("first"))
-    return backlog.join(firsts, "title").select("book_id", "title", "first.reply_id", "first.udc_code", "first.udc_name")
+    answered = backlog.join(firsts, "title")
+    return answered.select("book_id", "title", "first.reply_id", "first.udc_code", "first.udc_name")
 
 
 def _reply_uuid() -> Column:

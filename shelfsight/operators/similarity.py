@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import skew_join
-from shelfsight.sources.shared import materialize
+from shelfsight.sources.shared import scratch_table
 
 # A block with more patterns than this is split again instead of being compared.
 CROWDED_BLOCK = 64
@@ -66,16 +66,16 @@ def within_edits(patterns: DataFrame, texts: DataFrame, edits: int) -> DataFrame
     texts = texts.withColumn("span", F.explode(F.sequence(F.greatest(length - edits, F.lit(0)), length + edits)))
     candidates = []
     while True:
-        cut_patterns = materialize(_pattern_segments(patterns, edits))
+        cut_patterns = scratch_table(_pattern_segments(patterns, edits))
         cut_texts = _text_segments(texts, edits)
         sizes = cut_patterns.where(F.col("span") > edits).groupBy("block").count()
-        crowded = materialize(sizes.where(F.col("count") > CROWDED_BLOCK).select("block"))
+        crowded = scratch_table(sizes.where(F.col("count") > CROWDED_BLOCK).select("block"))
         sparse = skew_join(cut_patterns, crowded, "block", "left_anti").select("block", "pattern")
         candidates.append(skew_join(cut_texts, sparse, "block").select("pattern", *columns))
         if crowded.isEmpty():
             break
         patterns = skew_join(cut_patterns, crowded, "block", "left_semi")
-        texts = materialize(skew_join(cut_texts, crowded, "block", "left_semi").distinct())
+        texts = scratch_table(skew_join(cut_texts, crowded, "block", "left_semi").distinct())
     pairs = reduce(DataFrame.unionByName, candidates).withColumn("distance", F.levenshtein("pattern", "text", edits))
     return pairs.where(F.col("distance") >= 0).distinct()
 
@@ -123,7 +123,7 @@ def overlapping_items(lists: DataFrame, min_overlap: int, share: int) -> tuple[D
     Equal lists are handled once, with a weight, and items too rare to be linked are dropped before any pairing.
     """
     distinct_lists = lists.groupBy(F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items")).count()
-    postings = materialize(
+    postings = scratch_table(
         distinct_lists.select(
             F.unhex(F.md5(F.to_json("items"))).alias("list_id"),
             F.col("count").alias("copies"),
@@ -135,7 +135,7 @@ def overlapping_items(lists: DataFrame, min_overlap: int, share: int) -> tuple[D
     entries = skew_join(postings, counts, "item").withColumn("entry", F.struct("lists", "item"))
     overlaps = _short_list_overlaps(entries.where(~F.col("is_long")), share)
     if not postings.where("is_long").isEmpty():
-        overlaps = materialize(overlaps)
+        overlaps = scratch_table(overlaps)
         overlaps = overlaps.unionByName(_long_list_overlaps(entries.where("is_long"), overlaps, min_overlap, share))
         overlaps = overlaps.groupBy("source", "target").agg(F.sum("copies").alias("copies"))
     both = F.col("copies")

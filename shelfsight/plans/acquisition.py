@@ -26,7 +26,7 @@ def top_category_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_category_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category gaps that count checkout purchases as well as the inventory."""
     market = Market.of_folder(spark, data_dir)
-    return gaps.live_category_gaps(market.catalog("title", "category"), market.read(HOLDINGS), market.owned())
+    return gaps.live_category_gaps(market.catalog("book_id", "category"), market.read(HOLDINGS), market.owned())
 
 
 def book_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,18 @@ def book_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market.of_folder(spark, data_dir).book_gaps()
 
 
+def book_gaps_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book gaps with ties broken by the real publication date instead of its text."""
+    return Market.of_folder(spark, data_dir).book_gaps(parse_dates=True)
+
+
+def work_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most wanted works of which no spelling or edition is held or owned."""
+    market = Market.of_folder(spark, data_dir)
+    groups = editions.edition_groups(market.books(*editions.EDITION_COLUMNS))
+    return editions.work_gaps(market.catalog("book_id", *editions.WORK_GAP_COLUMNS), groups, market.in_library())
+
+
 def open_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase candidates: the first fifty book gaps that have not been bought since."""
     return Market.of_folder(spark, data_dir).open_gaps()
@@ -74,10 +86,15 @@ def owned_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market.of_folder(spark, data_dir).owned()
 
 
+def checkout_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buys and returns that the ticked grid would record. Nothing is written."""
+    market = Market.of_folder(spark, data_dir)
+    return ledger.checkout_actions(market.read(SELECTION), market.owned())
+
+
 def checkout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buys and returns the ticked grid would record. Nothing is written."""
-    market = Market.of_folder(spark, data_dir)
-    return ledger.checkout_summary(ledger.checkout_actions(market.read(SELECTION), market.owned()))
+    return ledger.checkout_summary(checkout_preview(spark, data_dir))
 
 
 def checkout_commit(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.jobs import frontier as upkeep
 from shelfsight.jobs.harvest import harvest, load_seeds
-from shelfsight.operators import frontier, listings, sites
+from shelfsight.operators import frontier, listings, pages, sites
 from shelfsight.plans.trial import RUN_AT, start_trial
-from shelfsight.schemas import FRONTIER, LISTING_PAGES, SITES
+from shelfsight.schemas import FRONTIER, LISTING_PAGES, PRODUCT_PAGES, SITES
 from shelfsight.sources.folder import TableFolder
 
 
@@ -48,6 +48,12 @@ def pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.pending_urls(TableFolder(spark, data_dir).read(FRONTIER))
 
 
+def pending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pending URL with the stored fetch that extraction would read; those without one are still to fetch."""
+    fetches = pages.latest_fetch_ids(TableFolder(spark, data_dir).read(PRODUCT_PAGES))
+    return pending_urls(spark, data_dir).join(fetches, "url", "left")
+
+
 def frontier_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the frontier log into a table of each URL's current state, and return that table."""
     _, warehouse = start_trial(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsight.market import Market
 from shelfsight.operators import estimates, prices, trends
 from shelfsight.operators.gaps import without_titles
-from shelfsight.schemas import CATEGORIES, HOLDINGS, OBSERVATIONS, SELECTION
+from shelfsight.schemas import CATEGORIES, OBSERVATIONS, SELECTION
 from shelfsight.sources.folder import TableFolder
 
 RISING_PERIOD = (datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC))
@@ -29,8 +29,13 @@ def discount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unowned_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shopping list: discounted books that are neither held nor bought, judged against their own price history."""
     market = Market.of_folder(spark, data_dir)
-    in_library = market.read(HOLDINGS).select("title").union(market.owned().select("title"))
-    return prices.deals_against_history(without_titles(market.discount_alerts(), in_library), market.read(OBSERVATIONS))
+    deals = without_titles(market.discount_alerts(), market.in_library())
+    return prices.deals_against_history(deals, market.read(OBSERVATIONS))
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings whose sale price looks like an extraction error and could raise a false alert."""
+    return prices.suspect_prices(_observations(spark, data_dir))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

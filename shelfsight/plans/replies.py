@@ -32,6 +32,11 @@ def metric_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.metric_discrepancies(_replies(spark, data_dir, replies.EXTRACT_TASK))
 
 
+def sidecar_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the sidecar supplies a metric that the core reply lacks, which is what its extra call buys."""
+    return replies.sidecar_yield(_replies(spark, data_dir, replies.EXTRACT_TASK))
+
+
 def ingest_extraction_replies(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Store the observations and URL outcomes in the extraction replies, and return each reply's result."""
     inputs, warehouse = start_trial(spark, data_dir)

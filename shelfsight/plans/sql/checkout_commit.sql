@@ -1,6 +1 @@
-WITH ticked AS (SELECT title FROM checkout_selection WHERE checked AND title IS NOT NULL),
-actions AS (
-    SELECT title, 'BUY' AS action FROM (FROM ticked EXCEPT SELECT title FROM owned_titles)
-    UNION ALL SELECT title, 'RETURN'
-    FROM ((SELECT title FROM checkout_selection INTERSECT SELECT title FROM owned_titles) EXCEPT FROM ticked))
-SELECT *, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS action_at FROM actions
+SELECT *, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS action_at FROM checkout_preview

@@ -58,6 +58,11 @@ class Location:
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run made removed when the application ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     @contextmanager
     def draft(self) -> Iterator["Location"]:
         """A new subfolder that readers skip. Rename it to publish it; otherwise it is removed on exit."""

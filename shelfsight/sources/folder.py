@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfsight.schemas import INSIGHTS, LEDGER, SCHEMAS
@@ -19,7 +18,7 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return spark.range(0).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.range(0).limit(0).selectExpr(*[f"NULL AS `{name}`" for name in schema.names]).to(schema.toNullable())
 
 
 class TableFolder:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsight.sources.files import Location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -12,11 +14,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset, because its executors share one machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not (current and current.startswith(f"{Location(spark, configured).uri}/")):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfsight-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsight-"))
     return context.getCheckpointDir()
 
 
@@ -29,3 +34,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse is cheap and survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table that lasts until the application ends.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates, so in a loop they grow
+    until planning stalls. A table has its true size, which also lets Spark decide soundly whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    location = Location(spark, fresh_folder(spark, "scratch"))
+    rows.write.parquet(location.path)
+    location.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(location.path)

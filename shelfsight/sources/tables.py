@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from shelfsight.operators.joins import having_keys
 from shelfsight.operators.ranking import latest_per_key
 from shelfsight.sources.files import Location
 from shelfsight.sources.folder import TableFolder, empty_table
@@ -19,13 +20,9 @@ from shelfsight.sources.folder import TableFolder, empty_table
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns and types of ``schema``. A null in a required column fails the job."""
-    columns = []
-    for field in schema:
-        value = F.col(field.name).cast(field.dataType)
-        if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-        columns.append(value.alias(field.name))
-    return rows.select(*columns)
+    required = "coalesce(`{0}`, raise_error('{0} must not be null')) AS `{0}`"
+    columns = [("`{0}`" if field.nullable else required).format(field.name) for field in schema]
+    return rows.selectExpr(*columns).to(schema.toNullable())
 
 
 class LogTable:
@@ -103,18 +100,20 @@ class KeyedTable:
         values = [name for name in self.schema.names if name not in self.keys]
         return latest_per_key(rows, self.keys, ["version", "removed", *values])
 
-    def read_versioned(self) -> DataFrame:
-        """The current rows, each with the ``version`` that last changed it."""
+    def read_versioned(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those with a key in ``wanted``, each with the ``version`` that last changed it."""
         versions = self.versions()
         if not versions:
             return empty_table(self.location.spark, self._stored).drop("removed")
         rows = self._recent(versions)
+        if wanted is not None:
+            rows = having_keys(rows, wanted, self.keys)
         if (len(versions) - 1) % self.FULL_EVERY:
             rows = self._newest(rows)
         return rows.where(~F.col("removed")).select(*self.schema.names, "version")
 
-    def read(self) -> DataFrame:
-        return self.read_versioned().drop("version")
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        return self.read_versioned(wanted).drop("version")
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Insert or replace one row per key, or withdraw it where the optional column ``removed`` is true.

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from shelfsight.jobs.extraction import RESULT_SCHEMA, ExtractionBatch, Extractor
 from shelfsight.jobs.harvest import HARVESTED_LINKS, HARVESTED_SCHEMA, load_seeds, queue_links
 from shelfsight.operators.frontier import ACTIVITY_KEYS, EVENT_COLUMNS, add_activity, hourly_activity, latest_events
+from shelfsight.operators.joins import having_keys
 from shelfsight.schemas import FRONTIER, LISTING_PAGES, SCHEMAS, UNVISITED, table_schema
 from shelfsight.sources.warehouse import Warehouse
 from shelfsight.streaming.feed import Feed, batch_name, computed_once
@@ -53,7 +54,7 @@ def serve_queue(warehouse: Warehouse, feed: Feed, extractor: Extractor, clock: C
         if served.has(number):
             return
         pending = states.where(~F.col("removed")).withColumn("event", F.struct(*EVENT_COLUMNS))
-        unserved = pending.join(served.read(), ["url", "event"], "left_anti")
+        unserved = pending.join(served.read(pending), ["url", "event"], "left_anti")
         results = ExtractionBatch(warehouse, clock(), batch_name("worker", number)).serve(unserved, extractor)
         changes = results.join(unserved.select("url", "event", "removed"), "url")
         withdrawn = states.where("removed").select("url", "removed")
@@ -78,10 +79,11 @@ def follow_activity(warehouse: Warehouse, feed: Feed) -> DataFrame:
     def store(batch: DataFrame, number: int) -> None:
         span = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
         earlier = seen.read().where(time.between(*[F.timestamp_micros(F.lit(end).cast("bigint")) for end in span]))
+        earlier = having_keys(earlier, batch, ["discovered_at", "url"])
         marked = batch.withColumn("known", F.lit(False)).union(earlier.withColumn("known", F.lit(True)))
         unseen = marked.groupBy(*EVENT_COLUMNS).agg(F.max("known").alias("known")).where(~F.col("known"))
-        stored = seen.append(unseen, batch_name("activity", number))
-        activity.merge(add_activity(hourly_activity(stored), activity.read()), number)
+        counts = hourly_activity(seen.append(unseen, batch_name("activity", number)))
+        activity.merge(add_activity(counts, activity.read(counts)), number)
 
     feed.run(warehouse, "activity", events, store)
     return activity.read()

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.times import instant
 from shelfsight.operators.books import clean_books
-from shelfsight.operators.catalog import book_columns_for, master_catalog
+from shelfsight.operators.catalog import book_columns_for, labels_of, master_catalog
 from shelfsight.operators.ledger import ownership
 from shelfsight.operators.prices import ALERT_COLUMNS, discounts
 from shelfsight.operators.subjects import classify_readings
-from shelfsight.schemas import CATEGORIES, LEDGER, OBSERVATIONS, SCHEMAS
+from shelfsight.schemas import CATEGORIES, INSTANT, LEDGER, OBSERVATIONS, REAL, SCHEMAS, TEXT, WHOLE, table_schema
 from shelfsight.sources.warehouse import Warehouse
 from shelfsight.streaming.feed import Feed, batch_name, computed_once
 
+ALERT_SCHEMA = table_schema(
+    title=TEXT,
+    author_name=TEXT,
+    category=TEXT,
+    standard_price_vnd=WHOLE,
+    current_price_vnd=WHOLE,
+    savings_vnd=WHOLE,
+    discount_percentage=REAL,
+    deal_spotted_at=INSTANT,
+)
+
 
 def label_new_books(warehouse: Warehouse, feed: Feed, terms: DataFrame, clock: Callable[[], datetime]) -> DataFrame:
     """Label each book from the first batch that allows it and never again, and return the stream's labels."""
@@ -24,7 +35,7 @@ def label_new_books(warehouse: Warehouse, feed: Feed, terms: DataFrame, clock: C
 
     def store(batch: DataFrame, number: int) -> None:
         name = batch_name("labels", number)
-        labels = classify_readings(batch, warehouse.read(CATEGORIES), terms)
+        labels = classify_readings(batch, labels_of(warehouse.read(CATEGORIES), batch), terms)
         stored = titled.append(labels.withColumn("categorized_at", instant(clock())), name)
         warehouse.log(CATEGORIES).append(stored, name)
 
@@ -39,14 +50,12 @@ def follow_discounts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     title's last reading.
     """
     books = clean_books(feed.read(warehouse.spark, SCHEMAS[OBSERVATIONS]), book_columns_for(ALERT_COLUMNS))
-
-    def priced(changed: DataFrame) -> DataFrame:
-        return discounts(master_catalog(changed, warehouse.read(CATEGORIES), ALERT_COLUMNS))
+    alerts = warehouse.keyed("standing_alerts", ALERT_SCHEMA, ["title"])
 
     def store(changed: DataFrame, number: int) -> None:
-        alerts.merge(priced(changed).withColumn("removed", ~F.col("is_deal")), number)
+        catalog = master_catalog(changed, labels_of(warehouse.read(CATEGORIES), changed), ALERT_COLUMNS)
+        alerts.merge(discounts(catalog).withColumn("removed", ~F.col("is_deal")), number)
 
-    alerts = warehouse.keyed("standing_alerts", priced(books).drop("is_deal").schema, ["title"])
     feed.run(warehouse, "discounts", books, computed_once(store))
     return alerts.read()
 

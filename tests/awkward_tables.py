@@ -41,10 +41,12 @@ URLS = [f"https://shop.example/b{number}.html" for number in range(60)]
 
 # Deliberately damaged or mistyped JSON, made up for the tests.
 NOT_OBJECTS = [None, "", "null", "[]", '[{"title": "x"}]', '{"title": "x"', '{"title": "x"} thanks', "{'title': 'x'}"]
-NOT_OBJECTS += ['{"title": NaN}', '{"title": "x",}', '{"title": "x"},{"title": "y"}', '{}], "seal": 1}', "```json\n{}\n```"]
+NOT_OBJECTS += ['{"title": NaN}', '{"title": "x",}', '{"title": "x"},{"title": "y"}', '{}], "seal": 1}']
+NOT_OBJECTS += ["```json\n{}\n```"]
 JSON_VALUES = ["null", "true", "false", "0", "1", "4", "4.0", "4.5", "300.0", "3e2", "85", "-7", "1e30", str(LARGEST)]
 JSON_VALUES += [str(LARGEST + 1), '""', '"x"', '"300"', '"+3"', '" 3"', '"150.000"', '"4,5"', '"FALSE"', '"4\\n"']
-JSON_VALUES += ["[]", '["a", "b"]', '["a", null]', "[1]", "[1.0]", "[true]", "{}", '{"a": 1, "b": 2}', '{"b": 2e0, "a": 1}']
+JSON_VALUES += ["[]", '["a", "b"]', '["a", null]', "[1]", "[1.0]", "[true]"]
+JSON_VALUES += ["{}", '{"a": 1, "b": 2}', '{"b": 2e0, "a": 1}']
 
 PAGE_PARTS = [
     "<h1>Dune &amp; <em>Law</em></h1>",
@@ -83,9 +85,10 @@ def _site(domain, seeds, **selectors) -> str:
     return json.dumps({"domain": domain, "seed_urls": seeds, "selectors": selectors})
 
 
+PAGER = {"next_page_button": "a.next"}
 SITES = {
-    "by class": _site("shop.example", [SHELVES[0], SHELVES[0], None, 7, "x"], book_link="a.card", next_page_button="a.next"),
-    "by href": _site("other.example", SHELVES[::4], book_link="a[href*='/b'][href*='.html']", next_page_button="a.next"),
+    "by class": _site("shop.example", [SHELVES[0], SHELVES[0], None, 7, "x"], book_link="a.card", **PAGER),
+    "by href": _site("other.example", SHELVES[::4], book_link="a[href*='/b'][href*='.html']", **PAGER),
     "odd rule": _site("shop.example", SHELVES[1:2], book_link="div > a.card", next_page_button=3),
     "no domain": _site(None, SHELVES, book_link="a.card"),
     "no list": _site("shop.example", SHELVES[0], book_link="a.card"),
@@ -94,8 +97,12 @@ SITES = {
     "missing": None,
 }
 TERMS = [
-    *[(term, "label", field, None) for term, field in [("author", "author"), ("tác giả", "author"), ("tác giả", "publisher")]],
-    *[(term, "label", field, None) for term, field in [("pages", "page_count"), ("cover", "cover_type"), ("about", "overview")]],
+    ("author", "label", "author", None),
+    ("tác giả", "label", "author", None),
+    ("tác giả", "label", "publisher", None),
+    ("pages", "label", "page_count", None),
+    ("cover", "label", "cover_type", None),
+    ("about", "label", "overview", None),
     *[("bìa mềm", "cover", name, None) for name in ("Softback", "Paperback", None)],
     *[(term, "stop", None, None) for term in ("the", "the", "of", None)],
     *[("law", "subject", code, weight) for code, weight in [("3", 2), ("3", 2), ("4", 9), ("5", -9), ("6", None)]],
@@ -140,7 +147,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return html
 
     demand = {"rating_score": 4.5, "review_count": 4, "is_bestseller": True}
-    record = {"title": "Dune", "author": "A", "page_count": 3, "current_price_vnd": 9, "keywords": [], "extracted_at": ""}
+    record = {"title": "Dune", "author": "A", "page_count": 3, "current_price_vnd": 9}
+    record |= {"keywords": [], "extracted_at": ""}
     advice = {"micro_trends": "", "top_acquisition_targets": ["Dune", "dune", "Dune", "?"], "strategic_reasoning": " r"}
     replies = [
         *rows(400, task=["extract"], subject=[None, *URLS], reply_json=reply(record | demand, 0.15)),
@@ -149,7 +157,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     stamps = rows(len(replies), reply_id=int, replied_at=TIMES, metrics_json=reply(demand, 0.5))
     book_ids = [None, "unknown", *map(book_id, TITLES[1::2])]
-    recommendations = [None, "", " Hold ", f"BUY: A, BUY: B.{NO_BREAK}REASON:\tr REASON: s\n", "REASON:", "buy: reason: x"]
+    twice_marked = f"BUY: A, BUY: B.{NO_BREAK}REASON:\tr REASON: s\n"
+    recommendations = [None, "", " Hold ", twice_marked, "REASON:", "buy: reason: x"]
     texts = [None, "", " \n\t", f" a  b{NO_BREAK}\r\n\n\x1cc\x85\N{LINE SEPARATOR} c\x1f", "📚 " * 7_500, "📚\n" * 7_501]
     return {
         "book_observations": with_repeats(
@@ -169,6 +178,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             review_count=[None, 0, -1, 5, 5, 70, LARGEST],
             is_bestseller=[None, False, True],
         )
+        + [{"title": title, "review_count": 99, "extracted_at": day(180)} for title in TITLES[20:28]]
         + rows(60, title=[f"Tied {number}" for number in range(15)], keywords=KEYWORDS, rating_score=RATINGS),
         "crawl_frontier": with_repeats(
             300,
@@ -186,12 +196,20 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             udc_name=[None, "", "Social Sciences", "Social Sciences", "Literature"],
             categorized_at=TIMES[:4],
         ),
-        "purchase_ledger": with_repeats(90, title=busy(TITLES), action=[None, "buy", "BUY", "BUY", "RETURN"], action_at=TIMES),
+        "purchase_ledger": with_repeats(
+            90, title=busy(TITLES), action=[None, "buy", "BUY", "BUY", "RETURN"], action_at=TIMES
+        ),
         "library_holdings": with_repeats(
-            16, title=[*TITLES[:5], "History of Lwa 1", "cafe history", "Law, {title} & 100%"], owned_copies=[None, 0, 2]
+            16,
+            title=[*TITLES[:5], "History of Lwa 1", "cafe history", "Law, {title} & 100%"],
+            owned_copies=[None, 0, 2],
         ),
         "market_insights": with_repeats(
-            30, trending_categories=[None, "a"], business_recommendation=recommendations, analyzed_at=TIMES, insight_id=[None, "1"]
+            30,
+            trending_categories=[None, "a"],
+            business_recommendation=recommendations,
+            analyzed_at=TIMES,
+            insight_id=[None, "1"],
         ),
         "checkout_selection": with_repeats(50, title=TITLES, checked=[None, False, True]),
         "listing_pages": rows(30, fetch_id=int, url=SHELVES, fetched_at=TIMES, html=page(ANCHORS, "x</a>")),

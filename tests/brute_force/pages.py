@@ -107,7 +107,8 @@ def _numbers(text):
 
 
 def amounts(text):
-    digits = [re.sub("[.,]", "", number) for number, rest in _numbers(text) if re.match(r" ?(đ|₫|vnd)(?![^\W\d_])", rest)]
+    priced = [number for number, rest in _numbers(text) if re.match(r" ?(đ|₫|vnd)(?![^\W\d_])", rest)]
+    digits = [re.sub("[.,]", "", number) for number in priced]
     return [int(value) for value in digits if len(value) <= 18][:2]
 
 
@@ -204,7 +205,8 @@ def extract(queue, pages):
             "no_title": page.get("title") is None,
         }
         reason = next((name for name, applies in problems.items() if applies), None)
-        outcome = {"status": "FAILED" if reason else "VISITED", "retry_count": (entry["retry_count"] or 0) + bool(reason)}
+        retry_count = (entry["retry_count"] or 0) + bool(reason)
+        outcome = {"status": "FAILED" if reason else "VISITED", "retry_count": retry_count}
         book = {name: None if reason else page[name] for name in BOOK}
         results.append({"url": entry["url"], "reason": reason} | outcome | book)
     return results
@@ -251,7 +253,8 @@ def read_listings(data_dir):
     while waiting:
         site, url, depth = waiting.popleft()
         if (site["site_name"], url) not in reached:
-            found = {"site_name": site["site_name"], "url": url, "depth": depth, "fetch_count": len(fetches.get(url, []))}
+            fetch_count = len(fetches.get(url, []))
+            found = {"site_name": site["site_name"], "url": url, "depth": depth, "fetch_count": fetch_count}
             reached[site["site_name"], url] = found
             onward = [href for fetch in fetches.get(url, []) for href in _matching_hrefs(fetch, site["next_rule"])]
             waiting.extend((site, _absolute(href, site["domain"]), depth + 1) for href in onward if href)

@@ -60,8 +60,8 @@ def judge_extraction(reply):
 
 def discrepancies(reply):
     core, sidecar = strict_object(reply["reply_json"]) or {}, strict_object(reply["metrics_json"]) or {}
-    opinions = [(name, core.get(name), sidecar.get(name)) for name in DEMAND]
-    return {name: (first, second) for name, first, second in opinions if None not in (first, second) and first != second}
+    opinions = {name: (core.get(name), sidecar.get(name)) for name in DEMAND}
+    return {name: pair for name, pair in opinions.items() if None not in pair and pair[0] != pair[1]}
 
 
 def label(reply):

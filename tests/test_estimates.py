@@ -62,7 +62,8 @@ def test_sketches_hold_with_far_more_values_than_they_track(spark):
     size = 300_000
     word = F.when(F.col("id") % 200 < 3, F.col("id") % 200).otherwise(F.col("id")).cast("string")
     names = dict.fromkeys(("title", "author", "publisher"), word)
-    log = spark.range(size, numPartitions=7).withColumns(names | {"keywords": F.array(word), "extracted_at": F.lit(day(0))})
+    columns = names | {"keywords": F.array(word), "extracted_at": F.lit(day(0))}
+    log = spark.range(size, numPartitions=7).withColumns(columns)
     counts = Counter(str(number % 200 if number % 200 < 3 else number) for number in range(size))
     check_frequent(rows_of(estimates.frequent_keywords(log)), counts)
     assert values(estimates.market_reach(log), "title_count") == pytest.approx([len(counts)] * 2, rel=0.03)

@@ -18,7 +18,7 @@ EXAMPLES = [
     (page_fields.leading_amounts, {"150.000 đ 1,5₫ 7 VND": [150_000, 15], "5 đánh giá, 0vnd": [0], "1..2 đ": [2]}),
     (page_fields.badge, {"(TOP 10)": True, "bán chạy": True, "Top 100": None, "Ban chay": None, "𠀀Top 10": None}),
     (text.words, {"Sử's 2nd_𠀀, ΟΔΟΣ.Α": ["sử", "s", "2nd", "𠀀", "οδος", "α"], "…": []}),
-    (text.fold_title, {" ĐẤT\N{NO-BREAK SPACE}\tRừng ": "dat rung", "Cafe\N{COMBINING ACUTE ACCENT}": "cafe", None: None}),
+    (text.fold_title, {" ĐẤT\N{NO-BREAK SPACE}\tRừng ": "dat rung", "e\N{COMBINING ACUTE ACCENT}": "e", None: None}),
     (times.publication_date, {"2021-03-09": date(2021, 3, 9), "9/3/2021": date(2021, 3, 9), "soon": None}),
     (times.publication_date, {"03/2021": date(2021, 3, 1), "Tháng 8 2016": date(2016, 8, 1), "2021": date(2021, 1, 1)}),
     (times.publication_date, {"2021-02-30": date(2021, 1, 1), "13/2021": date(2021, 1, 1), "123456": None}),

@@ -84,9 +84,10 @@ def test_anchors(spark):
 
 
 TAGS = "a b p div li ul table tr td h1 svg title script nav body br".split()
+PIECES = [*[f"<{tag}>" for tag in TAGS], *[f"</{tag}>" for tag in TAGS], "x", "<", "<!--", '="']
 
 
-@given(st.lists(st.sampled_from([*[f"<{tag}>" for tag in TAGS], *[f"</{tag}>" for tag in TAGS], "x", "<", "<!--", '="'])))
+@given(st.lists(st.sampled_from(PIECES)))
 @settings(max_examples=1_000, database=None, deadline=None)
 def test_every_start_gets_exactly_one_end(pieces):
     depths = dict.fromkeys(TAGS, 0)

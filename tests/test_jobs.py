@@ -143,7 +143,8 @@ def test_merging_books_in_any_order_equals_one_pass(spark, folders, blank_wareho
     assert_same_rows(merged.drop("change_kind"), expected)
     with pytest.raises(Exception, match="stopped"):
         merge_books(blank_warehouse, observations.withColumn("author", F.coalesce("author", F.raise_error("stopped"))))
-    assert_same_rows(merge_books(blank_warehouse, observations), [row | {"change_kind": "unchanged"} for row in expected])
+    unchanged = [row | {"change_kind": "unchanged"} for row in expected]
+    assert_same_rows(merge_books(blank_warehouse, observations), unchanged)
 
 
 def test_frontier_state_has_a_folder_per_status(spark, folders, tmp_path):
@@ -160,7 +161,8 @@ def test_joining_the_published_star_gives_the_catalog(spark, warehouse):
     tables = star_schema.publish_star_schema(warehouse)
     keywords = tables["bridge_book_keywords"].join(tables["dim_keywords"], "keyword_id").groupBy("book_id")
     keywords = keywords.agg(F.array_join(F.sort_array(F.collect_list("keyword_name")), ", ").alias("all_keywords"))
-    named = tables["fact_inventory"].join(tables["dim_authors"], "author_id").join(tables["dim_publishers"], "publisher_id")
+    named = tables["fact_inventory"].join(tables["dim_authors"], "author_id")
+    named = named.join(tables["dim_publishers"], "publisher_id")
     columns = ("book_id", "title", "author_name", "publisher_name", "all_keywords")
     assert_same_rows(named.join(keywords, "book_id", "left").select(*columns), Market(warehouse).catalog(*columns))
 

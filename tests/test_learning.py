@@ -88,7 +88,8 @@ def scarce_dir(request, folders, tmp_path):
         return folders[request.param]
     title = {"one train book": "b", "one test book": "a"}[request.param]
     book = {"title": title, "overview": "!", "standard_price_vnd": 5, "is_bestseller": True}
-    return write_tables(tmp_path, book_observations=[book], book_categories=[{"book_id": book_id(title), "udc_code": "7"}])
+    label = {"book_id": book_id(title), "udc_code": "7"}
+    return write_tables(tmp_path, book_observations=[book], book_categories=[label])
 
 
 def test_every_book_gets_a_sane_prediction(spark, scarce_dir):
@@ -120,7 +121,7 @@ def test_scores_are_constant_without_both_outcomes(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "prediction", "held_out_answer"),
+    ("query", "prediction", "new_answer"),
     [
         (learned.learned_book_classes, "predicted_code", {"udc_code": "2"}),
         (learned.learned_list_prices, "predicted_price_vnd", {"standard_price_vnd": 7}),
@@ -128,7 +129,7 @@ def test_scores_are_constant_without_both_outcomes(spark, tmp_path):
         (learned.learned_gap_themes, "theme", {"udc_code": "2"}),
     ],
 )
-def test_predictions_ignore_row_order_and_held_out_answers(spark, folders, tmp_path, query, prediction, held_out_answer):
+def test_predictions_ignore_row_order_and_held_out_answers(spark, folders, tmp_path, query, prediction, new_answer):
     tables = {name: read_rows(folders["sample"], name) for name in (CATEGORIES, HOLDINGS, RULE_TERMS)}
     tables[OBSERVATIONS] = defined_rows(folders["sample"], "newest_observations")
     before = dict(values(query(spark, write_tables(tmp_path / "before", **tables)), "title", prediction))
@@ -136,5 +137,5 @@ def test_predictions_ignore_row_order_and_held_out_answers(spark, folders, tmp_p
         random.Random(1).shuffle(tables[name])
         for row in tables[name]:
             if (book_id(row["title"]) if name == OBSERVATIONS else row["book_id"] or "").startswith(("0", "1", "2")):
-                row.update(held_out_answer)
+                row.update(new_answer)
     assert dict(values(query(spark, write_tables(tmp_path / "after", **tables)), "title", prediction)) == before

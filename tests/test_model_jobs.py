@@ -58,12 +58,14 @@ def test_the_strategist_is_given_the_briefs(spark, data_dir):
     assert len(reports) == bool(defined_rows(data_dir, "open_gaps"))
     for report in reports:
         assert report["business_recommendation"] == "BUY: A, B. REASON: r"
-        assert all(brief in report["trending_categories"] for brief in values(defined_rows(data_dir, "gap_briefs"), "brief"))
+        for brief in values(defined_rows(data_dir, "gap_briefs"), "brief"):
+            assert brief in report["trending_categories"]
 
 
 def test_the_dry_run_strategist_picks_the_first_candidates(spark, folders):
     ranked = sorted(values(defined_rows(folders["sample"], "open_gaps"), "rank", "title"))
-    assert values(queries.model_strategy_report(spark, folders["sample"]), "targets") == [[title for _, title in ranked[:3]]]
+    reports = queries.model_strategy_report(spark, folders["sample"])
+    assert values(reports, "targets") == [[title for _, title in ranked[:3]]]
 
 
 def test_an_unusable_strategy_is_not_stored(warehouse):

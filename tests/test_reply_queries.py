@@ -1,11 +1,12 @@
 """The queries on model replies equal a reply-by-reply judgement."""
 
 import uuid
+from collections import defaultdict
 from datetime import timedelta
 
 from shelfsight.plans import replies as queries
 from shelfsight.plans.trial import RUN_AT
-from tests.brute_force.replies import advice, discrepancies, judge_extraction, label, of_task, strict_object
+from tests.brute_force.replies import DEMAND, advice, discrepancies, judge_extraction, label, of_task, strict_object
 from tests.support import assert_same_rows, defined_rows, read_rows, rows_of, values
 
 
@@ -45,6 +46,15 @@ def test_discrepancies_compare_by_content(spark, data_dir):
     assert len(rows) == len(expected)
 
 
+def test_sidecar_yield(spark, data_dir):
+    tallies = defaultdict(lambda: {"from_core": 0, "from_sidecar": 0, "missing": 0})
+    for reply in of_task(data_dir, "extract"):
+        sides = {"from_core": strict_object(reply["reply_json"]), "from_sidecar": strict_object(reply["metrics_json"])}
+        for name in DEMAND if None not in sides.values() else []:
+            tallies[name][next((side for side in sides if sides[side].get(name) is not None), "missing")] += 1
+    assert_same_rows(queries.sidecar_yield(spark, data_dir), [{"field_name": name} | tallies[name] for name in tallies])
+
+
 def test_earliest_acceptable_label_wins(spark, data_dir):
     def arrival(reply):
         return reply["replied_at"] is None, reply["replied_at"] or 0, reply["reply_id"]
