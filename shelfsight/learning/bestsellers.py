@@ -11,6 +11,7 @@ from shelfsight.learning import linear
 from shelfsight.learning.evaluation import TEST, TRAIN, part, report_quality, split
 from shelfsight.market import Market
 from shelfsight.schemas import DEMAND_METRICS
+from shelfsight.sources.folder import TableFolder
 from shelfsight.sources.shared import materialize
 from shelfsight.sources.warehouse import Warehouse
 
@@ -26,23 +27,34 @@ def _features() -> dict[str, Column]:
         return F.log1p(F.greatest(name, F.lit(0)))
 
     list_price, price = F.col("standard_price_vnd"), F.col("current_price_vnd")
-    stars = F.when(F.col("stars") > 0, F.least("stars", F.lit(5.0)))
+    rating = F.col("rating_score")
+    rated = (rating > 0) & (rating <= 100)
     return {
         "reviews": magnitude("review_count"),
         "unreviewed": F.col("review_count") <= 0,
-        "stars": F.zeroifnull(stars - 4),
-        "unrated": stars.isNull(),
+        "stars": F.when(rated, normalize_rating(rating) - 4).otherwise(0),
+        "unrated": ~rated,
         "list_price": magnitude("standard_price_vnd"),
         "discount": F.when((price > 0) & (price < list_price), 1 - price / list_price).otherwise(0),
     }
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def score_books(release: TableFolder, books: DataFrame) -> DataFrame:
+    """Add the ``score`` of a saved model to catalog rows."""
+    log_odds = linear.weighted_sum(_features(), linear.saved_weights(release)) + F.col("effects")
+    return linear.with_effects(release, books, GROUPINGS).select(*books.columns, _probability(log_odds).alias("score"))
+
+
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve: how often a bestseller outscores another book, over finely binned scores."""
-    steps = scored.groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy("split", F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
         F.count_if("is_bestseller").cast("double").alias("hits"), F.count_if(~F.col("is_bestseller")).alias("others")
     )
-    beaten = F.sum("others").over(Window.orderBy("step")) - F.col("others") / 2
+    beaten = F.sum("others").over(Window.partitionBy("split").orderBy("step")) - F.col("others") / 2
     return steps.withColumn("wins", F.col("hits") * beaten).agg(
         F.sum(F.col("hits") + F.col("others")).cast("bigint").alias("test_books"),
         F.try_divide(F.sum("wins"), F.sum("hits") * F.sum("others")).alias("area_under_roc"),
@@ -52,22 +64,18 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 def train_bestseller_scores(warehouse: Warehouse) -> DataFrame:
     """Train and publish a logistic model of the badge, and return every book's probability as its ``score``."""
     columns = ("book_id", "title", "standard_price_vnd", "current_price_vnd", *DEMAND_METRICS, *GROUPINGS)
-    catalog = Market(warehouse).catalog(*columns)
-    books = materialize(catalog.withColumns({"split": split(), "stars": normalize_rating(F.col("rating_score"))}))
+    books = materialize(Market(warehouse).catalog(*columns).withColumn("split", split()))
     train, features, badge = part(books, TRAIN), _features(), F.col("is_bestseller")
     hits, others = train.agg(F.count_if(badge), F.count_if(~badge)).first()
     if hits and others:
         weights = linear.fit_weights(LogisticRegression(regParam=0.001), train, features, badge)
     else:
         train, weights = train.limit(0), {linear.INTERCEPT: math.log((hits + 1) / (others + 1))}
-    log_odds = linear.weighted_sum(features, weights)
     chance = F.col("chance")
-    fitted = train.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
+    fitted = train.withColumn("chance", _probability(linear.weighted_sum(features, weights)))
     effects = linear.fit_effects(fitted, GROUPINGS, badge.cast("int") - chance, chance * (1 - chance), GROUPING_PRIOR)
     with warehouse.releases(BESTSELLER_MODEL).publish() as release:
-        saved = release.write_all({"weights": linear.weight_table(warehouse.spark, weights), "effects": effects})
-        score = (1 / (1 + F.exp(-log_odds - F.col("effects")))).alias("score")
-        adjusted = linear.with_effects(books, saved["effects"], GROUPINGS)
-        scored = materialize(adjusted.select("book_id", "title", "split", badge, score))
+        linear.save(release, weights, effects)
+        scored = materialize(score_books(release, books).select("book_id", "title", "split", badge, "score"))
         report_quality(release, BESTSELLER_MODEL, ranking_quality(part(scored, TEST)))
     return scored

@@ -18,11 +18,11 @@ SUBJECT_MODEL = "subject_model"
 CLASS_SCHEMA = table_schema(label_code=TEXT, count=WHOLE)
 # Hashing the words fixes the model's size, whatever the vocabulary.
 WORD_BUCKETS = 1 << 16
-SMOOTHING = 0.05
+SMOOTHING = 0.2
 
 
 def _with_features(books: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
     return hashing.transform(books.withColumn("words", words(F.concat_ws(" ", "title", "overview"))))
 
 
@@ -44,7 +44,8 @@ def predict_classes(release: TableFolder, books: DataFrame) -> DataFrame:
 def train_book_classes(warehouse: Warehouse) -> DataFrame:
     """Train and publish the classifier, and return every described book with its label and predicted class.
 
-    Multinomial naive Bayes needs one pass, and wrong labels merely dilute its word counts.
+    Complement naive Bayes needs one pass, copes with classes of very different size, and is only diluted by wrong
+    labels.
     """
     books = materialize(
         Market(warehouse)
@@ -59,7 +60,8 @@ def train_book_classes(warehouse: Warehouse) -> DataFrame:
         sizes = _class_sizes(release)
         if sizes:
             label = (F.array_position(F.lit(list(sizes)), F.col("label_code")) - 1).cast("double")
-            model = NaiveBayes(smoothing=SMOOTHING).fit(_with_features(train).withColumn("label", label))
+            learner = NaiveBayes(modelType="complement", smoothing=SMOOTHING)
+            model = learner.fit(_with_features(train).withColumn("label", label))
             model.save((release.root / "model").path)
         classified = materialize(
             predict_classes(release, books).select("book_id", "title", "split", "label_code", "predicted_code")

@@ -8,33 +8,34 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import skew_join
+from shelfsight.schemas import REAL, TEXT, table_schema
+from shelfsight.sources.folder import TableFolder
+
+Weights = dict[str, float]
 
 INTERCEPT = "intercept"
+WEIGHT_SCHEMA = table_schema(feature=TEXT, weight=REAL)
+EFFECT_SCHEMA = table_schema(feature=TEXT, level=TEXT, effect=REAL)
 # The order of floating-point sums varies between runs; rounding keeps that noise out of the predictions.
 WEIGHT_DIGITS = 5
 
 
-def fit_weights(estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> dict[str, float]:
+def fit_weights(estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> Weights:
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features.values()]))
     model = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
     weights = dict(zip(features, model.coefficients.toArray())) | {INTERCEPT: model.intercept}
     return {name: round(float(weight), WEIGHT_DIGITS) for name, weight in weights.items()}
 
 
-def weighted_sum(features: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
+def weighted_sum(features: Mapping[str, Column], weights: Weights) -> Column:
     terms = [feature.cast("double") * weights[name] for name, feature in features.items() if weights.get(name)]
     return sum(terms, F.lit(weights[INTERCEPT]))
 
 
-def weight_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
-    pairs = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    return spark.tvf.explode(pairs).toDF("feature", "weight")
-
-
 def fit_effects(rows: DataFrame, columns: Sequence[str], residual: Column, evidence: Column, prior: float) -> DataFrame:
     """Per ``feature`` and ``level``, the summed residual over the summed evidence, drawn towards 0 by ``prior``."""
     exact = {"residual": residual.cast("decimal(18,9)"), "evidence": evidence.cast("decimal(18,9)")}
@@ -42,8 +43,19 @@ def fit_effects(rows: DataFrame, columns: Sequence[str], residual: Column, evide
     return levels.groupBy("feature", "level").agg((F.sum("residual") / (F.sum("evidence") + prior)).alias("effect"))
 
 
-def with_effects(rows: DataFrame, effects: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``effects``, the sum over the row's levels. An unseen level has none."""
+def save(release: TableFolder, weights: Weights, effects: DataFrame) -> None:
+    pairs = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+    release.write_all({"weights": release.spark.tvf.explode(pairs).toDF(*WEIGHT_SCHEMA.names), "effects": effects})
+
+
+def saved_weights(release: TableFolder) -> Weights:
+    """There is one weight per numeric feature, so a few dozen at most."""
+    return dict(release.read("weights", WEIGHT_SCHEMA).collect())
+
+
+def with_effects(release: TableFolder, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``effects``, the sum of the saved effects of the row's levels. An unseen level has none."""
+    effects = release.read("effects", EFFECT_SCHEMA)
     rows = rows.withColumn("effects", F.lit(0.0))
     for column in columns:
         levels = effects.where(F.col("feature") == column).select(F.col("level").alias(column), "effect")

@@ -50,9 +50,8 @@ def _median_price(books: DataFrame) -> int | None:
     return statistics and statistics.lower_middle
 
 
-def _fit_and_predict(release: TableFolder, books: DataFrame, median_price: int) -> DataFrame:
+def _fit(release: TableFolder, train: DataFrame, median_price: int) -> None:
     """Regress the logarithm of the price, refit without the outliers, and add each publisher's price level."""
-    train = part(books, TRAIN)
     covers = train.groupBy("cover_type").count().orderBy(F.desc("count"), "cover_type").take(NAMED_COVERS)
     features = _features([row.cover_type for row in covers])
     target = F.ln("known_price_vnd")
@@ -61,11 +60,16 @@ def _fit_and_predict(release: TableFolder, books: DataFrame, median_price: int)
         plausible = train.where(F.abs(target - linear.weighted_sum(features, weights)) <= math.log(factor))
         if not plausible.isEmpty():
             weights = linear.fit_weights(LinearRegression(solver="normal", regParam=0.001), plausible, features, target)
-    estimate = linear.weighted_sum(features, weights)
-    effects = linear.fit_effects(plausible, ["publisher"], target - estimate, F.lit(1), PUBLISHER_PRIOR)
-    saved = release.write_all({"weights": linear.weight_table(books.sparkSession, weights), "effects": effects})
-    adjusted = linear.with_effects(books, saved["effects"], ["publisher"])
-    return adjusted.withColumn("predicted_price_vnd", F.exp(estimate + F.col("effects")))
+    residual = target - linear.weighted_sum(features, weights)
+    linear.save(release, weights, linear.fit_effects(plausible, ["publisher"], residual, F.lit(1), PUBLISHER_PRIOR))
+
+
+def predict_prices(release: TableFolder, books: DataFrame) -> DataFrame:
+    """Add ``predicted_price_vnd`` by a saved model."""
+    weights = linear.saved_weights(release)
+    features = _features(sorted(name.removeprefix("cover=") for name in weights if name.startswith("cover=")))
+    price = F.exp(linear.weighted_sum(features, weights) + F.col("effects"))
+    return linear.with_effects(release, books, ["publisher"]).select(*books.columns, price.alias("predicted_price_vnd"))
 
 
 def train_list_prices(warehouse: Warehouse) -> DataFrame:
@@ -83,7 +87,8 @@ def train_list_prices(warehouse: Warehouse) -> DataFrame:
         if median_price is None:
             priced = books.withColumn("predicted_price_vnd", F.lit(None).cast("double"))
         else:
-            priced = _fit_and_predict(release, books, median_price)
+            _fit(release, part(books, TRAIN), median_price)
+            priced = predict_prices(release, books)
         priced = materialize(priced.select("book_id", "title", "split", known, predicted))
         figures = part(priced, TEST).agg(
             F.count("*").alias("test_books"),
