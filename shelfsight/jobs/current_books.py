@@ -18,7 +18,7 @@ def merge_books(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     Returns the whole table with placeholders, and with ``change_kind`` telling what this merge did to each book.
     """
     table = warehouse.keyed(CURRENT_BOOKS, CURRENT_BOOKS_SCHEMA, ["title"])
-    version = max(table.versions(), default=0) + 1
+    version = table.last_version() + 1
     table.merge(superseding(observations, table.read(observations)), version)
     change = F.when(F.col("version") == version, F.col("change_kind")).otherwise("unchanged")
     return fill_placeholders(table.read_versioned()).withColumn("change_kind", change).drop("version")

@@ -58,6 +58,11 @@ class Location:
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Remove a folder that this run made."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this run made removed when the application ends."""
         system, path = self._resolve()
@@ -70,5 +75,4 @@ class Location:
         try:
             yield draft / "data"
         finally:
-            system, path = draft._resolve()
-            system.delete(path, True)
+            draft.remove()

@@ -46,7 +46,7 @@ class TableFolder:
         """
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores and self.location(name).size() < cores * ROW_GROUP_BYTES:
+        if self.location(name).size() < cores * ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
             return rows.repartition(cores)
         return rows
 

@@ -1,7 +1,7 @@
 """Three ways to keep plain Parquet folders safe from stopped and repeated jobs.
 
 Every write goes to a hidden draft folder and becomes visible through one rename, so readers see all of it or
-none. Nothing stored is ever overwritten or removed. Each table expects one writer at a time.
+none. What an earlier run stored is never overwritten or removed. Each table expects one writer at a time.
 """
 
 import uuid
@@ -10,10 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelfsight.operators.joins import having_keys
 from shelfsight.operators.ranking import latest_per_key
+from shelfsight.schemas import FLAG, WHOLE, table_schema
 from shelfsight.sources.files import Location
 from shelfsight.sources.folder import TableFolder, empty_table
 
@@ -70,7 +71,8 @@ class LogTable:
 class KeyedTable:
     """The current row of each key. A version stores only what changed, so a merge costs what its batch costs.
 
-    Every ``FULL_EVERY``-th version stores all current rows instead, which bounds the folders that a read merges.
+    Every ``FULL_EVERY``-th version stores all current rows instead, which bounds the folders that a read merges. A
+    long-running writer removes its own versions once two full ones have followed, which leaves readers time to finish.
     """
 
     FULL_EVERY = 16
@@ -79,36 +81,35 @@ class KeyedTable:
         self.location = location
         self.schema = schema
         self.keys = list(keys)
-        self._stored = StructType([*schema, StructField("version", LongType()), StructField("removed", BooleanType())])
+        self._stored = StructType([*schema, *table_schema(version=WHOLE, removed=FLAG)])
+        self._own_folders: list[str] = []
 
-    def versions(self) -> list[int]:
-        return [int(name) for name in self.location.children()]
+    def _live_folders(self) -> list[str]:
+        """The last full version and all versions after it."""
+        names = self.location.children()
+        return names[max((place for place, name in enumerate(names) if name.endswith("-full")), default=0) :]
 
-    def _folder(self, version: int) -> Location:
-        return self.location / f"{version:010d}"
-
-    def has(self, version: int) -> bool:
-        return self._folder(version).exists()
-
-    def _recent(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of the last full version and of all versions after it."""
-        last_full = (len(versions) - 1) // self.FULL_EVERY * self.FULL_EVERY
-        paths = [self._folder(version).path for version in versions[last_full:]]
-        return self.location.spark.read.schema(self._stored).parquet(*paths)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        spark = self.location.spark
+        if not folders:
+            return empty_table(spark, self._stored)
+        return spark.read.schema(self._stored).parquet(*[(self.location / name).path for name in folders])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
         return latest_per_key(rows, self.keys, ["version", "removed", *values])
 
+    def last_version(self) -> int:
+        """The newest version's number; -1 while there is none."""
+        return max((int(name.partition("-")[0]) for name in self.location.children()), default=-1)
+
     def read_versioned(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with a key in ``wanted``, each with the ``version`` that last changed it."""
-        versions = self.versions()
-        if not versions:
-            return empty_table(self.location.spark, self._stored).drop("removed")
-        rows = self._recent(versions)
+        folders = self._live_folders()
+        rows = self._scan(folders)
         if wanted is not None:
             rows = having_keys(rows, wanted, self.keys)
-        if (len(versions) - 1) % self.FULL_EVERY:
+        if len(folders) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col("removed")).select(*self.schema.names, "version")
 
@@ -118,23 +119,27 @@ class KeyedTable:
     def merge(self, changes: DataFrame, version: int) -> None:
         """Insert or replace one row per key, or withdraw it where the optional column ``removed`` is true.
 
-        Versions must rise. Merging a version again does nothing.
+        Versions must rise. Merging the last version again does nothing.
         """
-        versions = self.versions()
-        if version in versions:
+        last = self.last_version()
+        if version < last:
+            raise ValueError(f"version {version} is older than {last} in {self.location.path}")
+        if version == last:
             return
-        if versions and version < versions[-1]:
-            raise ValueError(f"version {version} is older than {versions[-1]} in {self.location.path}")
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         rows = conform(changes.withColumn("version", F.lit(version)), self._stored)
-        if len(versions) % self.FULL_EVERY == 0:
-            if versions:
-                rows = self._newest(self._recent(versions).unionByName(rows))
-            rows = rows.where(~F.col("removed"))
+        live = self._live_folders()
+        is_full = not live or len(live) >= self.FULL_EVERY
+        if is_full:
+            rows = (self._newest(self._scan(live).unionByName(rows)) if live else rows).where(~F.col("removed"))
+        folder = f"{version:010d}-{'full' if is_full else 'changes'}"
         with self.location.draft() as draft:
             rows.write.parquet(draft.path)
-            draft.rename_to(self._folder(version))
+            draft.rename_to(self.location / folder)
+        while is_full and self._own_folders and self._own_folders[0] not in live:
+            (self.location / self._own_folders.pop(0)).remove()
+        self._own_folders.append(folder)
 
 
 class Releases:

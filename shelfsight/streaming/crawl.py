@@ -51,7 +51,7 @@ def serve_queue(warehouse: Warehouse, feed: Feed, extractor: Extractor, clock: C
     served = warehouse.keyed("served_urls", schema, ["url"])
 
     def store(states: DataFrame, number: int) -> None:
-        if served.has(number):
+        if served.last_version() == number:
             return
         pending = states.where(~F.col("removed")).withColumn("event", F.struct(*EVENT_COLUMNS))
         unserved = pending.join(served.read(pending), ["url", "event"], "left_anti")

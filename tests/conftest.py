@@ -1,13 +1,18 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from shelfsight.plans.registry import QUERIES
 from shelfsight.session import build_session
 from shelfsight.sources.folder import TableFolder
 from shelfsight.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
+
+COMPARED_FOLDERS = ("sample", "awkward", "empty")
 
 
 @pytest.fixture(scope="session")
@@ -43,11 +48,26 @@ def folders(tmp_path_factory):
     }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=COMPARED_FOLDERS)
 def data_dir(request, folders):
     return folders[request.param]
 
 
+@pytest.fixture(scope="session")
+def answer(spark, folders):
+    """The rows of a named query on a compared folder. The folders are small, so all are run side by side."""
+
+    @cache
+    def run_everywhere(name: str) -> dict:
+        def run(folder: str) -> list[dict]:
+            return rows_of(QUERIES[name](spark, folder))
+
+        with ThreadPoolExecutor() as pool:
+            return {folders[key]: pool.submit(run, folders[key]) for key in COMPARED_FOLDERS}
+
+    return lambda name, folder: run_everywhere(name)[folder].result()
+
+
 @pytest.fixture
 def inputs(spark, folders):
     return TableFolder(spark, folders["tiny"])

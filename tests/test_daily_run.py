@@ -3,7 +3,6 @@
 import pytest
 
 from shelfsight.jobs.daily import run_daily
-from shelfsight.plans import warehouse as queries
 from shelfsight.plans.trial import RUN_AT, start_trial
 from shelfsight.schemas import CATEGORIES, FRONTIER, INSIGHTS, OBSERVATIONS, SCHEMAS, WAREHOUSE_TABLES
 from tests.brute_force import pages
@@ -28,14 +27,14 @@ def afterwards(data_dir, tmp_path) -> str:
     return write_tables(tmp_path / "analysed", **tables)
 
 
-def test_catalog_after_the_run(spark, data_dir, afterwards):
-    assert_same_rows(queries.daily_run(spark, data_dir), defined_rows(afterwards, "master_catalog"))
+def test_catalog_after_the_run(answer, data_dir, afterwards):
+    assert_same_rows(answer("daily_run", data_dir), defined_rows(afterwards, "master_catalog"))
 
 
-def test_recovery_drill_counts_the_added_rows(spark, data_dir, afterwards):
+def test_recovery_drill_counts_the_added_rows(answer, data_dir, afterwards):
     sizes = {name: (len(read_rows(data_dir, name)), len(read_rows(afterwards, name))) for name in WAREHOUSE_TABLES}
     expected = [{"table_name": name, "rows_before": old, "rows_added": new - old} for name, (old, new) in sizes.items()]
-    assert_same_rows(queries.daily_run_restart(spark, data_dir), expected)
+    assert_same_rows(answer("daily_run_restart", data_dir), expected)
 
 
 @pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)

@@ -6,17 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsight.operators import estimates
-from shelfsight.plans import market
 from tests.support import day, defined_rows, read_rows, rows_of, values
 
 
-def test_market_reach(spark, data_dir):
+def test_market_reach(answer, data_dir):
     periods = defaultdict(list, all=[])
     for row in read_rows(data_dir, "book_observations"):
         if row["extracted_at"]:
             periods["all"].append(row)
             periods[f"{row['extracted_at']:%Y-%m}"].append(row)
-    found = rows_of(market.approx_market_reach(spark, data_dir))
+    found = answer("approx_market_reach", data_dir)
     assert sorted(values(found, "period")) == sorted(periods)
     for row in found:
         assert row["observation_count"] == len(periods[row["period"]])
@@ -25,13 +24,13 @@ def test_market_reach(spark, data_dir):
             assert row[f"{name}_count"] == pytest.approx(exact, rel=0.03)
 
 
-def test_price_quantiles(spark, data_dir):
+def test_price_quantiles(answer, data_dir):
     categories = dict(values(defined_rows(data_dir, "master_catalog"), "title", "category"))
     groups = defaultdict(list)
     for row in defined_rows(data_dir, "priced_readings"):
         if categories[row["title"]] is not None:
             groups[categories[row["title"]], row["extracted_at"].date().replace(day=1)].append(row["current_price_vnd"])
-    found = rows_of(market.approx_price_quantiles(spark, data_dir))
+    found = answer("approx_price_quantiles", data_dir)
     assert sorted(values(found, "category", "month_start")) == sorted(groups)
     for row in found:
         prices = groups[row["category"], row["month_start"]]
@@ -52,10 +51,10 @@ def check_frequent(found: list[dict], counts: Counter) -> None:
         assert row["total_mentions"] == total
 
 
-def test_frequent_keywords(spark, data_dir):
+def test_frequent_keywords(answer, data_dir):
     lists = values(read_rows(data_dir, "book_observations"), "keywords")
     counts = Counter(word for words in lists for word in words or [] if word is not None)
-    check_frequent(rows_of(market.approx_frequent_keywords(spark, data_dir)), counts)
+    check_frequent(answer("approx_frequent_keywords", data_dir), counts)
 
 
 def test_sketches_hold_with_far_more_values_than_they_track(spark):

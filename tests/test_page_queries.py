@@ -4,7 +4,6 @@ from functools import cache
 
 import pytest
 
-from shelfsight.plans.registry import QUERIES
 from tests.brute_force import pages
 from tests.support import assert_same_rows, defined_rows
 
@@ -25,21 +24,21 @@ read_pages, read_listings = cache(pages.read_pages), cache(pages.read_listings)
 
 
 @pytest.mark.parametrize("name", PAGE_COLUMNS)
-def test_product_page_query(spark, data_dir, name):
+def test_product_page_query(answer, data_dir, name):
     expected = [{column: page[column] for column in ["fetch_id", *PAGE_COLUMNS[name]]} for page in read_pages(data_dir)]
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(answer(name, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", ["extract_books", "stream_extract"])
-def test_extraction_serves_the_whole_queue(spark, data_dir, name):
+def test_extraction_serves_the_whole_queue(answer, data_dir, name):
     expected = pages.extract(defined_rows(data_dir, "pending_urls"), read_pages(data_dir))
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(answer(name, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", ["listing_links", "harvest_links", "link_rule_report", "pagination_walk"])
-def test_listing_query(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), read_listings(data_dir)[name])
+def test_listing_query(answer, data_dir, name):
+    assert_same_rows(answer(name, data_dir), read_listings(data_dir)[name])
 
 
-def test_streamed_harvest(spark, data_dir):
-    assert_same_rows(QUERIES["stream_harvest"](spark, data_dir), read_listings(data_dir)["harvest_links"])
+def test_streamed_harvest(answer, data_dir):
+    assert_same_rows(answer("stream_harvest", data_dir), read_listings(data_dir)["harvest_links"])

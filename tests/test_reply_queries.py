@@ -4,21 +4,20 @@ import uuid
 from collections import defaultdict
 from datetime import timedelta
 
-from shelfsight.plans import replies as queries
 from shelfsight.plans.trial import RUN_AT
 from tests.brute_force.replies import DEMAND, advice, discrepancies, judge_extraction, label, of_task, strict_object
-from tests.support import assert_same_rows, defined_rows, read_rows, rows_of, values
+from tests.support import assert_same_rows, defined_rows, read_rows, values
 
 
-def test_validation_names_reason_and_fields(spark, data_dir):
+def test_validation_names_reason_and_fields(answer, data_dir):
     expected = [
         dict(zip(["reply_id", "reason", "bad_fields"], [reply["reply_id"], *judge_extraction(reply)]))
         for reply in of_task(data_dir, "extract")
     ]
-    assert_same_rows(queries.validate_replies(spark, data_dir), expected)
+    assert_same_rows(answer("validate_replies", data_dir), expected)
 
 
-def test_ingested_extractions(spark, data_dir):
+def test_ingested_extractions(answer, data_dir):
     retries = dict(values(defined_rows(data_dir, "frontier_state"), "url", "retry_count"))
     expected = []
     for reply in of_task(data_dir, "extract"):
@@ -26,16 +25,16 @@ def test_ingested_extractions(spark, data_dir):
         retry_count = (retries.get(reply["subject"]) or 0) + bool(reason)
         outcome = {"status": "FAILED" if reason else "VISITED", "reason": reason, "retry_count": retry_count}
         expected.append({"reply_id": reply["reply_id"], "url": reply["subject"]} | outcome | book)
-    assert_same_rows(queries.ingest_extraction_replies(spark, data_dir), expected)
+    assert_same_rows(answer("ingest_extraction_replies", data_dir), expected)
 
 
-def test_discrepancies_compare_by_content(spark, data_dir):
+def test_discrepancies_compare_by_content(answer, data_dir):
     expected = {
         (reply["reply_id"], reply["subject"], name): opinions
         for reply in of_task(data_dir, "extract")
         for name, opinions in discrepancies(reply).items()
     }
-    rows = rows_of(queries.metric_discrepancies(spark, data_dir))
+    rows = answer("metric_discrepancies", data_dir)
     found = {
         (row["reply_id"], row["url"], row["field_name"]): tuple(
             strict_object(f'{{"value": {row[side]}}}')["value"] for side in ("core_value", "sidecar_value")
@@ -46,16 +45,16 @@ def test_discrepancies_compare_by_content(spark, data_dir):
     assert len(rows) == len(expected)
 
 
-def test_sidecar_yield(spark, data_dir):
+def test_sidecar_yield(answer, data_dir):
     tallies = defaultdict(lambda: {"from_core": 0, "from_sidecar": 0, "missing": 0})
     for reply in of_task(data_dir, "extract"):
         sides = {"from_core": strict_object(reply["reply_json"]), "from_sidecar": strict_object(reply["metrics_json"])}
         for name in DEMAND if None not in sides.values() else []:
             tallies[name][next((side for side in sides if sides[side].get(name) is not None), "missing")] += 1
-    assert_same_rows(queries.sidecar_yield(spark, data_dir), [{"field_name": name} | tallies[name] for name in tallies])
+    assert_same_rows(answer("sidecar_yield", data_dir), [{"field_name": name} | tallies[name] for name in tallies])
 
 
-def test_earliest_acceptable_label_wins(spark, data_dir):
+def test_earliest_acceptable_label_wins(answer, data_dir):
     def arrival(reply):
         return reply["replied_at"] is None, reply["replied_at"] or 0, reply["reply_id"]
 
@@ -66,10 +65,10 @@ def test_earliest_acceptable_label_wins(spark, data_dir):
         for book in defined_rows(data_dir, "uncategorized_books")
         if book["title"] in earliest
     ]
-    assert_same_rows(queries.categorize_from_replies(spark, data_dir), expected)
+    assert_same_rows(answer("categorize_from_replies", data_dir), expected)
 
 
-def test_ingested_insights(spark, data_dir):
+def test_ingested_insights(answer, data_dir):
     expected = []
     for reply in of_task(data_dir, "insight"):
         found = advice(reply)
@@ -82,14 +81,14 @@ def test_ingested_insights(spark, data_dir):
                 "analyzed_at": found and reply["replied_at"],
             }
         )
-    rows = rows_of(queries.ingest_insight_replies(spark, data_dir))
+    rows = answer("ingest_insight_replies", data_dir)
     ids = [row.pop("insight_id") for row in rows]
     assert_same_rows(rows, expected)
     assert [text is not None for text in ids] == values(rows, "accepted")
     assert len({uuid.UUID(text) for text in ids if text}) == sum(values(rows, "accepted"))
 
 
-def test_uptake_finds_the_first_buy_within_thirty_days(spark, data_dir):
+def test_uptake_finds_the_first_buy_within_thirty_days(answer, data_dir):
     titles = set(values(read_rows(data_dir, "book_observations"), "title"))
     buys = [row for row in read_rows(data_dir, "purchase_ledger") if row["action"] == "BUY" and row["action_at"]]
     expected = []
@@ -100,4 +99,4 @@ def test_uptake_finds_the_first_buy_within_thirty_days(spark, data_dir):
             bought_at = min((time for time in times if start <= time <= start + timedelta(hours=720)), default=None)
             facts = {"recommended_at": start, "in_catalog": title in titles, "bought_at": bought_at}
             expected.append({"reply_id": reply["reply_id"], "title": title} | facts)
-    assert_same_rows(queries.recommendation_uptake(spark, data_dir), expected)
+    assert_same_rows(answer("recommendation_uptake", data_dir), expected)

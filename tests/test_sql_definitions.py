@@ -8,5 +8,5 @@ from tests.support import assert_same_rows, defined_rows
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if is_defined(name)])
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), defined_rows(data_dir, name))
+def test_query_equals_its_statement(answer, data_dir, name):
+    assert_same_rows(answer(name, data_dir), defined_rows(data_dir, name))

@@ -40,7 +40,8 @@ def test_the_draft_of_a_killed_job_is_invisible(spark, blank_warehouse):
 
 def test_keyed_table_equals_a_dictionary_across_full_versions(spark, blank_warehouse):
     stored, expected = blank_warehouse.keyed("keyed", table_schema(key=WHOLE, value=WHOLE), ["key"]), {}
-    for version in range(stored.FULL_EVERY + 3):
+    stored.FULL_EVERY = 3
+    for version in range(8):
         changes = [(version % 5, -version, False), (100 + version, None, False), ((version + 2) % 5, None, True)]
         rows = spark.createDataFrame(changes, "key bigint, value bigint, removed boolean")
         stored.merge(rows, 2 * version)
@@ -48,10 +49,19 @@ def test_keyed_table_equals_a_dictionary_across_full_versions(spark, blank_wareh
         expected |= {key: value for key, value, _ in changes}
         del expected[changes[2][0]]
         assert sorted(values(stored.read(), "key", "value")) == sorted(expected.items())
+    assert [int(name[:10]) for name in stored.location.children()] == [6, 8, 10, 12, 14]
     with pytest.raises(ValueError, match="older"):
         stored.merge(rows, 1)
 
 
+def test_versions_of_earlier_runs_are_never_removed(spark, blank_warehouse):
+    for version in range(4):
+        stored = blank_warehouse.keyed("keyed", table_schema(id=WHOLE), ["id"])
+        stored.FULL_EVERY = 1
+        stored.merge(spark.range(1), version)
+    assert len(stored.location.children()) == 4
+
+
 def test_a_failed_release_leaves_the_current_one(spark, blank_warehouse):
     releases = blank_warehouse.releases("numbers")
     for size in (1, 2):
