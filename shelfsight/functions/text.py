@@ -19,8 +19,11 @@ MODEL_INPUT_BUDGET = 15_000
 
 
 def surrogate_key(name: Column | str) -> Column:
-    """The stable id of a title, author, publisher or keyword: the MD5 of its exact text."""
-    return F.md5(name)
+    """The stable id of a title, author, publisher or keyword: the MD5 of its exact text, which must not be null.
+
+    The id is declared non-null; otherwise a join on it makes Spark hash every raw row just to test it for null.
+    """
+    return F.md5(F.coalesce(name, F.lit("")))
 
 
 def strip(text: Column | str) -> Column:

@@ -35,7 +35,7 @@ QUARANTINE_SCHEMA = StructType([*SCHEMAS[MODEL_REPLIES], *table_schema(reason=TE
 
 def _quarantine(warehouse: Warehouse, checked: DataFrame) -> None:
     table = warehouse.log(QUARANTINE, QUARANTINE_SCHEMA)
-    table.append(checked.dropna(subset="reason").join(table.read(), "reply_id", "left_anti"))
+    table.append(checked.where(F.isnotnull("reason")).join(table.read(), "reply_id", "left_anti"))
 
 
 def _ingest_once(
@@ -61,7 +61,7 @@ def ingest_extractions(warehouse: Warehouse, replies: DataFrame, run_at: datetim
     def deliver(outcomes: DataFrame, batch: str) -> None:
         warehouse.log(OBSERVATIONS).append(outcomes.where(F.isnull("reason")), batch)
         time = F.coalesce("replied_at", instant(run_at))
-        warehouse.log(FRONTIER).append(status_events(outcomes.dropna(subset="url"), F.col("status"), time), batch)
+        warehouse.log(FRONTIER).append(status_events(outcomes.where(F.isnotnull("url")), F.col("status"), time), batch)
         _quarantine(warehouse, outcomes)
 
     url_states = latest_events(warehouse.read(FRONTIER))

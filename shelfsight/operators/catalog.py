@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.text import surrogate_key
-from shelfsight.operators.joins import having_keys
 from shelfsight.operators.ranking import latest_per_key
 
 # Each catalog column, in order, with the book column that it comes from; None for those of the label.
@@ -27,6 +26,8 @@ _ORIGINS = {
     "all_keywords": "keywords",
 }
 CATALOG_COLUMNS = tuple(_ORIGINS)
+# Ids have 32 characters, so this many take about 10 MB.
+MAX_BROADCAST_IDS = 200_000
 
 
 def book_columns_for(columns: Sequence[str]) -> list[str]:
@@ -34,14 +35,16 @@ def book_columns_for(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(filter(None, ["title", *[_ORIGINS.get(name, name) for name in columns]])))
 
 
-def labels_of(labels: DataFrame, books: DataFrame) -> DataFrame:
-    """The labels of the given titles alone, so that a small batch does not shuffle those of the whole market."""
-    return having_keys(labels, books.select(surrogate_key("title").alias("book_id")), "book_id")
+def labels_for(labels: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least the labels of a batch's titles. A small batch picks out its own, so that the rest are never shuffled."""
+    ids = batch.where(F.isnotnull("title")).select(surrogate_key("title").alias("book_id"))
+    return labels.join(F.broadcast(ids), "book_id", "left_semi") if ids.count() <= MAX_BROADCAST_IDS else labels
 
 
 def current_labels(labels: DataFrame) -> DataFrame:
     """The newest label of each book, so that relabelling a book never multiplies it."""
-    newest = latest_per_key(labels.dropna(subset="book_id"), ["book_id"], ["categorized_at", "udc_code", "udc_name"])
+    assigned = labels.where(F.isnotnull("book_id"))
+    newest = latest_per_key(assigned, ["book_id"], ["categorized_at", "udc_code", "udc_name"])
     return newest.withColumnRenamed("udc_name", "category")
 
 

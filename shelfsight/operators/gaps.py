@@ -18,14 +18,15 @@ def without_titles(books: DataFrame, titles: DataFrame) -> DataFrame:
 
 def with_title_flag(catalog: DataFrame, titles: DataFrame, name: str) -> DataFrame:
     """Add a flag for the books among ``titles``. The join is by id, as the catalog is already partitioned by it."""
-    flags = titles.select(surrogate_key("title").alias("book_id")).distinct().withColumn(name, F.lit(True))
+    ids = titles.where(F.isnotnull("title")).select(surrogate_key("title").alias("book_id"))
+    flags = ids.distinct().withColumn(name, F.lit(True))
     return catalog.join(flags, "book_id", "left").withColumn(name, F.isnotnull(name))
 
 
 def category_gaps(catalog: DataFrame, holdings: DataFrame) -> DataFrame:
     """Market supply against inventory per category. A listed title is held, whatever its number of copies."""
     return (
-        with_title_flag(catalog.dropna(subset="category"), holdings, "held")
+        with_title_flag(catalog.where(F.isnotnull("category")), holdings, "held")
         .groupBy("category")
         .agg(
             F.count("*").alias("total_market_supply"),
@@ -39,7 +40,7 @@ def live_category_gaps(catalog: DataFrame, holdings: DataFrame, owned: DataFrame
     """Category gaps that count checkout purchases too. A return never cancels an inventory entry."""
     held, bought = F.col("held"), F.col("bought")
     return (
-        with_title_flag(with_title_flag(catalog.dropna(subset="category"), holdings, "held"), owned, "bought")
+        with_title_flag(with_title_flag(catalog.where(F.isnotnull("category")), holdings, "held"), owned, "bought")
         .groupBy("category")
         .agg(
             F.count("*").alias("total_market_supply"),

@@ -10,7 +10,7 @@ from shelfsight.schemas import BUY, RETURN
 
 def ownership(ledger: DataFrame) -> DataFrame:
     """Each title's last action and whether it leaves the title owned. At one instant a return beats a buy."""
-    return latest_per_key(ledger.dropna(subset="title"), ["title"], ["action_at", "action"]).select(
+    return latest_per_key(ledger.where(F.isnotnull("title")), ["title"], ["action_at", "action"]).select(
         "title",
         F.col("action").alias("last_action"),
         F.col("action_at").alias("last_action_at"),
@@ -25,7 +25,7 @@ def owned_titles(ledger: DataFrame) -> DataFrame:
 
 def checkout_actions(selection: DataFrame, owned: DataFrame) -> DataFrame:
     """What a checkout changes: it buys ticked titles that are not owned and returns owned ones left unticked."""
-    grid = selection.dropna(subset="title").groupBy("title").agg((F.count_if("checked") > 0).alias("wanted"))
+    grid = selection.where(F.isnotnull("title")).groupBy("title").agg((F.count_if("checked") > 0).alias("wanted"))
     compared = grid.join(owned.select("title", F.lit(True).alias("owned")), "title", "left")
     changed = compared.where(F.col("wanted") != F.isnotnull("owned"))
     return changed.select("title", F.when(F.col("wanted"), BUY).otherwise(RETURN).alias("action"))

@@ -73,7 +73,7 @@ def _next_page_links(seeds: DataFrame, pages: DataFrame, fetched: DataFrame) ->
     A shop reads only its own origins, and another origin once one of its links leads there. So pages are not
     paired with every shop, and usually the HTML is read once.
     """
-    rules = seeds.dropna(subset="next_rule").select("site_name", "domain", "next_rule").distinct()
+    rules = seeds.where(F.isnotnull("next_rule")).select("site_name", "domain", "next_rule").distinct()
     homes = seeds.withColumn("url", F.explode(F.array("seed_url", absolute_url(F.lit("/"), F.col("domain")))))
     origins = unread = scratch_table(homes.select("site_name", _origin("url")).distinct())
     links = None

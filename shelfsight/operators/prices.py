@@ -34,11 +34,13 @@ def discount_alerts(catalog: DataFrame, min_percent: int = ALERT_PERCENT) -> Dat
     return deals.orderBy(F.desc("discount_percentage"), "title")
 
 
-def usual_prices(observations: DataFrame) -> DataFrame:
-    """The lowest and the exact median of all positive sale prices at which each title was seen."""
-    tallies = materialize(observations.where(F.col(PRICE) > 0).groupBy("title", PRICE).count())
+def usual_prices(observations: DataFrame, titles: DataFrame | None = None) -> DataFrame:
+    """The lowest and the exact median of all positive sale prices of each title, or of each of ``titles``."""
+    tallies = observations.where(F.col(PRICE) > 0).groupBy("title", PRICE).count()
+    if titles is not None:
+        tallies = having_keys(tallies, titles, "title")
     lower, upper = F.col("lower_middle"), F.col("upper_middle")
-    return order_statistics(tallies, "title", PRICE, "count").select(
+    return order_statistics(materialize(tallies), "title", PRICE, "count").select(
         "title", F.col("lowest").alias("lowest_price_vnd"), (lower + (upper - lower) / 2).alias("median_price_vnd")
     )
 
@@ -46,7 +48,7 @@ def usual_prices(observations: DataFrame) -> DataFrame:
 def deals_against_history(alerts: DataFrame, observations: DataFrame) -> DataFrame:
     """Each alert beside its title's usual prices."""
     deals = materialize(alerts.select("title", "category", PRICE, "discount_percentage"))
-    judged = deals.join(usual_prices(having_keys(observations, deals, "title")), "title")
+    judged = deals.join(usual_prices(observations, deals), "title")
     return judged.withColumn("at_lowest", F.col(PRICE) == F.col("lowest_price_vnd"))
 
 
@@ -61,13 +63,14 @@ def suspect_prices(observations: DataFrame, factor: int = 10) -> DataFrame:
     )
     readings = observations.select("title", "extracted_at", LIST_PRICE, PRICE).dropna(subset=["title", PRICE])
     compared = skew_join(readings, usual_prices(readings).drop("lowest_price_vnd"), "title", "left")
-    return compared.withColumn("issue", issue).dropna(subset="issue")
+    return compared.withColumn("issue", issue).where(F.isnotnull("issue"))
 
 
 def price_history(observations: DataFrame, titles: DataFrame) -> DataFrame:
     """The raw price readings of the given titles, oldest first."""
     readings = having_keys(observations.select("title", PRICE, "extracted_at"), titles, "title")
-    return readings.orderBy("extracted_at", "title", PRICE)
+    # The last sort key lets a mass of identical readings be divided between tasks.
+    return readings.orderBy("extracted_at", "title", PRICE, F.spark_partition_id())
 
 
 def priced_readings(observations: DataFrame) -> DataFrame:

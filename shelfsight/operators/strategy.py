@@ -58,7 +58,7 @@ def acquisition_targets(category_gaps: DataFrame, candidates: DataFrame, limit:
 
 def micro_trends(candidates: DataFrame, terms: DataFrame, limit: int = 2) -> DataFrame:
     """Niches: the title words that the most candidates of one category share, at least two of them."""
-    mentions = candidates.dropna(subset="category").withColumn("word", F.explode(F.array_distinct(words("title"))))
+    mentions = candidates.where(F.isnotnull("category")).withColumn("word", F.explode(F.array_distinct(words("title"))))
     shared = drop_stop_words(mentions, terms).groupBy("category", "word").agg(F.count("*").alias("book_count"))
     return top_ranked(shared.where(F.col("book_count") >= 2), [F.desc("book_count"), "category", "word"], limit)
 

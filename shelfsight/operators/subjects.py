@@ -79,7 +79,7 @@ def label_issues(labels: DataFrame, books: DataFrame) -> DataFrame:
     code = F.col("udc_code")
     proper_name = F.coalesce(*[F.when(code == known, name) for known, name in UDC_CLASSES.items()])
     findings = (
-        labels.dropna(subset="book_id")
+        labels.where(F.isnotnull("book_id"))
         .groupBy("book_id")
         .agg(
             F.count("*").alias("label_rows"),

@@ -28,7 +28,7 @@ def rising_books(
         )
         .withColumns({"review_gain": F.col("last_reviews") - F.col("first_reviews"), "book_id": surrogate_key("title")})
         .where(F.col("review_gain") > 0)
-        .join(current_labels(labels).dropna(subset="category"), "book_id")
+        .join(current_labels(labels).where(F.isnotnull("category")), "book_id")
     )
     leaders = top_ranked_per_group(gains, "category", [F.desc("review_gain"), "title"], limit)
     return leaders.select("category", "rank", "title", "first_reviews", "last_reviews", "review_gain")

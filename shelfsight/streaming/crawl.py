@@ -71,7 +71,7 @@ def follow_activity(warehouse: Warehouse, feed: Feed) -> DataFrame:
     A repeat may come any time later, so no watermark could bound a streaming ``dropDuplicates``. The distinct events
     are kept in a table instead, of which a batch reads only its own time span.
     """
-    events = feed.read(warehouse.spark, SCHEMAS[FRONTIER]).dropna(subset="discovered_at")
+    events = feed.read(warehouse.spark, SCHEMAS[FRONTIER]).where(F.isnotnull("discovered_at"))
     seen = warehouse.log("counted_events", events.schema)
     activity = warehouse.keyed("crawl_activity", hourly_activity(events).schema, ACTIVITY_KEYS)
     time = F.col("discovered_at")

@@ -25,8 +25,9 @@ def load_observations(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     def store(batch: DataFrame, number: int) -> None:
         name = batch_name("files", number)
-        warehouse.log(DAMAGED_LINES, DAMAGED_SCHEMA).append(batch.dropna(subset="damaged").select("damaged.*"), name)
-        warehouse.log(OBSERVATIONS).append(batch.dropna(subset="record").select("record.*"), name)
+        damaged = batch.where(F.isnotnull("damaged")).select("damaged.*")
+        warehouse.log(DAMAGED_LINES, DAMAGED_SCHEMA).append(damaged, name)
+        warehouse.log(OBSERVATIONS).append(batch.where(F.isnotnull("record")).select("record.*"), name)
 
     feed.run(warehouse, "files", sorted_out, computed_once(store))
     return warehouse.log(OBSERVATIONS).read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.times import instant
 from shelfsight.operators.books import clean_books
-from shelfsight.operators.catalog import book_columns_for, labels_of, master_catalog
+from shelfsight.operators.catalog import book_columns_for, labels_for, master_catalog
 from shelfsight.operators.ledger import ownership
 from shelfsight.operators.prices import ALERT_COLUMNS, discounts
 from shelfsight.operators.subjects import classify_readings
@@ -35,7 +35,7 @@ def label_new_books(warehouse: Warehouse, feed: Feed, terms: DataFrame, clock: C
 
     def store(batch: DataFrame, number: int) -> None:
         name = batch_name("labels", number)
-        labels = classify_readings(batch, labels_of(warehouse.read(CATEGORIES), batch), terms)
+        labels = classify_readings(batch, labels_for(warehouse.read(CATEGORIES), batch), terms)
         stored = titled.append(labels.withColumn("categorized_at", instant(clock())), name)
         warehouse.log(CATEGORIES).append(stored, name)
 
@@ -53,7 +53,7 @@ def follow_discounts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     alerts = warehouse.keyed("standing_alerts", ALERT_SCHEMA, ["title"])
 
     def store(changed: DataFrame, number: int) -> None:
-        catalog = master_catalog(changed, labels_of(warehouse.read(CATEGORIES), changed), ALERT_COLUMNS)
+        catalog = master_catalog(changed, labels_for(warehouse.read(CATEGORIES), changed), ALERT_COLUMNS)
         alerts.merge(discounts(catalog).withColumn("removed", ~F.col("is_deal")), number)
 
     feed.run(warehouse, "discounts", books, computed_once(store))

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsight.operators import catalog
 from shelfsight.operators.joins import skew_join
 from shelfsight.plans.registry import QUERIES
+from shelfsight.schemas import CATEGORIES, OBSERVATIONS
 from tests.support import values
 
 
@@ -73,6 +75,19 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not(spark, how):
     assert "skew=true" in final_plan(skew_join(facts, sizes, "key", how).agg(F.max(F.hash("*"))))
 
 
+def test_only_a_small_batch_is_broadcast_to_filter_the_labels_before_they_are_grouped(inputs, monkeypatch):
+    labels, batch = inputs.read(CATEGORIES), inputs.read(OBSERVATIONS)
+    plan = final_plan(catalog.current_labels(catalog.labels_for(labels, batch)))
+    assert plan.index("partial_max") < plan.index("LeftSemi")
+    monkeypatch.setattr(catalog, "MAX_BROADCAST_IDS", 10)
+    assert catalog.labels_for(labels, batch) is labels
+
+
+@pytest.mark.parametrize("name", ["live_category_gaps", "rising_books", "approx_price_quantiles"])
+def test_no_row_is_hashed_just_to_be_filtered(plan_of, name):
+    assert not re.search("Filter.*md5", plan_of(name))
+
+
 def test_presentation_order(spark, folders):
     discounts = values(QUERIES["discount_alerts"](spark, folders["sample"]), "discount_percentage")
     assert discounts == sorted(discounts, reverse=True)
