@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.json_values import as_text, texts_in, variant_fields, with_json_object
+from shelfsight.schemas import table_schema
 
 
 def check_sites(sites: DataFrame) -> DataFrame:
     """Each shop's settings, with the ``problem`` that makes it unusable, if any."""
-    parsed = with_json_object(sites, "config", "config_json", variant_fields(["domain", "seed_urls", "selectors"]))
-    settings = parsed.withColumns(
+    parsed = with_json_object(sites, "config", "config_json", variant_fields(["domain", "seed_urls"]))
+    rules = table_schema(selectors=variant_fields(["book_link", "next_page_button"]))
+    settings = with_json_object(parsed, "rules", "config_json", rules).withColumns(
         {
             "domain": as_text(F.col("config.domain")),
             "seed_urls": texts_in(F.col("config.seed_urls")),
-            "link_rule": as_text(F.try_variant_get("config.selectors", "$.book_link", "variant")),
-            "next_rule": as_text(F.try_variant_get("config.selectors", "$.next_page_button", "variant")),
+            "link_rule": as_text(F.col("rules.selectors.book_link")),
+            "next_rule": as_text(F.col("rules.selectors.next_page_button")),
         }
     )
     problem = (

@@ -14,6 +14,7 @@ from shelfsight.jobs.harvest import harvest
 from shelfsight.jobs.views import VIEWS
 from shelfsight.market import Market
 from shelfsight.operators import gaps, star
+from shelfsight.operators.sites import check_sites
 from shelfsight.plans.registry import QUERIES
 from shelfsight.plans.trial import RUN_AT, start_trial
 from shelfsight.schemas import (
@@ -60,6 +61,13 @@ def test_harvest_reports_unusable_sites_and_writes_nothing_without_links(spark,
     assert {record.args[0] for record in caplog.records} == {"no domain", "no list", "no rule", "cut off", "missing"}
 
 
+def test_selectors_must_be_an_object_and_a_repeated_rule_counts_last(spark):
+    selectors = ['{"book_link": "a.old", "book_link": "a.new"}', '"a.card"', '[{"book_link": "a.card"}]', "null"]
+    configs = [{"config_json": f'{{"domain": "d", "seed_urls": [], "selectors": {text}}}'} for text in selectors]
+    checked = values(check_sites(table(spark, SITES, *configs)), "link_rule", "problem")
+    assert checked == [("a.new", None)] + [(None, "it has no rule for book links")] * 3
+
+
 @pytest.mark.parametrize(
     ("name", "job"),
     [

@@ -49,6 +49,15 @@ def test_each_of_the_two_replies_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 2
 
 
+@pytest.mark.parametrize(
+    "name", ["price_changes", "discount_spells", "ownership_periods", "purchase_costs", "crawl_attempts"]
+)
+def test_no_history_is_shuffled_by_its_key_alone(plan_of, name):
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(name))
+    assert shuffle_keys
+    assert all("," in keys for keys in shuffle_keys)
+
+
 @pytest.mark.parametrize("name", ["rising_books", "keyword_trends"])
 def test_group_limits_apply_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(name))
