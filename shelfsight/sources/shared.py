@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.sources.files import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,14 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored(rows: DataFrame, location: Location) -> DataFrame:
+    rows.write.parquet(location.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table that lasts until the application ends.
 
     A checkpoint inherits the size estimate of its plan, and every join multiplies estimates, so in a loop they grow
     until planning stalls. A table has its true size, which also lets Spark decide soundly whether to broadcast it.
     """
-    spark = rows.sparkSession
-    location = Location(spark, fresh_folder(spark, "scratch"))
-    rows.write.parquet(location.path)
+    location = Location(rows.sparkSession, fresh_folder(rows.sparkSession, "scratch"))
+    stored = _stored(rows, location)
     location.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(location.path)
+    return stored
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``scratch_table`` whose tables are removed as soon as the block ends."""
+    folder = Location(spark, fresh_folder(spark, "scratch"))
+    try:
+        yield lambda rows: _stored(rows, folder / uuid.uuid4().hex)
+    finally:
+        folder.remove()
