@@ -39,12 +39,12 @@ class TableFolder:
             return empty_table(self.spark, schema)
         return self.spark.read.load(location.path, format="parquet", schema=schema)
 
-    def read_spread(self, name: str) -> DataFrame:
+    def read_spread(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a table ahead of heavy per-row work.
 
         A table too small to give every core a row group is dealt out over the cores. Larger ones are not shuffled.
         """
-        rows = self.read(name)
+        rows = self.read(name, schema)
         cores = self.spark.sparkContext.defaultParallelism
         if self.location(name).size() < cores * ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
             return rows.repartition(cores)
