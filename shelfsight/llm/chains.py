@@ -6,13 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfsight.llm.words import Words, offsets_of, rolling_hashes
+from shelfsight.llm.words import ROLLING_BASE, Words, offsets_of, rolling_hashes
 
 FEATURE_BITS = 22
 STEM_LETTERS = 4
 # A feature counts only by how far its log odds ratio lies beyond this many standard errors.
 EVIDENCE_ERRORS = 2.0
-L2_PENALTY = 0.02
+L2_PENALTY = 0.001
 NEWTON_STEPS, CONJUGATE_STEPS = 12, 12
 
 
@@ -20,7 +20,8 @@ def _slots(strings: pa.Array, salt: int) -> np.ndarray:
     """Hash every string to a feature, straight from Arrow's buffers."""
     borders = offsets_of(pc.binary_length(strings).to_numpy())
     data = np.frombuffer(strings.buffers()[2] or b"", np.uint8)[: borders[-1]].astype(np.uint64)
-    return (rolling_hashes(data + 256 * salt, borders[:-1], borders[1:]) >> 64 - FEATURE_BITS).astype(np.int32)
+    hashes = rolling_hashes(data + 256 * salt, borders[:-1], borders[1:]) * ROLLING_BASE
+    return (hashes >> 64 - FEATURE_BITS).astype(np.int32)
 
 
 def word_features(vocabulary: pa.Array) -> np.ndarray:

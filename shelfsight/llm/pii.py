@@ -1,8 +1,9 @@
 """Finding personal data with a character-level BiLSTM-CRF, on top of fixed patterns.
 
 The tagger is trained from labelled spans, for which the patterns can stand in, and reads every character of every text
-in overlapping windows. Each character takes its scores from the window in which it has context on both sides, and one
-Viterbi pass over the joined scores then decides the spans, so that window borders neither split nor repeat any.
+in overlapping windows. Each window is decoded, and those that hold a span are then reconciled: every character takes
+its scores from the window in which it has context on both sides, and one Viterbi pass over the joined scores of
+neighbouring windows decides the spans, so that window borders neither split nor repeat any.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +30,7 @@ MAX_TRAINING_ROWS = 3000
 MAX_TRAINING_WINDOWS = 20_000
 # A window decides STRIDE characters and reads MARGIN more on either side.
 STRIDE, MARGIN = 320, 24
-WINDOWS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 1024
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 

@@ -1,7 +1,8 @@
 """A character-level bidirectional LSTM with a CRF on top (Lample et al., 2016), trained and applied in NumPy.
 
 Arrays are laid out as (step, direction, unit, window), so each step is one matrix product over many windows. Tag 0 is
-outside any span; kind ``k`` begins with tag ``2k + 1`` and continues with ``2k + 2``.
+outside any span; kind ``k`` begins with tag ``2k + 1`` and continues with ``2k + 2``. The activations are the hard,
+piecewise linear sigmoid and tanh, because the smooth ones would take most of the time spent on a corpus.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,8 @@ import numpy as np
 
 ALPHABET = 129
 EMBEDDING_UNITS, HIDDEN_UNITS = 8, 12
-TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 600, 48, 0.03
+GATE_SLOPE = 0.2
+TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 700, 32, 0.02
 
 
 class Tagger(NamedTuple):
@@ -24,9 +26,10 @@ class Tagger(NamedTuple):
 
     @classmethod
     def untrained(cls, tags: int, random: np.random.Generator) -> "Tagger":
-        gates = random.normal(0, 0.2, (2, 4 * HIDDEN_UNITS, HIDDEN_UNITS + EMBEDDING_UNITS + 1))
-        gates[:, HIDDEN_UNITS : 2 * HIDDEN_UNITS, -1] = 0.75
-        embeddings, readout = random.normal(0, 0.7, (ALPHABET, EMBEDDING_UNITS)), random.normal(0, 0.2, (2, tags, HIDDEN_UNITS))
+        embeddings = random.normal(0, 0.5, (ALPHABET, EMBEDDING_UNITS))
+        gates = random.normal(0, 0.25, (2, 4 * HIDDEN_UNITS, HIDDEN_UNITS + EMBEDDING_UNITS + 1))
+        gates[:, HIDDEN_UNITS : 2 * HIDDEN_UNITS, -1] = 1
+        readout = random.normal(0, 0.2, (2, tags, HIDDEN_UNITS))
         return cls(*(part.astype(np.float32) for part in (embeddings, gates, readout, np.zeros((tags, tags)))))
 
 
@@ -36,21 +39,22 @@ def _both_ways(symbols: np.ndarray) -> np.ndarray:
 
 def _recur(tagger: Tagger, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Per step: the inputs, gate values, cell state and hidden state, in buffers that the next step overwrites."""
-    windows = symbols.shape[1]
-    inputs = np.ones((2, tagger.gates.shape[2], windows), np.float32)
+    weights, windows = tagger.gates.copy(), symbols.shape[1]
+    weights[:, : 3 * HIDDEN_UNITS] *= GATE_SLOPE
+    weights[:, : 3 * HIDDEN_UNITS, -1] += 0.5
+    inputs = np.zeros((2, weights.shape[2], windows), np.float32)
+    inputs[:, -1] = 1
     gates = np.empty((2, 4 * HIDDEN_UNITS, windows), np.float32)
-    cell, hidden = np.zeros((2, 2, HIDDEN_UNITS, windows), np.float32)
+    cell, spare = np.zeros((2, 2, HIDDEN_UNITS, windows), np.float32)
     admit, retain, reveal, candidate = np.split(gates, 4, axis=1)
-    sigmoids = gates[:, : 3 * HIDDEN_UNITS]
+    hidden, sigmoids = inputs[:, :HIDDEN_UNITS], gates[:, : 3 * HIDDEN_UNITS]
     for step in _both_ways(symbols):
-        inputs[:, :HIDDEN_UNITS] = hidden
         inputs[:, HIDDEN_UNITS:-1] = tagger.embeddings.take(step, axis=0).swapaxes(1, 2)
-        np.tanh(np.matmul(tagger.gates, inputs, out=gates), out=gates)
-        sigmoids += 1
-        sigmoids *= 0.5
+        np.matmul(weights, inputs, out=gates)
+        sigmoids.clip(0, 1, out=sigmoids)
         cell *= retain
-        cell += np.multiply(admit, candidate, out=hidden)
-        np.multiply(np.tanh(cell, out=hidden), reveal, out=hidden)
+        cell += np.multiply(admit, candidate.clip(-1, 1, out=candidate), out=spare)
+        np.multiply(cell.clip(-1, 1, out=spare), reveal, out=hidden)
         yield inputs, gates, cell, hidden
 
 
@@ -94,14 +98,14 @@ def gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> Tagger:
     to_hidden = tagger.readout.swapaxes(1, 2) @ to_scores
 
     admit, retain, reveal, candidate = np.split(gates, 4, axis=2)
-    squashed, earlier = np.tanh(cells), np.concatenate((np.zeros_like(cells[:1]), cells[:-1]))
-    through_cell = reveal * (1 - squashed**2)
-    to_gates = 2 * gates * (1 - gates)
+    squashed, earlier = cells.clip(-1, 1), np.concatenate((np.zeros_like(cells[:1]), cells[:-1]))
+    through_cell = reveal * (np.abs(cells) < 1)
+    to_gates = np.float32(GATE_SLOPE) * ((gates > 0) & (gates < 1))
     to_admit, to_retain, to_reveal, to_candidate = np.split(to_gates, 4, axis=2)
     to_admit *= candidate
     to_retain *= earlier
     to_reveal *= squashed
-    to_candidate[:] = admit * (1 - candidate**2)
+    to_candidate[:] = admit * (np.abs(candidate) < 1)
     recurrent = np.ascontiguousarray(tagger.gates[:, :, :HIDDEN_UNITS].swapaxes(1, 2))
     from_hidden = to_cell = 0
     for step in reversed(range(len(symbols))):
@@ -137,14 +141,17 @@ def train(symbols: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = TRAIN
 
 
 def may_hold_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Per window, whether any run of span tags could score higher than staying outside. Others need no decoding."""
-    staying, inner = transitions[0, 0], transitions[1:, 1:].max(axis=0)
-    borders = (transitions[0, 1:] - inner).max() + transitions[1:, 0].max() - staying
-    run, best = np.zeros(scores.shape[2], np.float32), np.full(scores.shape[2], -np.inf, np.float32)
-    for step in scores:
-        run = np.maximum(run, 0) + (step[1:] + inner[:, None]).max(axis=0) - step[0] - staying
-        best = np.maximum(best, run)
-    return best + max(borders, 0) >= 0
+    """Per window, whether its best path scores higher than staying outside: Viterbi without keeping the path."""
+    best = np.full(scores.shape[1:], -np.inf, scores.dtype)
+    best[0] = 0
+    outside, options = best[0].copy(), np.empty((len(best), *best.shape), scores.dtype)
+    moves = np.broadcast_to(transitions[:, :, None], options.shape).copy()
+    for step in (*scores, np.zeros_like(best)):
+        np.add(best[:, None], moves, out=options).max(axis=0, out=best)
+        best += step
+        outside += transitions[0, 0]
+        outside += step[0]
+    return best[0] > outside
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
