@@ -4,14 +4,15 @@ Nesting needs a stack, which Spark expressions lack. No tree is built, so a page
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import defaultdict, deque
 from html import unescape
 from html.entities import html5
 
 # An event is (kind, tag name or text, the start tag's raw attributes). A stray tag opens and closes nothing.
 TEXT, START, END, STRAY = range(4)
 Event = tuple[int, str, str]
+# Holds the place of an element that has left the stack, so that the depths of the others stay as they are.
+_ENDED = (END, "", "")
 
 # Text up to the next tag or comment, and then that tag or comment.
 TOKEN = re.compile(
@@ -46,8 +47,13 @@ RAW_TEXT = {
     for name in "iframe noembed noframes script style textarea title xmp".split()
 }
 FRAME = frozenset({"html", "head", "body"})
-# Start tags that do more than open an element.
-IRREGULAR = VOID | TABLE_PARTS | FRAME | {"svg", *RAW_TEXT}
+# The parts of a table that hold no content themselves, and the elements whose formatting stays inside them.
+GRID = frozenset({"table", "colgroup", "tbody", "tfoot", "thead", "tr"})
+ENCLOSURES = SCOPES - GRID
+# Tags that do more than open or end an element.
+IRREGULAR = VOID | TABLE_PARTS | FRAME | ENCLOSURES | {"svg", *RAW_TEXT}
+# Like a browser, reopen only so many formatting elements at once, or a page could take quadratic time.
+MAX_REOPENED = 8
 
 # For a start tag: the open elements that it ends, each with the elements that shield them from it.
 _PARAGRAPH = ({"p"}, SCOPES | {"button"})
@@ -86,13 +92,17 @@ def attributes(raw: str) -> dict[str, str]:
     return found
 
 
-class _Nesting:
-    """Turns tags into matching START and END events."""
+class _Page:
+    """Turns tags into matching START and END events. ``open`` lists by name the depths of the open elements."""
 
     def __init__(self):
         self.events: list[Event] = []
-        self.stack: list[Event] = []
-        self.open = defaultdict(int)
+        self.stack: list[Event] = [_ENDED]
+        self.open = defaultdict(list)
+        self.interrupted = [deque(maxlen=MAX_REOPENED)]
+        self.templates: list[int] = []
+        self.anchors: list[str] = []
+        self.has_misplaced = False
 
     def start(self, name: str, raw: str) -> None:
         if name in FRAME or name in TABLE_PARTS and not self.open["table"]:
@@ -100,90 +110,134 @@ class _Nesting:
             return
         if self.open["svg"] and name in NEVER_IN_SVG:
             self.close({"svg"}, {"desc", "foreignobject", "title"})
-        if name in CELLS and self.open["tr"] <= self.open["td"] + self.open["th"]:
+        if name in CELLS and self.stack[-1][1] != "tr":
             self.start("tr", "")
         self.events.append((START, name, raw))
+        self.open[name].append(len(self.stack))
         self.stack.append((END, name, raw))
-        self.open[name] += 1
+        if name in ENCLOSURES:
+            self.interrupted.append(deque(maxlen=MAX_REOPENED))
+        if name == "template":
+            self.templates.append(len(self.events))
         if name in VOID or self.open["svg"] and raw.endswith("/"):
             self.pop()
 
-    def pop(self, depth: int = -1) -> None:
-        end = self.stack.pop(depth)
+    def pop(self, interrupts: bool = False) -> None:
+        _, name, raw = end = self.stack.pop()
+        if not name:
+            return
+        if name == "template":
+            del self.events[self.templates.pop() :]
+        if name in ENCLOSURES:
+            self.interrupted.pop()
+        elif interrupts and raw and name in FORMATTING:
+            self.interrupted[-1].appendleft((name, raw))
         self.events.append(end)
-        self.open[end[1]] -= 1
+        self.open[name].pop()
+
+    def reopen(self) -> None:
+        """Continue the formatting elements that were ended along with their parent."""
+        while self.interrupted[-1]:
+            self.start(*self.interrupted[-1].popleft())
 
     def close(self, names, shields) -> bool:
         """End the innermost open element with one of the names, unless a shield is open inside it."""
-        if not any(map(self.open.get, names)):
-            return False
-        for depth in range(len(self.stack) - 1, -1, -1):
-            name = self.stack[depth][1]
-            if name in names:
-                # Blocks outlive a misnested formatting element around them.
-                while len(self.stack) > depth + 1 and not (name in FORMATTING and self.stack[-1][1] in STRUCTURE):
-                    self.pop()
-                self.pop(depth)
+        for waiting in reversed(self.interrupted[-1]):
+            if waiting[0] in names:
+                self.interrupted[-1].remove(waiting)
                 return True
-            if name in shields:
-                break
-        return False
-
+        depth = max((depths[-1] for depths in map(self.open.get, names) if depths), default=0)
+        if not depth or any(depths[-1] > depth for depths in filter(None, map(self.open.get, shields))):
+            return False
+        _, name, _ = end = self.stack[depth]
+        while len(self.stack) > depth + 1 and not (name in FORMATTING and self.stack[-1][1] in STRUCTURE):
+            self.pop(interrupts=True)
+        if len(self.stack) == depth + 1:
+            self.pop()
+        else:
+            # Blocks outlive a misnested formatting element around them.
+            self.events.append(end)
+            self.stack[self.open[name].pop()] = _ENDED
+        return True
 
-def events(html: str, until_title: bool = False) -> list[Event]:
-    """The page's tags and decoded text in order, without comments and without a tag that was cut off.
 
-    Properly nested tags, which are nearly all, are handled in the loop itself, which saves a third of its cost.
-    """
+def _read(html: str, until_title: bool = False) -> _Page:
+    """Properly nested tags, which are nearly all, are handled in the loop itself, which saves a third of its cost."""
     html = html.replace("\0", "")
-    page = _Nesting()
-    emit, stack, open_now = page.events.append, page.stack, page.open
+    page = _Page()
+    emit, stack, open_now, interrupted = page.events.append, page.stack, page.open, page.interrupted
     position, size = 0, len(html)
     while position < size:
         token = TOKEN.match(html, position)
         position = token.end()
         text, slash, name, raw, complete = token.groups()
-        if text:
+        if text and not ((in_grid := stack[-1][1] in GRID) and text.isspace()):
+            page.has_misplaced |= in_grid
+            if interrupted[-1]:
+                page.reopen()
             emit((TEXT, unescape(text) if "&" in text else text, ""))
         if not complete:
             continue
         name = name.lower()
         if slash:
-            if stack and stack[-1][1] == name:
+            if stack[-1][1] != name:
+                if not page.close(HEADINGS if name in HEADINGS else (name,), END_SHIELDS.get(name, STRUCTURE)):
+                    emit((STRAY, name, ""))
+            elif name in ENCLOSURES:
+                page.pop()
+            else:
                 emit(stack.pop())
-                open_now[name] -= 1
-            elif not page.close(HEADINGS if name in HEADINGS else (name,), END_SHIELDS.get(name, STRUCTURE)):
-                emit((STRAY, name, ""))
+                open_now[name].pop()
             continue
         for names, shields in ENDED_BY.get(name, ()):
             for other in names:
-                if open_now[other]:
+                if open_now[other] or interrupted[-1]:
                     page.close(names, shields)
                     break
+        if name in TABLE_PARTS:
+            while open_now["table"] and stack[-1][1] not in GRID and stack[-1][1] != "template":
+                page.pop(interrupts=True)
+        elif stack[-1][1] in GRID:
+            page.has_misplaced = True
+        if interrupted[-1] and name not in STRUCTURE and name not in RAW_TEXT:
+            page.reopen()
+        if name == "a" and not page.templates:
+            page.anchors.append(raw)
         if name not in IRREGULAR and not open_now["svg"]:
             emit((START, name, raw))
+            open_now[name].append(len(stack))
             stack.append((END, name, raw))
-            open_now[name] += 1
             continue
         page.start(name, raw)
         if name in RAW_TEXT and not open_now["svg"]:
             position = RAW_TEXT[name].search(html, position).start()
             emit((TEXT, unescape(html[token.end() : position]), ""))
-            if until_title and name == "title":
+            if until_title and name == "title" and not page.templates:
                 break
-    return page.events + stack[::-1]
+    while stack:
+        page.pop()
+    return page
 
 
-def anchor_attributes(html: str) -> Iterator[dict[str, str]]:
-    """The attributes of each anchor outside comments and scripts. Nesting plays no part, so none is tracked."""
-    position = 0
-    while position < len(html):
-        token = TOKEN.match(html, position)
-        position = token.end()
-        _, slash, name, raw, complete = token.groups()
-        if complete and not slash:
-            name = name.lower()
-            if name == "a":
-                yield attributes(raw)
-            elif name in RAW_TEXT and raw.strip() != "/":
-                position = RAW_TEXT[name].search(html, position).start()
+def _misplaced_first(found: list[Event]) -> list[Event]:
+    """Move what lies in a table but in none of its cells to just before the table."""
+    hosts, places = [None], []
+    for position, (kind, name, _) in enumerate(found):
+        is_part = kind in (START, END) and (name in TABLE_PARTS or name == "table")
+        places.append(position if is_part or hosts[-1] is None else hosts[-1])
+        if is_part and name in SCOPES and kind == START:
+            hosts.append(position - 1 if name == "table" else None)
+        elif is_part and name in SCOPES:
+            hosts.pop()
+    return [found[position] for position in sorted(range(len(found)), key=places.__getitem__)]
+
+
+def events(html: str, until_title: bool = False) -> list[Event]:
+    """The page's tags and decoded text as shown: without comments, template contents or a tag that was cut off."""
+    page = _read(html, until_title)
+    return _misplaced_first(page.events) if page.has_misplaced else page.events
+
+
+def anchor_attributes(html: str) -> list[dict[str, str]]:
+    """The attributes of each anchor outside comments, scripts and templates, in the order of the source."""
+    return [attributes(raw) for raw in _read(html).anchors]

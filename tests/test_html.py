@@ -30,6 +30,8 @@ CASES = {
         "a<!-- <p> -->b<!-->c<!-- never closed <p>d": "abc",
         '1 < 2 &lt; 3 &#8363; &bogus;<p title="a>b">c<a href="cut': "1 < 2 < 3 ₫ &bogus;\nc",
         "<svg/>a<svg><svg></svg>hidden</svg>b<svg><title>open</svg>c<svg><g><p>d": "a\nb\nc\nd",
+        "<head><template><p>t</p></template><title>Head</title></head><body>b": "b",
+        "a<table> <tr><td>c</td>b</tr><tr><td>d<table><td>f</td>e</table></table>": "ab\nc\nde\nf",
         "<iframe><p>fallback</p></iframe>Cafe\N{COMBINING ACUTE ACCENT}": "Cafe\N{COMBINING ACUTE ACCENT}",
     },
     "pruned_text": {
@@ -46,6 +48,10 @@ CASES = {
         "<a class=menu>x<a>a</a><b class=menu><p>y</b>b</p>": "ab",
         "<span class=menu><div></span>x</div></span>a<div class='menu'/>y": "a",
         "<td class=menu>a": "a",
+        "<p><a class=menu>x<p>y": "",
+        "<p><a class=menu>x<p>y</a>a<p><b class=menu>z</p></b>b<p><a id=header>z<p><a>c": "a\nb\nc",
+        "<p><b class=menu>x</p><table><td>a<i class=menu>y<td>b</table>z": "a b",
+        "<table class=menu><h1>T</h1><tr><td>x</table>": "T",
         "a<aside>never closed<p>x": "a",
     },
     "markdown": {
@@ -53,6 +59,9 @@ CASES = {
         "<ol><li>a<ul><li>b</ul>c<li><h2>d</h2><p>e</ol>f": "- a\n- b\n- c\n## d\n- e\nf",
         "<table><tr><td></td><td> </td></tr><tr><th>a<td><td><h1>b</h1>c</table>": "| a |  | b c |",
         "<table><tr><td>a<table><td>b<tr><td>c</table>d<td>e</table>": "| a b c d | e |",
+        "<table><tr><td>Ship</td><td>3 đ</td></tr><div>15 đ 12 đ</div></table>": "15 đ 12 đ\n| Ship | 3 đ |",
+        "<table><h1>a<tr><td>b</table>": "# a\n| b |",
+        "<template><h1>{{name}}</h1></template><h1>a</h1>": "# a",
         "<li><table><td>a<td class=menu>x<td>cut off": "| a | cut off |",
         "<table><caption>a</caption><thead><tr><th>b<tbody><tr><td>*c*</table>": "a\n| b |\n| *c* |",
     },
@@ -83,8 +92,22 @@ def test_anchors(spark):
     assert anchors[0]["classes"] == ["x", "y"]
 
 
-TAGS = "a b p div li ul table tr td h1 svg title script nav body br".split()
-PIECES = [*[f"<{tag}>" for tag in TAGS], *[f"</{tag}>" for tag in TAGS], "x", "<", "<!--", '="']
+@pytest.mark.parametrize(
+    ("html", "count"),
+    [
+        ("<svg><title>logo</svg><a href=x>", 1),
+        ("<svg><script/></svg><a href=x>", 1),
+        ("<script/><a href=x></script>", 0),
+        ("<template><a href=x></template>", 0),
+        ("<p><a href=x>reopened<p>but one link", 1),
+    ],
+)
+def test_anchors_around_icons_scripts_and_templates(html, count):
+    assert markup.anchor_attributes(html) == [{"href": "x"}] * count
+
+
+TAGS = "a b p div li ul table tr td h1 svg title script nav body br template".split()
+PIECES = [*[f"<{tag} id=x>" for tag in TAGS], *[f"</{tag}>" for tag in TAGS], "x", "<", "<!--", '="']
 
 
 @given(st.lists(st.sampled_from(PIECES)))
@@ -102,3 +125,19 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     markup.events(piece * 100_000)
     assert time.process_time() - started < 10
+
+
+@pytest.mark.parametrize(
+    ("opening", "deepening", "probing"),
+    [
+        ("<span><div>", "<i>", "</span>"),
+        ("<li><ul>", "<div>", "<li>x</li>"),
+        ("<p>", "<b id=x>", "<p>x"),
+        ("", "<b><div>", "</b>"),
+        ("", "<table>x<td>", "</table>"),
+    ],
+)
+def test_deep_pages_take_linear_time(opening, deepening, probing):
+    started = time.process_time()
+    markup.events(opening + deepening * 70_000 + probing * 70_000)
+    assert time.process_time() - started < 10
