@@ -1,62 +1,55 @@
-"""Book records from page texts, by rule. Every function gives one row per ``fetch_id`` that it is given."""
+"""Book records from page texts, by rule. Every field is read within its page's row, without a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions import page_fields
 from shelfsight.functions.numbers import normalize_rating
-from shelfsight.functions.text import words
-from shelfsight.operators.joins import skew_join
-from shelfsight.operators.pages import newest_fetches, read_pages
-from shelfsight.operators.terms import blank_stop_words, of_kind
+from shelfsight.operators.pages import TEXT_BUDGETS, newest_fetches, read_pages
+from shelfsight.operators.terms import Lexicon
 from shelfsight.schemas import BOOK_FIELDS, FAILED, VISITED
-from shelfsight.sources.shared import materialize
 
 LABELLED_FIELDS = ("author", "publisher", "publish_date", "cover_type", "page_count")
 OUTCOME_COLUMNS = ("url", "status", "reason", "retry_count")
 
 
-def _first_values(entries: DataFrame, terms: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Per key and field, the value of the first ``entry`` whose label stands for the field."""
-    labelled = skew_join(entries.select(*keys, "pos", "entry.*"), of_kind(terms, "label", "label"), "label", "left")
-    firsts = [F.min_by("value", F.when(F.col("maps_to") == field, F.col("pos"))).alias(field) for field in fields]
-    return labelled.groupBy(*keys).agg(*firsts)
+def _first_value(entries: Column, lexicon: Lexicon, field: str) -> Column:
+    """The value of the first entry whose label stands for the field."""
+    return F.get(F.filter(entries, lambda entry: lexicon.is_label(entry["label"], field)), 0)["value"]
 
 
-def attributes(texts: DataFrame, terms: DataFrame) -> DataFrame:
+def with_attributes(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The title from the main heading, and the facts from labelled table rows and list items."""
     lines = F.filter(page_fields.labelled_lines(F.col("markdown")), lambda line: line["value"] != "")
-    titled = texts.withColumn("title", page_fields.main_heading(F.col("markdown")))
-    entries = titled.select("fetch_id", "title", F.posexplode_outer(lines).alias("pos", "entry"))
-    found = _first_values(entries, terms, ["fetch_id", "title"], LABELLED_FIELDS)
-    covers = of_kind(terms, "cover", "binding").groupBy("binding").agg(F.min("maps_to").alias("cover"))
-    named = skew_join(found.withColumn("binding", F.lower("cover_type")), covers, "binding", "left")
-    page_count = page_fields.first_number(F.col("page_count"))
-    tidied = {"cover_type": F.coalesce("cover", "cover_type"), "page_count": page_count}
-    return named.withColumns(tidied).select("fetch_id", "title", *LABELLED_FIELDS)
+    titled = texts.withColumns({"title": page_fields.main_heading(F.col("markdown")), "lines": lines})
+    found = titled.withColumns({field: _first_value(F.col("lines"), lexicon, field) for field in LABELLED_FIELDS})
+    cover, page_count = lexicon.cover(F.col("cover_type")), page_fields.first_number(F.col("page_count"))
+    return found.withColumns({"cover_type": cover, "page_count": page_count}).drop("lines")
 
 
-def descriptions(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """The whole ``description``: the text under the first heading that announces one."""
-    sections = F.posexplode_outer(page_fields.sections(F.col("markdown"))).alias("pos", "entry")
-    found = _first_values(texts.select("fetch_id", sections), terms, ["fetch_id"], ["overview"])
-    return found.select("fetch_id", F.nullif("overview", F.lit("")).alias("description"))
+def with_summary(texts: DataFrame, lexicon: Lexicon, sentences: int = 3, keywords: int = 5) -> DataFrame:
+    """The ``overview`` and ``keywords`` of the description, the text under the first heading that announces one.
 
+    The overview is its opening. The keywords are its most frequent words but stop words, ties in code point order;
+    they are counted as runs in the sorted list of words.
+    """
+    description = _first_value(page_fields.sections(F.col("markdown")), lexicon, "overview")
+    overview = F.when(F.col("description") != "", page_fields.leading_sentences(F.col("description"), sentences))
+    ordered = F.sort_array(lexicon.content_words("description"))
+    ends = F.transform("words", lambda word, at: F.when(~word.eqNullSafe(F.get("words", at + 1)), at + 1))
 
-def overviews(described: DataFrame, sentences: int = 3) -> DataFrame:
-    opening = page_fields.leading_sentences(F.col("description"), sentences)
-    return described.select("fetch_id", opening.alias("overview"))
-
+    def tally(end: Column, nth: Column) -> Column:
+        return F.struct(F.zeroifnull(F.get("ends", nth - 1)) - end, F.get("words", end - 1).alias("word"))
 
-def keywords(described: DataFrame, terms: DataFrame, limit: int = 5) -> DataFrame:
-    """The most frequent words of the whole description that are no stop words; ties in code point order."""
-    all_words = described.select("fetch_id", F.explode_outer(words("description")).alias("word"))
-    mentions = blank_stop_words(all_words, terms)
-    counted = F.when(F.isnotnull("word"), F.struct((-F.col("count")).alias("rarity"), "word"))
-    leading = F.slice(F.sort_array(F.collect_list(counted)), 1, limit)["word"]
-    return mentions.groupBy("fetch_id", "word").count().groupBy("fetch_id").agg(leading.alias("keywords"))
+    return (
+        texts.withColumn("description", F.coalesce(description, F.lit("")))
+        .withColumns({"overview": overview, "words": ordered})
+        .withColumn("ends", F.array_compact(ends))
+        .withColumn("keywords", F.slice(F.sort_array(F.transform("ends", tally)), 1, keywords)["word"])
+        .drop("description", "words", "ends")
+    )
 
 
 def with_prices(texts: DataFrame) -> DataFrame:
@@ -84,25 +77,19 @@ def with_demand(texts: DataFrame) -> DataFrame:
     )
 
 
-def book_records(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add all book fields to page texts. The texts are read three times, so they should be stored."""
-    described = descriptions(texts, terms)
-    return (
-        with_demand(with_prices(texts))
-        .join(attributes(texts, terms), "fetch_id")
-        .join(overviews(described), "fetch_id")
-        .join(keywords(described, terms), "fetch_id")
-    )
+def book_records(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add all book fields to page texts."""
+    return with_summary(with_attributes(with_demand(with_prices(texts)), lexicon), lexicon)
 
 
-def screen_pages(pages: DataFrame) -> DataFrame:
+def screen_pages(pages: DataFrame, budgets: Mapping[str, int] = TEXT_BUDGETS) -> DataFrame:
     """The two texts of each fetch, with the ``reason`` why no book can be read from it, if there is one."""
     reason = (
         F.when(F.isnull("markdown"), "no_page")
         .when(page_fields.is_blocked(F.col("page_title")), "blocked")
         .when(F.col("markdown") == "", "empty")
     )
-    texts = read_pages(pages, "page_title", "snapshot", "markdown")
+    texts = read_pages(pages, "page_title", "snapshot", "markdown", budgets=budgets)
     return texts.select("fetch_id", "url", "snapshot", "markdown", reason.alias("reason"))
 
 
@@ -127,6 +114,6 @@ def settle_claims(claims: DataFrame, records: DataFrame) -> DataFrame:
 
 def extract_by_rule(claims: DataFrame, pages: DataFrame, terms: DataFrame) -> DataFrame:
     """The outcome and book record of each claimed URL, from its newest fetch. A bad page fails only its own URL."""
-    records = book_records(materialize(screen_pages(newest_fetches(pages, claims))), terms)
+    records = book_records(screen_pages(newest_fetches(pages, claims)), Lexicon(terms))
     reason = F.coalesce("reason", F.when(F.isnull("title"), "no_title"))
     return settle_claims(claims, records.withColumn("reason", reason))

@@ -1,8 +1,11 @@
-"""Equi-joins whose hot keys are split over many tasks."""
+"""Equi-joins that split their hot keys over many tasks and spare wide rows a shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# 2^27 bits: with ten million wanted keys, one other row in fourteen still passes.
+BITMAP_WORDS = 1 << 21
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join where one key may hold a large share of the left side.
@@ -19,3 +22,14 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: str | list[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``. Either side may repeat a key any number of times."""
     return skew_join(rows, wanted.select(keys).distinct(), keys, "left_semi").select(rows.columns)
+
+
+def maybe_having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, where they are read, nearly all rows whose key is not ``wanted``. An exact join must follow.
+
+    The wanted keys set bits in a hash bitmap, which has at most ``BITMAP_WORDS`` rows and so is safe to broadcast.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")

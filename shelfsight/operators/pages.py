@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.html import page_texts
 from shelfsight.functions.text import MODEL_INPUT_BUDGET, compact_lines, within_budget
+from shelfsight.operators.joins import maybe_having_keys
 from shelfsight.operators.ranking import latest_per_key
-from shelfsight.sources.shared import scratch_table
 
-# How many characters of a page the core extractor and the metrics sidecar are given.
+# How many characters of a page the core extractor and the metrics sidecar are given at a time.
 TEXT_BUDGETS = {"markdown": MODEL_INPUT_BUDGET, "snapshot": 8_000}
+PART_OVERLAP = 200
 
 
 def read_pages(pages: DataFrame, *names: str, budgets: Mapping[str, int] = TEXT_BUDGETS) -> DataFrame:
@@ -27,13 +28,18 @@ def latest_fetch_ids(pages: DataFrame) -> DataFrame:
 
 
 def newest_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The newest stored fetch of each of the distinct ``urls``.
-
-    The wanted ids are stored first, so Spark knows their size and, if it is small, picks the pages out of the
-    archive without shuffling it.
-    """
+    """The newest stored fetch of each of the distinct ``urls``. The rest of the archive's HTML is never shuffled."""
     wanted = latest_fetch_ids(pages).join(urls, "url", "left_semi").select("fetch_id")
-    return pages.join(scratch_table(wanted), "fetch_id", "left_semi")
+    return maybe_having_keys(pages, wanted, "fetch_id").join(wanted, "fetch_id", "left_semi")
+
+
+def in_parts(texts: DataFrame, name: str) -> DataFrame:
+    """Cut the named text into numbered parts that each fit its budget. They overlap, so that no fact is cut in two."""
+    budget = TEXT_BUDGETS[name]
+    stride = budget - PART_OVERLAP
+    last = F.greatest(F.ceil((F.length(name) - budget) / stride), F.lit(0)).cast("int")
+    numbered = texts.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+    return numbered.withColumn(name, F.substr(name, F.col("part") * stride + 1, F.lit(budget)))
 
 
 def compact_texts(documents: DataFrame, budget: int = MODEL_INPUT_BUDGET) -> DataFrame:
