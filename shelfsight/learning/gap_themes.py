@@ -1,19 +1,16 @@
 """Themes among the books that the library lacks, finer than the subject classes."""
 
-import math
-
-import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsight.functions.text import words
 from shelfsight.market import Market
 from shelfsight.operators.gaps import without_titles
+from shelfsight.operators.ranking import top_ranked_per_group
 from shelfsight.operators.subjects import known_code
-from shelfsight.operators.terms import drop_stop_words
+from shelfsight.operators.terms import Lexicon
 from shelfsight.schemas import HOLDINGS
 from shelfsight.sources.shared import materialize
 from shelfsight.sources.warehouse import Warehouse
@@ -21,30 +18,37 @@ from shelfsight.sources.warehouse import Warehouse
 THEME_MODEL = "theme_model"
 THEMES = "themes"
 THEME_COUNT = 27
-# The model's dimensions: the words that occur in the most books.
-VOCABULARY_SIZE = 16_384
+# Every word is hashed, which fixes the model's size whatever the vocabulary and leaves no niche word out.
+WORD_BUCKETS = 1 << 15
 TYPICAL_WORDS = 10
 BOOKS_PER_PARTITION, MIN_PARTITIONS = 200_000, 8
 SEED = 7
 
 
-def _vocabulary(books: DataFrame, terms: DataFrame) -> dict[str, int]:
-    """The leading words with their numbers of books. A word of a single book cannot join it to another."""
-    counts = books.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    shared = drop_stop_words(counts.where(F.col("count") > 1), terms)
-    return dict(shared.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
-
+def _vectors(books: DataFrame, total: int) -> DataFrame:
+    """Unit-length TF-IDF ``features``, laid out by title alone, because k-means draws its seeds by position.
 
-def _vectors(books: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
-    """Unit-length TF-IDF ``features``, laid out by title alone, because k-means draws its seeds by position."""
-    total = books.count()
-    rarity = Vectors.dense([math.log((total + 1) / count) for count in vocabulary.values()])
-    counted = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "counts").transform(books)
-    weighed = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weighed").transform(counted)
-    vectors = Normalizer(inputCol="weighed", outputCol="features").transform(weighed)
+    A feature of a single book cannot join it to another, and gets no weight.
+    """
+    steps = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS),
+        IDF(inputCol="counts", outputCol="weighed", minDocFreq=2),
+        Normalizer(inputCol="weighed", outputCol="features"),
+    ]
+    vectors = Pipeline(stages=steps).fit(books).transform(books).select(*books.columns, "features")
     partitions = max(MIN_PARTITIONS, total // BOOKS_PER_PARTITION)
-    laid_out = vectors.select("title", "label_code", "features").repartition(partitions, "title")
-    return materialize(laid_out.sortWithinPartitions("title"))
+    return materialize(vectors.repartition(partitions, "title").sortWithinPartitions("title"))
+
+
+def _theme_summaries(themed: DataFrame, total: int) -> DataFrame:
+    """Each theme's size and the words that many of its books but few others have."""
+    mentions = themed.select("theme", F.explode(F.array_distinct("words")).alias("word")).groupBy("theme", "word").count()
+    rarity = F.ln((total + 1) / F.sum("count").over(Window.partitionBy("word")))
+    scored = mentions.withColumn("score", F.col("count") * rarity)
+    leading = top_ranked_per_group(scored, "theme", [F.desc("score"), "word"], TYPICAL_WORDS)
+    typical = leading.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("top"))
+    sizes = themed.groupBy("theme").agg(F.count("*").alias("book_count")).join(typical, "theme", "left")
+    return sizes.select("theme", "book_count", F.coalesce("top", F.array()).alias("typical_words"))
 
 
 def train_gap_themes(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
@@ -57,23 +61,17 @@ def train_gap_themes(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
         without_titles(catalog.where(F.col("overview") != ""), warehouse.read(HOLDINGS)).select(
             "title",
             known_code(F.col("udc_code")).alias("label_code"),
-            words(F.concat_ws(" ", "title", "overview", "keywords")).alias("words"),
+            Lexicon(terms).content_words(F.concat_ws(" ", "title", "overview", "keywords")).alias("words"),
         )
     )
-    vocabulary = _vocabulary(books, terms)
-    if vocabulary:
-        vectors = _vectors(books, vocabulary)
-        model = KMeans(k=THEME_COUNT, seed=SEED, predictionCol="theme").fit(vectors)
-        themed = model.transform(vectors)
-        names = np.array(list(vocabulary), dtype=object)
-        typical = [
-            names[np.argsort(-centre, kind="stable")[: min(TYPICAL_WORDS, np.count_nonzero(centre))]].tolist()
-            for centre in model.clusterCenters()
-        ]
-    else:
-        themed, typical = books.withColumn("theme", F.lit(0)), [[]]
-    themed = materialize(themed.select("title", "label_code", "theme"))
-    typical_words = F.get(F.lit(typical).cast("array<array<string>>"), F.col("theme")).alias("typical_words")
+    themed = books.withColumn("theme", F.lit(0))
+    if total := books.count():
+        vectors = _vectors(books, total)
+        # MLlib fails if there are fewer different points than centres.
+        different = vectors.select(F.hash("features")).distinct().limit(THEME_COUNT).count()
+        if different > 1:
+            themed = KMeans(k=different, seed=SEED, predictionCol="theme").fit(vectors).transform(vectors)
+    themed = materialize(themed.drop("features"))
     with warehouse.releases(THEME_MODEL).publish() as release:
-        release.write(THEMES, themed.groupBy("theme").agg(F.count("*").alias("book_count")).select("*", typical_words))
-    return themed
+        release.write(THEMES, _theme_summaries(themed, total))
+    return themed.drop("words")

@@ -19,18 +19,17 @@ PRICE_MODEL = "price_model"
 # A price this many times above or below its estimate is taken for an extraction error: first against the median,
 # then against a first fit.
 WILD_FACTOR, OUTLIER_FACTOR = 20, 3
-# The commonest spellings of a binding each get a weight; the rest share the intercept.
-NAMED_COVERS = 12
 TYPICAL_PAGES, RECENT_YEAR = 250, 2020
-# A publisher's own price level counts half once it has this many books.
-PUBLISHER_PRIOR = 3.0
+# Every binding and publisher has a price level of its own, which counts half once it has this many books.
+LEVELS = ("cover_type", "publisher")
+LEVEL_PRIOR = 3.0
 
 
 def _clamp(value: Column, bound: float) -> Column:
     return F.greatest(F.lit(-bound), F.least(F.zeroifnull(value), F.lit(bound)))
 
 
-def _features(covers: list[str]) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     size = _clamp(F.ln(F.col("page_count") / TYPICAL_PAGES), 2.5)
     year = F.regexp_extract("publish_date", "[0-9]{4}", 0).try_cast("int")
     return {
@@ -39,7 +38,6 @@ def _features(covers: list[str]) -> dict[str, Column]:
         "size_unknown": F.col("page_count") <= 0,
         "decades": _clamp((year - RECENT_YEAR) / 10, 5),
         **{f"class={code}": F.col("udc_code").eqNullSafe(code) for code in UDC_CLASSES},
-        **{f"cover={cover}": F.col("cover_type") == cover for cover in covers},
     }
 
 
@@ -51,25 +49,21 @@ def _median_price(books: DataFrame) -> int | None:
 
 
 def _fit(release: TableFolder, train: DataFrame, median_price: int) -> None:
-    """Regress the logarithm of the price, refit without the outliers, and add each publisher's price level."""
-    covers = train.groupBy("cover_type").count().orderBy(F.desc("count"), "cover_type").take(NAMED_COVERS)
-    features = _features([row.cover_type for row in covers])
-    target = F.ln("known_price_vnd")
+    """Regress the logarithm of the price, refit without the outliers, and add the price levels."""
+    features, target = _features(), F.ln("known_price_vnd")
     weights = {linear.INTERCEPT: math.log(median_price)}
     for factor in (WILD_FACTOR, OUTLIER_FACTOR):
         plausible = train.where(F.abs(target - linear.weighted_sum(features, weights)) <= math.log(factor))
         if not plausible.isEmpty():
             weights = linear.fit_weights(LinearRegression(solver="normal", regParam=0.001), plausible, features, target)
     residual = target - linear.weighted_sum(features, weights)
-    linear.save(release, weights, linear.fit_effects(plausible, ["publisher"], residual, F.lit(1), PUBLISHER_PRIOR))
+    linear.save(release, weights, linear.fit_effects(plausible, LEVELS, residual, F.lit(1), LEVEL_PRIOR))
 
 
 def predict_prices(release: TableFolder, books: DataFrame) -> DataFrame:
     """Add ``predicted_price_vnd`` by a saved model."""
-    weights = linear.saved_weights(release)
-    features = _features(sorted(name.removeprefix("cover=") for name in weights if name.startswith("cover=")))
-    price = F.exp(linear.weighted_sum(features, weights) + F.col("effects"))
-    return linear.with_effects(release, books, ["publisher"]).select(*books.columns, price.alias("predicted_price_vnd"))
+    price = F.exp(linear.weighted_sum(_features(), linear.saved_weights(release)) + F.col("effects"))
+    return linear.with_effects(release, books, LEVELS).select(*books.columns, price.alias("predicted_price_vnd"))
 
 
 def train_list_prices(warehouse: Warehouse) -> DataFrame:

@@ -82,6 +82,27 @@ def test_themes_are_purer_than_the_whole_market(sample):
     assert all(words and "the" not in words for words in values(themes, "typical_words"))
 
 
+def test_niches_of_rare_words_are_told_apart(spark, tmp_path):
+    common = " ".join(f"common{number}" for number in range(17_000))
+    overviews = [common] * 5 + ["bonsai pruning wire"] * 3 + ["sourdough starter crumb"] * 3
+    books = [{"title": "." * number, "overview": overview} for number, overview in enumerate(overviews, 1)]
+    themed = learned.learned_gap_themes(spark, write_tables(tmp_path, book_observations=books))
+    themes = values(themed.orderBy("title"), "theme")
+    assert len(set(themes)) == len(set(zip(themes, overviews))) == 3
+
+
+def test_a_rare_binding_moves_the_price(spark, tmp_path):
+    prices = {f"binding {number}": 100_000 for number in range(12)}
+    kinds = [*prices] * 30 + ["leather"] * 20
+    books = [
+        {"title": str(number), "cover_type": kind, "standard_price_vnd": prices.get(kind, 200_000)}
+        for number, kind in enumerate(kinds)
+    ]
+    priced = learned.learned_list_prices(spark, write_tables(tmp_path, book_observations=books))
+    for known, predicted in values(priced, "known_price_vnd", "predicted_price_vnd"):
+        assert predicted == pytest.approx(known, rel=0.15)
+
+
 @pytest.fixture(params=["awkward", "empty", "one train book", "one test book"])
 def scarce_dir(request, folders, tmp_path):
     if request.param in folders:
