@@ -25,7 +25,9 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType,
 
     A repeated key's last value counts. Spark stops reading after the first value and would accept anything behind
     it, so the text is put in an envelope that ends with its own hash, which is reached only if nothing else follows.
+    Only a session setting lets a key repeat inside a field's value too, so that setting is switched on here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(envelope, table_schema(items=ArrayType(schema), seal=WHOLE, damage=TEXT), STRICT | options)

@@ -4,9 +4,11 @@ import uuid
 from collections import defaultdict
 from datetime import timedelta
 
+from shelfsight.operators.replies import check_extractions
 from shelfsight.plans.trial import RUN_AT
+from shelfsight.schemas import MODEL_REPLIES
 from tests.brute_force.replies import DEMAND, advice, discrepancies, judge_extraction, label, of_task, strict_object
-from tests.support import assert_same_rows, defined_rows, read_rows, values
+from tests.support import assert_same_rows, defined_rows, read_rows, table, values
 
 
 def test_validation_names_reason_and_fields(answer, data_dir):
@@ -17,6 +19,13 @@ def test_validation_names_reason_and_fields(answer, data_dir):
     assert_same_rows(answer("validate_replies", data_dir), expected)
 
 
+def test_a_key_may_repeat_inside_a_value(spark):
+    # Replies made up for this test.
+    texts = [f'{{"title": "a", "{name}": {{"x": 1, "x": 2}}}}' for name in ("is_bestseller", "author")]
+    replies = table(spark, MODEL_REPLIES, *[{"reply_json": text, "metrics_json": "{}"} for text in texts])
+    assert values(check_extractions(replies), "reason", "bad_fields") == [(None, []), ("invalid", ["author"])]
+
+
 def test_ingested_extractions(answer, data_dir):
     retries = dict(values(defined_rows(data_dir, "frontier_state"), "url", "retry_count"))
     expected = []
