@@ -13,7 +13,6 @@ from shelfsight.operators.similarity import within_edits
 from shelfsight.sources.shared import materialize
 
 EDITION_COLUMNS = ("title", "author", "overview")
-# In the order that decides which edition stands for its work.
 WORK_GAP_COLUMNS = ("is_bestseller", "review_count", "title", "author_name", "category")
 # Shorter overviews and titles are too alike by chance to be evidence.
 MIN_OVERVIEW_LENGTH = 20
@@ -44,7 +43,8 @@ def edition_groups(books: DataFrame) -> DataFrame:
 def work_gaps(catalog: DataFrame, groups: DataFrame, in_library: DataFrame, limit: int = 100) -> DataFrame:
     """The most wanted works of which the library has no edition at all, each shown as its most wanted edition."""
     editions = with_title_flag(catalog, in_library, "in_library").join(groups, "title")
-    best = F.max(F.struct(*WORK_GAP_COLUMNS)).alias("best")
+    most_wanted_first = F.struct(~F.col("is_bestseller"), F.bitwise_not("review_count"), "title")
+    best = F.min_by(F.struct(*WORK_GAP_COLUMNS), most_wanted_first).alias("best")
     works = editions.groupBy("group_title", "group_size").agg(best, F.bool_or("in_library").alias("in_library"))
     missing = works.where(~F.col("in_library")).select("best.*", F.col("group_size").alias("edition_count"))
     ranked = top_ranked(missing, [F.desc("is_bestseller"), F.desc("review_count"), "title"], limit)

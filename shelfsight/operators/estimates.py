@@ -1,4 +1,4 @@
-"""Market-wide figures from mergeable sketches, whose size does not grow with the log."""
+"""Market-wide figures from mergeable sketches and tallies, which stay far smaller than the log."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +7,13 @@ from shelfsight.functions.text import surrogate_key
 from shelfsight.functions.times import utc_month
 from shelfsight.operators.catalog import current_labels
 from shelfsight.operators.joins import skew_join
+from shelfsight.operators.medians import quantiles
 from shelfsight.operators.prices import priced_readings
 
 # The sketches of the input partitions are merged in this many lanes first, so no task receives them all.
 MERGE_LANES = 256
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
 # Tracking this many keywords keeps every count within 0.03% of all mentions.
 TRACKED_KEYWORDS = 10_000
 
@@ -45,16 +44,18 @@ def market_reach(observations: DataFrame) -> DataFrame:
 
 
 def price_quantiles(observations: DataFrame, labels: DataFrame) -> DataFrame:
-    """Estimated 10th, 50th and 90th percentile of the prices read for each category and UTC month."""
-    readings = priced_readings(observations).select(
-        surrogate_key("title").alias("book_id"), utc_month("extracted_at").alias("month_start"), "current_price_vnd"
-    )
+    """The 10th, 50th and 90th percentile of the prices read for each category and UTC month.
+
+    Readings are tallied before they meet their category, so a title brings one row per month and price to the join
+    however often it was read. Tallies are small enough for the percentiles to be exact.
+    """
+    price, groups = "current_price_vnd", ["category", "month_start"]
+    readings = priced_readings(observations).groupBy("title", utc_month("extracted_at").alias("month_start"), price)
     categories = current_labels(labels).select("book_id", "category").dropna()
-    percents = (10, 50, 90)
-    quantiles = F.percentile_approx("current_price_vnd", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    bands = [quantiles[place].alias(f"p{percent}_vnd") for place, percent in enumerate(percents)]
-    classified = skew_join(readings, categories, "book_id")
-    return classified.groupBy("category", "month_start").agg(F.count("*").alias("reading_count"), *bands)
+    classified = skew_join(readings.count().withColumn("book_id", surrogate_key("title")), categories, "book_id")
+    tallies = classified.groupBy(*groups, price).agg(F.sum("count").alias("count"))
+    bands = quantiles(tallies, groups, price, "count", {f"p{percent}_vnd": percent for percent in (10, 50, 90)})
+    return bands.withColumnRenamed("total", "reading_count")
 
 
 def frequent_keywords(observations: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -1,4 +1,11 @@
-"""Exact medians without gathering a group's values in one place."""
+"""Exact medians and quantiles without gathering a group's values in one place.
+
+Both take ``tallies`` of how often each positive, finite value occurs in a group, and read them twice. Values are
+counted in narrow logarithmic bands, the running count over the bands shows which hold a wanted rank, and only those
+bands are put in order.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,18 +13,13 @@ from pyspark.sql import functions as F
 BANDS_PER_DOUBLING = 1024
 
 
-def order_statistics(tallies: DataFrame, group: str, value: str, count: str) -> DataFrame:
-    """Per group its ``lowest``, ``highest`` and two middle values, ``lower_middle`` and ``upper_middle``.
-
-    ``tallies`` says how often each positive, finite value occurs in a group; it is read twice. Values are counted
-    in narrow logarithmic bands, the running count over the bands shows which hold the middle, and only those bands
-    are put in order. For an odd count the two middle values are the same.
-    """
-    banded = tallies.select(group, value, count, F.floor(F.log2(value) * BANDS_PER_DOUBLING).alias("band"))
-    whole_group = Window.partitionBy(group)
+def _near_ranks(tallies: DataFrame, groups: Sequence[str], value: str, count: str, percents: list[int]) -> DataFrame:
+    """The values around the percentiles, each with the running count ``reached`` and its group's ``total``."""
+    banded = tallies.select(*groups, value, count, F.floor(F.log2(value) * BANDS_PER_DOUBLING).alias("band"))
+    whole_group = Window.partitionBy(*groups)
     total, before, size = F.col("total"), F.col("before"), F.col("size")
-    middle_bands = (
-        banded.groupBy(group, "band")
+    wanted_bands = (
+        banded.groupBy(*groups, "band")
         .agg(F.sum(count).alias("size"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
         .withColumns(
             {
@@ -27,15 +29,34 @@ def order_statistics(tallies: DataFrame, group: str, value: str, count: str) ->
                 "highest": F.max("highest").over(whole_group),
             }
         )
-        .where(total.between(2 * before, 2 * (before + size)))
+        .where(F.exists(F.lit(percents), lambda percent: (percent * total).between(100 * before, 100 * (before + size))))
     )
-    reached = before + F.sum(count).over(Window.partitionBy(group, "band").orderBy(value))
+    reached = before + F.sum(count).over(Window.partitionBy(*groups, "band").orderBy(value))
+    return banded.join(wanted_bands, [*groups, "band"]).withColumn("reached", reached)
+
+
+def order_statistics(tallies: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Per group its ``total`` count and its ``lowest``, ``highest``, ``lower_middle`` and ``upper_middle`` value.
+
+    For an odd count the two middle values are the same.
+    """
+    past_half = 2 * F.col("reached") - F.col("total")
     return (
-        banded.join(middle_bands, [group, "band"])
-        .withColumn("past_half", 2 * reached - total)
-        .groupBy(group, "lowest", "highest")
+        _near_ranks(tallies, [group], value, count, [50])
+        .groupBy(group, "total", "lowest", "highest")
         .agg(
-            F.min(F.when(F.col("past_half") >= 0, F.col(value))).alias("lower_middle"),
-            F.min(F.when(F.col("past_half") > 0, F.col(value))).alias("upper_middle"),
+            F.min(F.when(past_half >= 0, F.col(value))).alias("lower_middle"),
+            F.min(F.when(past_half > 0, F.col(value))).alias("upper_middle"),
         )
     )
+
+
+def quantiles(
+    tallies: DataFrame, groups: Sequence[str], value: str, count: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group its ``total`` count and, under each name, the least value that so many percent do not exceed."""
+    picks = [
+        F.min(F.when(100 * F.col("reached") >= percent * F.col("total"), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return _near_ranks(tallies, groups, value, count, list(percents.values())).groupBy(*groups, "total").agg(*picks)

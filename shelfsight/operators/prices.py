@@ -1,5 +1,7 @@
 """Discounts now and prices over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,26 +37,32 @@ def discount_alerts(catalog: DataFrame, min_percent: int = ALERT_PERCENT) -> Dat
 
 
 def usual_prices(observations: DataFrame, titles: DataFrame | None = None) -> DataFrame:
-    """The lowest and the exact median of all positive sale prices of each title, or of each of ``titles``."""
+    """The lowest, the exact median and the number of the positive sale prices of each title, or each of ``titles``."""
     tallies = observations.where(F.col(PRICE) > 0).groupBy("title", PRICE).count()
     if titles is not None:
         tallies = having_keys(tallies, titles, "title")
     lower, upper = F.col("lower_middle"), F.col("upper_middle")
     return order_statistics(materialize(tallies), "title", PRICE, "count").select(
-        "title", F.col("lowest").alias("lowest_price_vnd"), (lower + (upper - lower) / 2).alias("median_price_vnd")
+        "title",
+        F.col("lowest").alias("lowest_price_vnd"),
+        (lower + (upper - lower) / 2).alias("median_price_vnd"),
+        F.col("total").alias("readings"),
     )
 
 
 def deals_against_history(alerts: DataFrame, observations: DataFrame) -> DataFrame:
     """Each alert beside its title's usual prices."""
     deals = materialize(alerts.select("title", "category", PRICE, "discount_percentage"))
-    judged = deals.join(usual_prices(observations, deals), "title")
+    judged = deals.join(usual_prices(observations, deals).drop("readings"), "title")
     return judged.withColumn("at_lowest", F.col(PRICE) == F.col("lowest_price_vnd"))
 
 
 def suspect_prices(observations: DataFrame, factor: int = 10) -> DataFrame:
-    """The readings whose sale price is not positive, ``factor`` times off its title's median or above list price."""
-    price, usual = F.col(PRICE), F.col("median_price_vnd")
+    """The readings whose sale price is not positive, ``factor`` times off its title's median or above list price.
+
+    The median is trusted only from three readings on: of two, the wild one would drag it away from the sound one.
+    """
+    price, usual = F.col(PRICE), F.when(F.col("readings") >= 3, F.col("median_price_vnd"))
     issue = (
         F.when(price <= 0, "not_positive")
         .when(price >= usual * factor, "far_above_usual")
@@ -63,12 +71,14 @@ def suspect_prices(observations: DataFrame, factor: int = 10) -> DataFrame:
     )
     readings = observations.select("title", "extracted_at", LIST_PRICE, PRICE).dropna(subset=["title", PRICE])
     compared = skew_join(readings, usual_prices(readings).drop("lowest_price_vnd"), "title", "left")
-    return compared.withColumn("issue", issue).where(F.isnotnull("issue"))
+    return compared.withColumn("issue", issue).where(F.isnotnull("issue")).drop("readings")
 
 
-def price_history(observations: DataFrame, titles: DataFrame) -> DataFrame:
-    """The raw price readings of the given titles, oldest first."""
-    readings = having_keys(observations.select("title", PRICE, "extracted_at"), titles, "title")
+def price_history(observations: DataFrame, titles: DataFrame | Sequence[str]) -> DataFrame:
+    """The raw price readings of the given titles, oldest first. A plain list of titles is pushed into the scan."""
+    log = observations.select("title", PRICE, "extracted_at")
+    is_table = isinstance(titles, DataFrame)
+    readings = having_keys(log, titles, "title") if is_table else log.where(F.col("title").isin(list(titles)))
     # The last sort key lets a mass of identical readings be divided between tasks.
     return readings.orderBy("extracted_at", "title", PRICE, F.spark_partition_id())
 

@@ -119,8 +119,9 @@ def overlapping_items(lists: DataFrame, min_overlap: int, share: int) -> tuple[D
     """Find the items that keep appearing together in the array column ``items``.
 
     Two items are linked if at least ``min_overlap`` lists hold both and those are at least one ``share``-th of the
-    lists that hold either. Returns the links (``source``, ``target``) and each ``item`` with its number of ``lists``.
-    Equal lists are handled once, with a weight, and items too rare to be linked are dropped before any pairing.
+    lists that hold either. Returns links (``source``, ``target``) that connect the same items as all links would, and
+    each ``item`` with its number of ``lists``. Equal lists are handled once, with a weight. Before any pairing, items
+    too rare to be linked are dropped, and items that are in exactly the same lists are linked to the least of them.
     """
     distinct_lists = lists.groupBy(F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items")).count()
     postings = scratch_table(
@@ -131,8 +132,12 @@ def overlapping_items(lists: DataFrame, min_overlap: int, share: int) -> tuple[D
             "items",
         ).select("list_id", "copies", "is_long", F.explode("items").alias("item"))
     )
-    counts = postings.groupBy("item").agg(F.sum("copies").alias("lists")).where(F.col("lists") >= min_overlap)
-    entries = skew_join(postings, counts, "item").withColumn("entry", F.struct("lists", "item"))
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "list_id")) for half in range(2)]).alias("holders")
+    counts = postings.groupBy("item").agg(F.sum("copies").alias("lists"), digest)
+    counts = scratch_table(counts.where(F.col("lists") >= min_overlap))
+    delegates = counts.groupBy("holders", "lists").agg(F.min("item").alias("item"))
+    twins = skew_join(counts, delegates.toDF("holders", "lists", "delegate"), "holders").where("item != delegate")
+    entries = skew_join(postings, delegates, "item").withColumn("entry", F.struct("lists", "item"))
     overlaps = _short_list_overlaps(entries.where(~F.col("is_long")), share)
     if not postings.where("is_long").isEmpty():
         overlaps = scratch_table(overlaps)
@@ -141,4 +146,5 @@ def overlapping_items(lists: DataFrame, min_overlap: int, share: int) -> tuple[D
     both = F.col("copies")
     either = F.col("source.lists") + F.col("target.lists") - both
     links = overlaps.where((both >= min_overlap) & (both * share >= either))
-    return links.select(F.col("source.item").alias("source"), F.col("target.item").alias("target")), counts
+    links = links.select("source.item", "target.item").union(twins.select("item", "delegate"))
+    return links.toDF("source", "target"), counts.drop("holders")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsight.operators import estimates
-from tests.support import day, defined_rows, read_rows, rows_of, values
+from shelfsight.schemas import CATEGORIES, OBSERVATIONS
+from tests.support import book_id, day, defined_rows, read_rows, rows_of, table, values
 
 
 def test_market_reach(answer, data_dir):
@@ -42,6 +43,12 @@ def test_price_quantiles(answer, data_dir):
             assert 100 * sum(price <= estimate for price in prices) >= (percent - 1) * len(prices)
 
 
+def test_a_price_beyond_doubles_comes_back_unchanged(spark):
+    reading = {"title": "a", "extracted_at": day(0), "current_price_vnd": 2**53 + 1}
+    labels = table(spark, CATEGORIES, {"book_id": book_id("a"), "udc_code": "8", "udc_name": "Literature"})
+    assert values(estimates.price_quantiles(table(spark, OBSERVATIONS, reading), labels), "p50_vnd") == [2**53 + 1]
+
+
 def check_frequent(found: list[dict], counts: Counter) -> None:
     total = counts.total()
     assert {word for word, count in counts.items() if count >= 0.005 * total} <= set(values(found, "keyword"))
