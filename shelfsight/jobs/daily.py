@@ -13,6 +13,7 @@ from shelfsight.jobs.extraction import ExtractionBatch, rule_extractor
 from shelfsight.jobs.harvest import harvest
 from shelfsight.jobs.models import ModelRun
 from shelfsight.jobs.setup import INITIAL_BATCH
+from shelfsight.market import Market, SettledMarket
 from shelfsight.operators.frontier import pending_urls
 from shelfsight.schemas import FRONTIER, LISTING_PAGES, PRODUCT_PAGES, RULE_TERMS, SITES, WAREHOUSE_TABLES
 from shelfsight.sources.folder import TableFolder
@@ -27,28 +28,33 @@ def run_daily(
     warehouse: Warehouse,
     inputs: TableFolder,
     run_at: datetime,
-    model_run: ModelRun | None = None,
+    *,
+    reader: ModelRun | None = None,
+    labeller: ModelRun | None = None,
+    strategist: ModelRun | None = None,
     stop_after: str = STEPS[-1],
-) -> None:
-    """Run the steps in order, by rule or with a model. They share state only through the warehouse.
+) -> Market:
+    """Run the steps in order and return the market afterwards. They share state only through the warehouse.
 
-    An error stops the later steps. The run time identifies the run: starting it again finishes what is missing and
-    adds no row twice, wherever it had stopped.
+    Extraction, classification and the report each follow the rules unless given a model. An error stops the later
+    steps. The run time identifies the run: starting it again finishes what is missing and adds no row twice, wherever
+    it had stopped.
     """
-    pages, terms = inputs.read_spread(PRODUCT_PAGES), inputs.read(RULE_TERMS)
-    extractor = model_run.extractor(pages) if model_run else rule_extractor(pages, terms)
+    pages, terms, market = inputs.read_spread(PRODUCT_PAGES), inputs.read(RULE_TERMS), SettledMarket(warehouse)
+    extractor = reader.extractor(pages) if reader else rule_extractor(pages, terms)
     extraction = ExtractionBatch.of_run(warehouse, run_at)
     steps = {
         "harvest": lambda: harvest(warehouse, inputs.read(SITES), inputs.read_spread(LISTING_PAGES), run_at),
         "claims": lambda: extraction.claim(pending_urls(warehouse.read(FRONTIER))),
         "observations": lambda: extraction.store_observations(extractor),
         "outcomes": extraction.store_outcomes,
-        "labels": model_run.categorize if model_run else lambda: categorize(warehouse, terms, run_at),
-        "report": model_run.analyze if model_run else lambda: analyze(warehouse, terms, run_at),
+        "labels": lambda: labeller.categorize(market) if labeller else categorize(warehouse, terms, run_at, market),
+        "report": lambda: strategist.analyze(market) if strategist else analyze(warehouse, terms, run_at, market),
     }
     for name in STEPS[: STEPS.index(stop_after) + 1]:
         logger.info("Daily run of %s: %s", run_at, name)
         steps[name]()
+    return market
 
 
 def table_growth(warehouse: Warehouse) -> DataFrame:

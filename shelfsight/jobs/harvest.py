@@ -17,24 +17,32 @@ logger = logging.getLogger(__name__)
 # The queue events together with the shop and fetch that they came from, which the frontier does not keep.
 HARVESTED_LINKS = "harvested_links"
 HARVESTED_SCHEMA = StructType([*table_schema(site_name=TEXT, fetch_id=WHOLE), *SCHEMAS[FRONTIER]])
-MAX_WARNINGS = 100
+UNUSABLE_SITES = "unusable_sites"
+UNUSABLE_SCHEMA = table_schema(site_name=TEXT, problem=TEXT)
 
 
-def load_seeds(sites: DataFrame) -> DataFrame:
-    """The start URLs of the usable shops. The others are logged and skipped; ``check_sites`` lists them all."""
-    checked = check_sites(sites)
-    for site in checked.select("site_name", "problem").dropna().take(MAX_WARNINGS):
-        logger.warning("Skipping site %s: %s", site.site_name, site.problem)
+def load_seeds(warehouse: Warehouse, sites: DataFrame) -> DataFrame:
+    """The start URLs of the usable shops. Every other shop is skipped and stored, once per problem."""
+    checked, report = check_sites(sites), warehouse.log(UNUSABLE_SITES, UNUSABLE_SCHEMA)
+    unusable = checked.select(UNUSABLE_SCHEMA.names).dropna(subset="problem")
+    if total := unusable.count():
+        report.append(unusable.subtract(report.read()))
+        logger.warning("Skipping %d unusable sites, which are listed in %s", total, report.location.path)
     return site_seeds(checked)
 
 
-def queue_links(warehouse: Warehouse, seeds: DataFrame, pages: DataFrame, batch: str) -> DataFrame:
-    """Queue the product links of the pages, known URLs included: reading a page again builds its price history."""
-    links = warehouse.log(HARVESTED_LINKS, HARVESTED_SCHEMA).append(discovered_links(seeds, pages), batch)
+def queue_links(warehouse: Warehouse, links: DataFrame, batch: str) -> DataFrame:
+    """Queue discovered links, known URLs included: reading a page again builds its price history."""
+    links = warehouse.log(HARVESTED_LINKS, HARVESTED_SCHEMA).append(links, batch)
     warehouse.log(FRONTIER).append(links, batch)
     return links
 
 
 def harvest(warehouse: Warehouse, sites: DataFrame, pages: DataFrame, run_at: datetime) -> DataFrame:
-    """Run discovery once for this run time and return the queued links."""
-    return queue_links(warehouse, load_seeds(sites), pages, f"harvest-{run_label(run_at)}")
+    """Run discovery once for this run time and return the queued links.
+
+    A fetch whose links a shop has queued is not read again. One that gave none is, as the rule may have been mended.
+    """
+    earlier = warehouse.log(HARVESTED_LINKS, HARVESTED_SCHEMA)
+    links = discovered_links(load_seeds(warehouse, sites), pages, earlier.read() if earlier.batches() else None)
+    return queue_links(warehouse, links, f"harvest-{run_label(run_at)}")

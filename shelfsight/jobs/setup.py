@@ -27,12 +27,11 @@ def expose_to_sql(warehouse: Warehouse) -> None:
         raise ValueError(f"the warehouse needs a plain database name, not {database!r}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :root", {"root": warehouse.root.uri})
     for name in WAREHOUSE_TABLES:
-        table = warehouse.log(name)
-        table.location.create()
-        if not spark.catalog.tableExists(table.sql_name):
-            spark.catalog.createTable(
-                table.sql_name, table.location.uri, "parquet", SCHEMAS[name], recursiveFileLookup="true"
-            )
+        table, location = f"{database}.{name}", warehouse.log(name).location
+        location.create()
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, location.uri, "parquet", SCHEMAS[name], recursiveFileLookup="true")
+    warehouse.remember_database()
     for name, query in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(db=database)}")
 

@@ -1,5 +1,6 @@
 """The relations that reports and jobs share, wired to a folder of tables or to a warehouse."""
 
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsight.operators import books, catalog, gaps, ledger, prices, subjects
 from shelfsight.schemas import CATEGORIES, HOLDINGS, LEDGER, OBSERVATION_COLUMNS, OBSERVATIONS
 from shelfsight.sources.folder import TableFolder
+from shelfsight.sources.shared import scratch_table
 
 
 class Tables(Protocol):
@@ -58,3 +60,14 @@ class Market:
 
     def open_gaps(self) -> DataFrame:
         return gaps.open_gaps(self.book_gaps(), self.owned())
+
+
+class SettledMarket(Market):
+    """A market for several steps that add no observations. The log is reduced to current books once, on first use."""
+
+    @cached_property
+    def _current_books(self) -> DataFrame:
+        return scratch_table(super().books())
+
+    def books(self, *columns: str) -> DataFrame:
+        return self._current_books.select(*(columns or OBSERVATION_COLUMNS))

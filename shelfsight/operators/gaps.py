@@ -24,7 +24,7 @@ def with_title_flag(catalog: DataFrame, titles: DataFrame, name: str) -> DataFra
 
 
 def category_gaps(catalog: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Market supply against inventory per category. A listed title is held, whatever its number of copies."""
+    """Market supply against inventory per category, widest gap first. A listed title is held, even with no copies."""
     return (
         with_title_flag(catalog.where(F.isnotnull("category")), holdings, "held")
         .groupBy("category")
@@ -33,6 +33,7 @@ def category_gaps(catalog: DataFrame, holdings: DataFrame) -> DataFrame:
             F.count_if("held").alias("library_owned_count"),
             F.count_if(~F.col("held")).alias("collection_gap_volume"),
         )
+        .orderBy(F.desc("collection_gap_volume"), "category")
     )
 
 

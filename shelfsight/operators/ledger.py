@@ -23,6 +23,12 @@ def owned_titles(ledger: DataFrame) -> DataFrame:
     return ownership(ledger).where("owned").select("title", F.col("last_action_at").alias("bought_at"))
 
 
+def checkout_grid(books: DataFrame, owned: DataFrame) -> DataFrame:
+    """The books with their buy box, ``checked`` if owned, so that checking out the untouched grid changes nothing."""
+    ticked = books.join(owned.select("title", F.lit(True).alias("checked")), "title", "left")
+    return ticked.select(*books.columns, F.isnotnull("checked").alias("checked"))
+
+
 def checkout_actions(selection: DataFrame, owned: DataFrame) -> DataFrame:
     """What a checkout changes: it buys ticked titles that are not owned and returns owned ones left unticked."""
     grid = selection.where(F.isnotnull("title")).groupBy("title").agg((F.count_if("checked") > 0).alias("wanted"))

@@ -7,7 +7,7 @@ from shelfsight.functions.html import page_anchors
 from shelfsight.functions.links import absolute_url, hrefs, matching_anchors, product_urls, rule_conditions
 from shelfsight.operators.frontier import EVENT_COLUMNS, queue_events
 from shelfsight.operators.graph import link_distances
-from shelfsight.operators.joins import skew_join
+from shelfsight.operators.joins import maybe_having_keys, skew_join
 from shelfsight.sources.shared import scratch_table
 
 # Parts of an href that suggest a product, and how many such hrefs to show when a rule matches nothing.
@@ -21,8 +21,13 @@ def _read_anchors(pages: DataFrame, rule: str) -> DataFrame:
     return read.withColumn("matched", matching_anchors(F.col("anchors"), F.col("conditions")))
 
 
-def _seed_fetches(seeds: DataFrame, pages: DataFrame) -> DataFrame:
+def _seed_fetches(seeds: DataFrame, pages: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """Each shop's fetches of its start URLs with their anchors, but for the pairs of shop and fetch in ``done``."""
     fetches = skew_join(pages.withColumnRenamed("url", "seed_url"), seeds, "seed_url")
+    if done is not None:
+        pair = ["site_name", "fetch_id"]
+        fresh = fetches.drop("html").join(done.select(pair).distinct(), pair, "left_anti")
+        fetches = maybe_having_keys(pages.select("fetch_id", "html"), fresh, "fetch_id").join(fresh, "fetch_id")
     return _read_anchors(fetches, "link_rule")
 
 
@@ -32,10 +37,10 @@ def listing_links(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     return links.select("site_name", "fetch_id", (F.col("pos") + 1).alias("link_no"), F.col("col").alias("href"))
 
 
-def discovered_links(seeds: DataFrame, pages: DataFrame) -> DataFrame:
-    """A queue event for each distinct product URL of each fetch. Repeats are removed within the row, unshuffled."""
+def discovered_links(seeds: DataFrame, pages: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """A queue event for each distinct product URL of each fetch, except the fetches that gave the links in ``done``."""
     urls = F.explode(product_urls(F.col("matched"), F.col("domain")))
-    links = _seed_fetches(seeds, pages).withColumn("url", urls)
+    links = _seed_fetches(seeds, pages, done).withColumn("url", urls)
     return queue_events(links, F.col("fetched_at"), F.lit(0)).select("site_name", "fetch_id", *EVENT_COLUMNS)
 
 

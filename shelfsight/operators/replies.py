@@ -1,5 +1,7 @@
 """Checks on the raw answers of a language model. A bad reply is marked, never raised."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,23 @@ def of_task(replies: DataFrame, task: str) -> DataFrame:
     return replies.where(F.col("task") == task)
 
 
+def join_parts(answers: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """One ``reply_json`` and ``error`` per key from the answers on each ``part`` of a long text.
+
+    A field comes from the first part that states it, except that a badge in any part counts. If the answer on any
+    part is malformed, so is the whole.
+    """
+
+    def member(name: str) -> Column:
+        value = given(F.col("answer")[name])
+        order = F.struct(~json_values.as_flag(value), "part") if name == "is_bestseller" else F.col("part")
+        return F.concat(F.lit(f'"{name}":'), F.min_by(F.to_json(value), F.when(value.isNotNull(), order)))
+
+    joined = F.concat(F.lit("{"), F.concat_ws(",", *map(member, fields)), F.lit("}"))
+    parts = with_json_object(answers, "answer", "reply_json", variant_fields(fields)).groupBy(key)
+    return parts.agg(F.when(F.every(F.isnotnull("answer")), joined).alias("reply_json"), F.min("error").alias("error"))
+
+
 def _parse_extractions(replies: DataFrame) -> DataFrame:
     """Add the ``core`` record and the ``sidecar``'s second opinion on demand; each is null unless well formed."""
     core = with_json_object(replies, "core", "reply_json", variant_fields(OBSERVATION_COLUMNS))

@@ -18,8 +18,9 @@ def _seeds_and_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def site_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per start URL of every usable shop, with its link rules. Unusable shops are logged."""
-    return load_seeds(TableFolder(spark, data_dir).read(SITES))
+    """One row per start URL of every usable shop, with its link rules. Unusable shops are stored and counted."""
+    inputs, warehouse = start_trial(spark, data_dir)
+    return load_seeds(warehouse, inputs.read(SITES))
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def model_enrich(
 ) -> DataFrame:
     """Prompt a model about every unlabelled book, and store and return its raw replies. Dry-run model by default."""
     _, warehouse = start_trial(spark, data_dir)
-    answers = ModelRun(warehouse, model, RUN_AT).ask_about_backlog(template)
+    answers = ModelRun(warehouse, model, RUN_AT).ask_about(Market(warehouse).backlog(), template)
     return answers.withColumn("failed", F.isnotnull("error")).drop("error")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.jobs.daily import run_daily, table_growth
 from shelfsight.jobs.setup import expose_to_sql, load_tables, relation_sizes
-from shelfsight.market import Market
 from shelfsight.plans.trial import RUN_AT
 from shelfsight.sources.folder import TableFolder
 from shelfsight.sources.warehouse import Warehouse
@@ -25,8 +24,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) ->
     """Load a warehouse, do the whole daily run on it, and return the catalog afterwards."""
     inputs, warehouse = TableFolder(spark, data_dir), Warehouse.trial(spark)
     load_tables(warehouse, inputs)
-    run_daily(warehouse, inputs, run_at)
-    return Market(warehouse).catalog()
+    return run_daily(warehouse, inputs, run_at).catalog()
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

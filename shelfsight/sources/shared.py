@@ -25,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsight-"))
+        folder = tempfile.mkdtemp(prefix="shelfsight-")
+        Location(spark, folder).remove_at_exit()
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

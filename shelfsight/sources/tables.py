@@ -1,17 +1,18 @@
-"""Three ways to keep plain Parquet folders safe from stopped and repeated jobs.
+"""Four ways to keep plain Parquet folders safe from stopped and repeated jobs.
 
 Every write goes to a hidden draft folder and becomes visible through one rename, so readers see all of it or
 none. What an earlier run stored is never overwritten or removed. Each table expects one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfsight.functions.times import utc_day
 from shelfsight.operators.joins import having_keys
 from shelfsight.operators.ranking import latest_per_key
 from shelfsight.schemas import FLAG, WHOLE, table_schema
@@ -29,10 +30,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class LogTable:
     """An append-only table with one subfolder per batch. A named batch is stored at most once."""
 
-    def __init__(self, location: Location, schema: StructType, sql_name: str | None = None):
+    def __init__(self, location: Location, schema: StructType, after_append: Callable[[], None] = lambda: None):
         self.location = location
         self.schema = schema
-        self.sql_name = sql_name
+        self.after_append = after_append
 
     def _scan(self, *locations: Location) -> DataFrame:
         spark = self.location.spark
@@ -62,12 +63,41 @@ class LogTable:
                 conform(rows, self.schema).write.parquet(draft.path)
                 if not self._scan(draft).isEmpty():
                     draft.rename_to(self.location / batch)
-            catalog = self.location.spark.catalog
-            if self.sql_name and catalog.tableExists(self.sql_name):
-                catalog.refreshTable(self.sql_name)
+            self.after_append()
         return self.read_batch(batch)
 
 
+class DatedLog:
+    """An append-only table with a folder per UTC day of ``time``, so that a read lists only the days that it needs.
+
+    A batch is published day by day. Appending it again fills in the days that a stopped writer left out.
+    """
+
+    def __init__(self, location: Location, schema: StructType, time: str):
+        self.location = location
+        self.schema = schema
+        self.day = F.unix_date(utc_day(time)).alias("day")
+
+    def read_days_of(self, rows: DataFrame, before: str) -> DataFrame:
+        """What the batches whose names sort ``before`` the given one have stored for the days of ``rows``."""
+        spark = self.location.spark
+        touched = {f"day={day}" for (day,) in rows.select(self.day).distinct().collect()}
+        days = [self.location / name for name in self.location.children() if name in touched]
+        paths = [(day / batch).path for day in days for batch in day.children() if batch < before]
+        if not paths:
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        with self.location.draft() as draft:
+            dated = conform(rows, self.schema).select("*", self.day)
+            dated.hint("rebalance", "day").write.parquet(draft.path, partitionBy="day")
+            for day in draft.children():
+                if not (self.location / day / batch).exists():
+                    (self.location / day).create()
+                    (draft / day).rename_to(self.location / day / batch)
+
+
 class KeyedTable:
     """The current row of each key. A version stores only what changed, so a merge costs what its batch costs.
 

@@ -2,23 +2,27 @@
 
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfsight.schemas import SCHEMAS
+from shelfsight.schemas import SCHEMAS, WAREHOUSE_TABLES
 from shelfsight.sources.files import Location
 from shelfsight.sources.folder import TableFolder
 from shelfsight.sources.shared import fresh_folder
 from shelfsight.sources.tables import KeyedTable, LogTable, Releases
 
+# Holds an empty folder for each SQL database that exposes the warehouse.
+DATABASES = "_databases"
+
 
 class Warehouse:
     """The stored tables under ``root``.
 
     ``history`` is a read-only folder of earlier rows. Its tables count as the start of the warehouse's logs, so
-    jobs can continue from existing data without copying it. ``database`` names the SQL database that exposes the
-    logs; appends then refresh its tables.
+    jobs can continue from existing data without copying it. ``database`` names the SQL database in which to
+    expose the logs. The warehouse remembers it, so that every later append refreshes its tables.
     """
 
     def __init__(
@@ -44,8 +48,15 @@ class Warehouse:
         return self.history.read(name).unionByName(appended) if self.history else appended
 
     def log(self, name: str, schema: StructType | None = None) -> LogTable:
-        sql_name = f"{self.database}.{name}" if self.database else None
-        return LogTable(self.root / name, schema or SCHEMAS[name], sql_name)
+        return LogTable(self.root / name, schema or SCHEMAS[name], partial(self._refresh_sql_tables, name))
+
+    def remember_database(self) -> None:
+        (self.root / DATABASES / self.database).create()
+
+    def _refresh_sql_tables(self, name: str) -> None:
+        for database in (self.root / DATABASES).children() if name in WAREHOUSE_TABLES else ():
+            if self.spark.catalog.tableExists(f"{database}.{name}"):
+                self.spark.catalog.refreshTable(f"{database}.{name}")
 
     def keyed(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.root / name, schema, keys)

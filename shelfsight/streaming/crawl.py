@@ -11,17 +11,20 @@ from shelfsight.jobs.extraction import RESULT_SCHEMA, ExtractionBatch, Extractor
 from shelfsight.jobs.harvest import HARVESTED_LINKS, HARVESTED_SCHEMA, load_seeds, queue_links
 from shelfsight.operators.frontier import ACTIVITY_KEYS, EVENT_COLUMNS, add_activity, hourly_activity, latest_events
 from shelfsight.operators.joins import having_keys
+from shelfsight.operators.listings import discovered_links
 from shelfsight.schemas import FRONTIER, LISTING_PAGES, SCHEMAS, UNVISITED, table_schema
+from shelfsight.sources.shared import scratch_space
+from shelfsight.sources.tables import DatedLog
 from shelfsight.sources.warehouse import Warehouse
 from shelfsight.streaming.feed import Feed, batch_name, computed_once
 
 
 def follow_listings(warehouse: Warehouse, feed: Feed, sites: DataFrame) -> DataFrame:
     """Queue the product links of listing pages as they arrive, and return all links harvested so far."""
-    seeds = load_seeds(sites)
+    seeds = load_seeds(warehouse, sites)
 
     def store(pages: DataFrame, number: int) -> None:
-        queue_links(warehouse, seeds, pages, batch_name("listings", number))
+        queue_links(warehouse, discovered_links(seeds, pages), batch_name("listings", number))
 
     feed.run(warehouse, "listings", feed.read(warehouse.spark, SCHEMAS[LISTING_PAGES]), store)
     return warehouse.log(HARVESTED_LINKS, HARVESTED_SCHEMA).read()
@@ -69,21 +72,21 @@ def follow_activity(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep hourly event counts per shop current, counting a repeated event once, and return them.
 
     A repeat may come any time later, so no watermark could bound a streaming ``dropDuplicates``. The distinct events
-    are kept in a table instead, of which a batch reads only its own time span.
+    are kept in a table instead, of which a batch reads only the days that it touches.
     """
     events = feed.read(warehouse.spark, SCHEMAS[FRONTIER]).where(F.isnotnull("discovered_at"))
-    seen = warehouse.log("counted_events", events.schema)
+    seen = DatedLog(warehouse.root / "events_by_day", events.schema, "discovered_at")
     activity = warehouse.keyed("crawl_activity", hourly_activity(events).schema, ACTIVITY_KEYS)
-    time = F.col("discovered_at")
 
     def store(batch: DataFrame, number: int) -> None:
-        span = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        earlier = seen.read().where(time.between(*[F.timestamp_micros(F.lit(end).cast("bigint")) for end in span]))
-        earlier = having_keys(earlier, batch, ["discovered_at", "url"])
+        name = batch_name("activity", number)
+        earlier = having_keys(seen.read_days_of(batch, before=name), batch, ["discovered_at", "url"])
         marked = batch.withColumn("known", F.lit(False)).union(earlier.withColumn("known", F.lit(True)))
-        unseen = marked.groupBy(*EVENT_COLUMNS).agg(F.max("known").alias("known")).where(~F.col("known"))
-        counts = hourly_activity(seen.append(unseen, batch_name("activity", number)))
-        activity.merge(add_activity(counts, activity.read(counts)), number)
+        with scratch_space(warehouse.spark) as keep:
+            unseen = keep(marked.groupBy(*EVENT_COLUMNS).agg(F.max("known").alias("known")).where(~F.col("known")))
+            seen.append(unseen, name)
+            counts = hourly_activity(unseen)
+            activity.merge(add_activity(counts, activity.read(counts)), number)
 
     feed.run(warehouse, "activity", events, store)
     return activity.read()

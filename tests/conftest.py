@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of input tables by name: two samples, one of made-up awkward rows and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.", returncode=4)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(samples / "sf0.001"),

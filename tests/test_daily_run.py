@@ -3,10 +3,12 @@
 import pytest
 
 from shelfsight.jobs.daily import run_daily
+from shelfsight.operators import books
 from shelfsight.plans.trial import RUN_AT, start_trial
 from shelfsight.schemas import CATEGORIES, FRONTIER, INSIGHTS, OBSERVATIONS, SCHEMAS, WAREHOUSE_TABLES
+from shelfsight.sources.folder import TableFolder
 from tests.brute_force import pages
-from tests.support import assert_same_rows, defined_rows, read_rows, stop_at_every_write, write_tables
+from tests.support import assert_same_rows, day, defined_rows, read_rows, stop_at_every_write, values, write_tables
 
 
 @pytest.fixture
@@ -51,3 +53,21 @@ def test_a_run_stopped_at_every_write_loses_and_doubles_nothing(spark, data_dir,
     for name in (FRONTIER, OBSERVATIONS, CATEGORIES):
         assert_same_rows(warehouse.read(name), read_rows(afterwards, name))
     assert warehouse.log(INSIGHTS).read().count() == 1
+
+
+def test_later_days_harvest_only_new_fetches_and_reduce_the_log_once(spark, blank_warehouse, tmp_path, monkeypatch):
+    reduce_log, reductions = books.clean_books, []
+    monkeypatch.setattr(books, "clean_books", lambda *arguments: reductions.append(1) or reduce_log(*arguments))
+    config = '{"domain": "shop.example", "seed_urls": ["shelf"], "selectors": {"book_link": "a.card"}}'
+    tables = {"shop_sites": [{"site_name": "shop", "config_json": config}], "listing_pages": [], "product_pages": []}
+    queued = []
+    for number, price in enumerate([100, None, 80]):
+        if price:
+            fetch = {"fetch_id": number, "fetched_at": day(number)}
+            tables["listing_pages"].append(fetch | {"url": "shelf", "html": "<a class=card href=dune>"})
+            tables["product_pages"].append(fetch | {"url": "dune", "html": f"<h1>Dune</h1>{price} VND"})
+        inputs = TableFolder(spark, write_tables(tmp_path / str(number), **tables))
+        assert values(run_daily(blank_warehouse, inputs, day(number + 0.5)).catalog(), "title") == ["Dune"]
+        queued.append(values(blank_warehouse.read(FRONTIER), "status").count("UNVISITED"))
+    assert (queued, len(reductions)) == ([1, 1, 2], 3)
+    assert values(blank_warehouse.read(OBSERVATIONS).orderBy("extracted_at"), "current_price_vnd") == [100, 80]

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from shelfsight.jobs import analysis, checkout, dashboard, frontier, replies, setup, star_schema
 from shelfsight.jobs.categorization import categorize
 from shelfsight.jobs.current_books import merge_books
-from shelfsight.jobs.harvest import harvest
+from shelfsight.jobs.harvest import UNUSABLE_SCHEMA, UNUSABLE_SITES, harvest
 from shelfsight.jobs.views import VIEWS
 from shelfsight.market import Market
 from shelfsight.operators import gaps, star
+from shelfsight.operators.prices import suspect_prices
 from shelfsight.operators.sites import check_sites
+from shelfsight.plans.dashboard import SAVED_SEARCHES
 from shelfsight.plans.registry import QUERIES
 from shelfsight.plans.trial import RUN_AT, start_trial
 from shelfsight.schemas import (
@@ -50,15 +52,19 @@ def test_sql_views_equal_the_queries_and_follow_appends(spark, folders, tmp_path
         assert_same_rows(view, query)
 
     bargain = {"title": "Late", "standard_price_vnd": 10, "current_price_vnd": 5}
-    warehouse.log(OBSERVATIONS).append(table(spark, OBSERVATIONS, bargain))
+    Warehouse(spark, tmp_path).log(OBSERVATIONS).append(table(spark, OBSERVATIONS, bargain))
     assert "Late" in values(spark.sql("SELECT title FROM awkward.discount_alerts"), "title")
 
 
 def test_harvest_reports_unusable_sites_and_writes_nothing_without_links(spark, folders, blank_warehouse, caplog):
-    sites = TableFolder(spark, folders["awkward"]).read(SITES)
-    assert harvest(blank_warehouse, sites, table(spark, LISTING_PAGES), RUN_AT).isEmpty()
+    broken = [{"site_name": f"broken {number}"} for number in range(150)]
+    sites = TableFolder(spark, folders["awkward"]).read(SITES).union(table(spark, SITES, *broken))
+    for _ in range(2):
+        assert harvest(blank_warehouse, sites, table(spark, LISTING_PAGES), RUN_AT).isEmpty()
     assert blank_warehouse.log(FRONTIER).batches() == []
-    assert {record.args[0] for record in caplog.records} == {"no domain", "no list", "no rule", "cut off", "missing"}
+    unusable = ["no domain", "no list", "no rule", "cut off", "missing", *values(broken, "site_name")]
+    assert sorted(values(blank_warehouse.log(UNUSABLE_SITES, UNUSABLE_SCHEMA).read(), "site_name")) == sorted(unusable)
+    assert {record.args[0] for record in caplog.records} == {len(unusable)}
 
 
 def test_selectors_must_be_an_object_and_a_repeated_rule_counts_last(spark):
@@ -186,7 +192,23 @@ def test_a_star_with_broken_keys_is_not_published(warehouse, monkeypatch, damage
 
 
 def test_the_dashboard_publishes_its_panels(folders, warehouse):
-    dashboard.refresh_dashboard(warehouse, {})
+    dashboard.refresh_dashboard(warehouse, SAVED_SEARCHES)
     published = warehouse.releases(dashboard.DASHBOARD).current()
-    for name in ("catalog_page", "facet_values", "category_share", "latest_insight", "owned_titles"):
+    overall = ("catalog_page", "facet_values", "category_share", "latest_insight", "owned_titles")
+    for name in (*overall, "search_category_shares", "checkout_grid"):
         assert_same_rows(published.read(name), defined_rows(folders["tiny"], name))
+    totals = published.read("search_category_shares").groupBy("search_name").agg(F.round(F.sum("share"), 9).alias("sum"))
+    assert set(values(totals, "sum")) == {1}
+
+
+def test_checking_out_an_untouched_grid_writes_nothing(spark, folders, warehouse):
+    grid = QUERIES["checkout_grid"](spark, folders["tiny"])
+    assert set(values(grid, "checked")) == {False, True}
+    assert checkout.commit_checkout(warehouse, grid, RUN_AT).isEmpty()
+    assert warehouse.log(LEDGER).batches() == []
+
+
+def test_of_two_readings_the_sound_one_is_not_suspect(spark):
+    readings = {"two": [179_000, 17_900_000], "three": [179_000, 180_000, 17_900_000]}
+    rows = [{"title": title, "current_price_vnd": price} for title, own in readings.items() for price in own]
+    assert values(suspect_prices(table(spark, OBSERVATIONS, *rows)), "title", "issue") == [("three", "far_above_usual")]

@@ -7,14 +7,14 @@ import pytest
 
 from shelfsight.jobs import dry_run_models
 from shelfsight.jobs.daily import run_daily
-from shelfsight.jobs.models import ModelRun
+from shelfsight.jobs.models import DISCREPANCIES, DISCREPANCY_SCHEMA, ModelRun
 from shelfsight.market import Market
 from shelfsight.operators.inference import ask_model
 from shelfsight.plans import replies as queries
 from shelfsight.plans.trial import RUN_AT
-from shelfsight.schemas import CATEGORIES, FRONTIER, INSIGHTS, OBSERVATIONS
+from shelfsight.schemas import CATEGORIES, FRONTIER, INSIGHTS, OBSERVATIONS, PRODUCT_PAGES
 from tests.brute_force import pages
-from tests.support import assert_same_rows, defined_rows, rows_of, values
+from tests.support import assert_same_rows, defined_rows, rows_of, stop_at_every_write, table, values
 
 
 @pytest.mark.parametrize("concurrency", [1, 4])
@@ -42,6 +42,35 @@ def test_each_book_is_asked_about_once_per_run(warehouse, tmp_path):
     assert len(calls.read_text()) == 2 * backlog - labelled
 
 
+def test_a_killed_run_asks_only_about_its_unfinished_chunks(spark, blank_warehouse, tmp_path, monkeypatch):
+    calls = tmp_path / "calls"
+
+    def model(prompt):
+        with calls.open("a") as log:
+            log.write(".")
+        return prompt
+
+    def ask():
+        return ModelRun(blank_warehouse, model, RUN_AT, calls_per_commit=25).ask("echo", spark.range(100), ["id"], "{id}")
+
+    assert stop_at_every_write(monkeypatch, ask) >= 4
+    assert sorted(values(ask(), "id")) == list(range(100))
+    assert len(calls.read_text()) == 100
+
+
+def test_long_pages_are_read_whole_and_an_outage_is_named(spark, blank_warehouse):
+    def model(prompt):
+        if "Unlucky" in prompt:
+            raise TimeoutError
+        return dry_run_models.skim_page(prompt)
+
+    long_page = f"<h1>Dune</h1>{'<p>sand' * 9_000}<p>150.000 đ 120.000 đ<footer>4.5/5</footer><h1>Also bought</h1>"
+    fetches = [{"fetch_id": number, "url": "u", "html": html} for number, html in enumerate([long_page, "<h1>Unlucky"])]
+    records = ModelRun(blank_warehouse, model, RUN_AT).read_books(table(spark, PRODUCT_PAGES, *fetches))
+    found = values(records.orderBy("fetch_id"), "reason", "title", "current_price_vnd", "rating_score")
+    assert found == [(None, "Dune", 120_000, 4.5), ("model_error", None, None, None)]
+
+
 def test_the_model_sees_every_usable_page_and_no_other(spark, data_dir):
     read = [page | {"url": page["fetch_id"]} for page in pages.read_pages(data_dir)]
     by_rule = pages.extract([{"url": page["url"], "retry_count": 0} for page in read], read)
@@ -73,18 +102,19 @@ def test_an_unusable_strategy_is_not_stored(warehouse):
     assert warehouse.log(INSIGHTS).batches() == []
 
 
-def test_a_whole_day_with_a_model(warehouse, inputs):
-    def model(prompt):
-        if "micro_trends" in prompt:
-            return dry_run_models.follow_ranking(prompt)
-        if "udc_code" in prompt:
-            return '{"udc_code": "2", "udc_name": "Religion"}'
-        return '{"title": "Read by a model", "overview": "x"}' if "Markdown" in prompt else '{"rating_score": "85"}'
-
-    run_daily(warehouse, inputs, RUN_AT, ModelRun(warehouse, model, RUN_AT))
+def test_a_whole_day_with_a_model_per_stage(warehouse, inputs):
+    record = '{"title": "Read by a model", "overview": "x", "review_count": 1}'
+    models = {
+        "reader": lambda prompt: record if "Markdown" in prompt else '{"rating_score": "85", "review_count": 2}',
+        "labeller": lambda prompt: '{"udc_code": "2", "udc_name": "Religion"}',
+        "strategist": dry_run_models.follow_ranking,
+    }
+    run_daily(warehouse, inputs, RUN_AT, **{role: ModelRun(warehouse, model, RUN_AT) for role, model in models.items()})
     book = Market(warehouse).catalog("title", "category", "rating_score").where("title = 'Read by a model'")
     assert_same_rows(book, [{"title": "Read by a model", "category": "Religion", "rating_score": 4.3}])
     visited = values(warehouse.log(FRONTIER).read(), "status").count("VISITED")
     assert visited == warehouse.log(OBSERVATIONS).read().count() > 0
+    audit = warehouse.log(DISCREPANCIES, DISCREPANCY_SCHEMA).read()
+    assert values(audit, "field_name", "core_value", "sidecar_value") == [("review_count", "1", "2")] * visited
     assert Market(warehouse).backlog().isEmpty()
     assert len(warehouse.log(CATEGORIES).batches()) == warehouse.log(INSIGHTS).read().count() == 1

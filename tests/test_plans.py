@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsight.operators import catalog
+from shelfsight.operators import catalog, extraction, pages, prices
 from shelfsight.operators.joins import skew_join
+from shelfsight.operators.terms import Lexicon
 from shelfsight.plans.registry import QUERIES
-from shelfsight.schemas import CATEGORIES, OBSERVATIONS
+from shelfsight.schemas import CATEGORIES, OBSERVATIONS, PRODUCT_PAGES, RULE_TERMS
 from tests.support import values
 
 
@@ -97,7 +98,35 @@ def test_no_row_is_hashed_just_to_be_filtered(plan_of, name):
     assert not re.search("Filter.*md5", plan_of(name))
 
 
+def test_the_archive_is_filtered_before_any_html_is_shuffled(spark, inputs):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    archive = session.read.parquet(inputs.location(PRODUCT_PAGES).path)
+    plan = final_plan(pages.newest_fetches(archive, archive.select("url").where("fetch_id % 9 = 0")))
+    above_scan = plan[: re.search("FileScan.*html", plan).start()]
+    assert "BroadcastHashJoin" in above_scan[above_scan.rindex("Exchange hashpartitioning") :]
+
+
+def test_book_fields_are_read_without_a_shuffle(inputs):
+    texts = extraction.screen_pages(inputs.read(PRODUCT_PAGES))
+    plan = final_plan(extraction.book_records(texts, Lexicon(inputs.read(RULE_TERMS))))
+    assert "Exchange" not in plan and plan.count("EvalPython") == 1
+
+
+def test_a_list_of_titles_reaches_the_scan(inputs):
+    log = inputs.read(OBSERVATIONS)
+    assert "PushedFilters: [In(title" in final_plan(prices.price_history(log, [log.dropna().first().title, "Emma"]))
+
+
+def test_prices_are_tallied_before_they_are_joined(plan_of):
+    above_scan = plan_of("approx_price_quantiles").partition("book_observations.parquet")[0]
+    assert above_scan.rindex("Join") < above_scan.rindex("partial_count")
+
+
 def test_presentation_order(spark, folders):
+    for name, column in (("category_gaps", "collection_gap_volume"), ("category_share", "book_count")):
+        sizes = values(QUERIES[name](spark, folders["sample"]), column)
+        assert sizes == sorted(sizes, reverse=True)
     discounts = values(QUERIES["discount_alerts"](spark, folders["sample"]), "discount_percentage")
     assert discounts == sorted(discounts, reverse=True)
     times = list(filter(None, values(QUERIES["price_history"](spark, folders["sample"]), "extracted_at")))
