@@ -42,7 +42,7 @@ def _vectors(books: DataFrame, total: int) -> DataFrame:
 
 def _theme_summaries(themed: DataFrame, total: int) -> DataFrame:
     """Each theme's size and the words that many of its books but few others have."""
-    mentions = themed.select("theme", F.explode(F.array_distinct("words")).alias("word")).groupBy("theme", "word").count()
+    mentions = themed.withColumn("word", F.explode(F.array_distinct("words"))).groupBy("theme", "word").count()
     rarity = F.ln((total + 1) / F.sum("count").over(Window.partitionBy("word")))
     scored = mentions.withColumn("score", F.col("count") * rarity)
     leading = top_ranked_per_group(scored, "theme", [F.desc("score"), "word"], TYPICAL_WORDS)

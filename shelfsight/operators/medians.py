@@ -29,7 +29,7 @@ def _near_ranks(tallies: DataFrame, groups: Sequence[str], value: str, count: st
                 "highest": F.max("highest").over(whole_group),
             }
         )
-        .where(F.exists(F.lit(percents), lambda percent: (percent * total).between(100 * before, 100 * (before + size))))
+        .where(F.exists(F.lit(percents), lambda share: (share * total).between(100 * before, 100 * (before + size))))
     )
     reached = before + F.sum(count).over(Window.partitionBy(*groups, "band").orderBy(value))
     return banded.join(wanted_bands, [*groups, "band"]).withColumn("reached", reached)

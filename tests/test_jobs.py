@@ -197,7 +197,8 @@ def test_the_dashboard_publishes_its_panels(folders, warehouse):
     overall = ("catalog_page", "facet_values", "category_share", "latest_insight", "owned_titles")
     for name in (*overall, "search_category_shares", "checkout_grid"):
         assert_same_rows(published.read(name), defined_rows(folders["tiny"], name))
-    totals = published.read("search_category_shares").groupBy("search_name").agg(F.round(F.sum("share"), 9).alias("sum"))
+    shares = published.read("search_category_shares")
+    totals = shares.groupBy("search_name").agg(F.round(F.sum("share"), 9).alias("sum"))
     assert set(values(totals, "sum")) == {1}
 
 

@@ -51,7 +51,8 @@ def test_a_killed_run_asks_only_about_its_unfinished_chunks(spark, blank_warehou
         return prompt
 
     def ask():
-        return ModelRun(blank_warehouse, model, RUN_AT, calls_per_commit=25).ask("echo", spark.range(100), ["id"], "{id}")
+        run = ModelRun(blank_warehouse, model, RUN_AT, calls_per_commit=25)
+        return run.ask("echo", spark.range(100), ["id"], "{id}")
 
     assert stop_at_every_write(monkeypatch, ask) >= 4
     assert sorted(values(ask(), "id")) == list(range(100))
