@@ -64,7 +64,8 @@ def _logistic_weights(matrix: Sparse, width: int, labels: np.ndarray, counted: n
         return np.bincount(matrix.columns, values * per_row[matrix.rows], width)
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, matrix.times(weights) * (1 - 2 * labels))[counted].sum() + L2_PENALTY / 2 * weights @ weights
+        losses = np.logaddexp(0, matrix.times(weights) * (1 - 2 * labels))
+        return losses[counted].sum() + L2_PENALTY / 2 * weights @ weights
 
     weights = np.zeros(width)
     for _ in range(NEWTON_STEPS):

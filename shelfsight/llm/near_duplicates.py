@@ -53,9 +53,10 @@ def _bucket_pivots(shared: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own = skew_join(pairs.where("node != other"), sets.select("node", "size", "shingles"), "node")
-    both = skew_join(own, sets.select("node", "size", "shingles").toDF("other", "other_size", "other_shingles"), "other")
+    others = sets.select("node", "size", "shingles").toDF("other", "other_size", "other_shingles")
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    return both.where((100 + percent) * common >= percent * (F.col("size") + F.col("other_size"))).select("node", "other")
+    is_similar = (100 + percent) * common >= percent * (F.col("size") + F.col("other_size"))
+    return skew_join(own, others, "other").where(is_similar).select("node", "other")
 
 
 def _link_sets(pairs: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
@@ -108,7 +109,8 @@ def near_duplicate_groups(
     """
     groups = _group_documents(docs, shingle_words, min_similarity_percent, bands)
     component = F.col("first.doc_id").alias("component_id")
-    return groups.select("document.doc_id", "n_shingles", component, component.eqNullSafe(F.col("document.doc_id")).alias("kept"))
+    kept = F.equal_null("first.doc_id", "document.doc_id").alias("kept")
+    return groups.select("document.doc_id", "n_shingles", component, kept)
 
 
 def drop_near_duplicates(

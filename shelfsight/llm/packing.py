@@ -128,7 +128,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     ranked = with_total_before(keyed, "rank", F.lit(1), "length", F.xxhash64("piece.doc_id", "piece.start"))
     stride = F.get(F.from_json(F.lit(str(strides)), "array<bigint>"), F.col("length").cast("int"))
     nth = F.col("rank") - F.col("first_rank")
-    near = ranked.withColumn("band", F.call_function("div", "rank", stride)).join(F.broadcast(slots), ["length", "band"])
+    near = ranked.withColumn("band", F.floor(F.col("rank") / stride)).join(F.broadcast(slots), ["length", "band"])
     placed = near.where((nth >= 0) & (nth < F.col("count")))
     piece = F.col("piece").withField("sequence_id", F.col("first_sequence") + nth).withField("offset", F.col("offset"))
     return placed.select(piece.alias("piece")).select("piece.*")

@@ -101,8 +101,10 @@ def train_span_model(
     """
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        given = [[(span["kind"], span["start"], span["end"]) for span in own or () if span] for own in spans.to_pylist()]
-        return pa.array([list(training_windows(*row, kinds)) for row in zip(texts.to_pylist(), given)], pa.list_(pa.binary()))
+        fields = itemgetter("kind", "start", "end")
+        given = [[fields(span) for span in own or () if span] for own in spans.to_pylist()]
+        windows = [list(training_windows(text, own, kinds)) for text, own in zip(texts.to_pylist(), given)]
+        return pa.array(windows, pa.list_(pa.binary()))
 
     with staging(labelled.sparkSession) as store:
         sample = bounded_sample(labelled.select(whole_text(), "spans"), max_rows, "text")

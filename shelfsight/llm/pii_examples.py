@@ -23,12 +23,17 @@ NOTATIONS = {
     "email": ("*@*.*", "*.*@*.com", "*_*~@*.*.org", "*-~@*~.net", "* [at] * [dot] com", "*(at)*.org", "*.*[at]*.com"),
     "ip": ("~.~.~.~", "~.~.~.~", "~[.]~[.]~[.]~"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"),
-    "phone": ("+~ (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####", "###.###.####"),
+    "phone": (
+        *("+~ (###) ###-####", "+## ## #### ####", "+###########"),
+        *("(###) ###-####", "###-###-####", "###.###.####"),
+    ),
     None: (
         *("####-##-##", "##.##.####", "##/##/####", "##:##:##", "####-####", "(####)", "####", "~", "~.~", "~.~.~"),
         *("~,###,###", "~.###.###", "+~%", "978-#-##-######-#", "^", "*=^", "@*", "*.*", "www.*.com", "[*]", "*~"),
     ),
 }
+# What stands before and after a made-up value, most often nothing but a space.
+SURROUNDINGS = (("", " "),) * 4 + (("", ". "), ("", ", "), ("(", ") "), ("to:", " "), ('"', '" '))
 # Where text is neither prose nor its punctuation; the tagger's mistakes are made at such places.
 UNUSUAL = re.compile(r"[0-9]|[^\w\s.,]")
 
@@ -66,7 +71,7 @@ def _window_around(rows: np.ndarray, start: int, end: int, chance: random.Random
 
 
 def training_windows(text: str, spans: Sequence[Span], kinds: Sequence[str]) -> Iterator[bytes]:
-    """Windows of symbols and then tags: around each span, at an unusual and an ordinary place, and with made-up values."""
+    """Symbols and then tags around each span, an unusual and an ordinary place, and some made-up values."""
     chance = random.Random(text)
     spans = [span for span in spans if None not in span and 0 <= span[1] < span[2] <= len(text)]
     margin = " " * WINDOW_CHARS
@@ -82,9 +87,10 @@ def training_windows(text: str, spans: Sequence[Span], kinds: Sequence[str]) ->
     for kind in (None, *chance.sample(taught, min(2, len(taught)))):
         at = WINDOW_CHARS + text.rfind(" ", 0, chance.randint(0, len(text))) + 1
         value = _made_up(chance.choice(NOTATIONS[kind]), chance)
-        opening, closing = chance.choice((("", " "),) * 4 + (("", ". "), ("", ", "), ("(", ") "), ("to:", " "), ('"', '" ')))
+        opening, closing = chance.choice(SURROUNDINGS)
         inserted = opening + value + closing
         own_tags = _tags(len(inserted), [(kind, len(opening), len(opening + value))], kinds)
-        around = rows[:, at - WINDOW_CHARS : at], [symbols_of(inserted.encode()), own_tags], rows[:, at : at + WINDOW_CHARS]
+        before, after = rows[:, at - WINDOW_CHARS : at], rows[:, at : at + WINDOW_CHARS]
+        around = before, [symbols_of(inserted.encode()), own_tags], after
         if not tags[at - 2 : at + 1].any():
             yield _window_around(np.hstack(around), WINDOW_CHARS, WINDOW_CHARS + len(inserted), chance)

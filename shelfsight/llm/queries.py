@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.llm import lines, mixing, near_duplicates, packing, pii, quality, search, secret_scan, substrings, toxicity
+from shelfsight.llm import (
+    lines,
+    mixing,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    search,
+    secret_scan,
+    substrings,
+    toxicity,
+)
 from shelfsight.llm.corpus import doc_id, read_documents, read_table
 from shelfsight.llm.pii_rules import KINDS
 from shelfsight.sources.shared import fresh_folder
@@ -21,7 +32,8 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    items = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(items, ",")
 
 
 def _span_report(kinds: list[str], base: Column, everything: Column) -> list[Column]:
@@ -98,7 +110,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The place of every piece of the documents in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.tokenize_into_pieces(docs, tokenizer_file())
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(digested)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

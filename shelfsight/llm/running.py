@@ -30,4 +30,5 @@ def with_total_before(rows: DataFrame, name: str, amount: Column, group: str, dr
     totals = sliced.groupBy("group", "slice").agg(F.sum("amount").alias("amount"))
     bases = totals.select("group", "slice", earlier("slice", "group").alias("base"))
     total = F.col("base") + earlier("draw", "group", "slice")
-    return sliced.join(bases, ["group", "slice"]).select(F.col("row").withField(name, total).alias("row")).select("row.*")
+    placed = sliced.join(bases, ["group", "slice"])
+    return placed.select(F.col("row").withField(name, total).alias("row")).select("row.*")

@@ -31,7 +31,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
     usable = embeddings.where(F.isnotnull("vec_id") & (squared_length < MAX_SQUARED_LENGTH))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda value: F.floor(value)).alias("vector"))
+    vector = F.transform(scaled, lambda component: F.floor(component))
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -92,4 +93,5 @@ def top_inner_products(
     matches = matches.union(_search_cells(rows, abroad, _piles(n_queries, block_rows), k))
 
     keyed = matches.withColumn("query", F.struct("query_id", "variant"))
-    return top_ranked_per_group(keyed, "query", [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    best = top_ranked_per_group(keyed, "query", [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")

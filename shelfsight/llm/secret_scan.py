@@ -69,7 +69,8 @@ def _steps(rule: Rule) -> Column:
     matches = F.regexp_extract_all("text", F.lit(rule.pattern), 0)
 
     def step(gap: Column, match: Column) -> Column:
-        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("width"), match.rlike(rule.confirm).alias("valid"))
+        valid = match.rlike(rule.confirm)
+        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("width"), valid.alias("valid"))
 
     is_due = F.array_contains("rules", rule.name) & F.col("text").rlike(rule.pattern)
     steps = F.when(is_due, F.zip_with(F.split("text", rule.pattern), matches, step))
@@ -77,7 +78,8 @@ def _steps(rule: Rule) -> Column:
 
 
 def _ledger_entries(scanned: DataFrame) -> DataFrame:
-    steps = scanned.select("blob_id", F.inline("hits")).select("blob_id", "rule", F.posexplode("steps").alias("nth", "step"))
+    hits = scanned.select("blob_id", F.inline("hits"))
+    steps = hits.select("blob_id", "rule", F.posexplode("steps").alias("nth", "step"))
     so_far = Window.partitionBy("blob_id", "rule").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     ended = steps.repartition("blob_id").withColumn("end", F.sum(F.col("step.gap") + F.col("step.width")).over(so_far))
     finding = F.struct((F.col("end") - F.col("step.width")).alias("start"), "end", "rule")
@@ -113,7 +115,9 @@ class BlobLedger:
             draft.rename_to(self.folder / f"run-{len(self.folder.children()):08d}")
 
 
-def scan_versions(versions: DataFrame, keys: Sequence[str], ledger: BlobLedger, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_versions(
+    versions: DataFrame, keys: Sequence[str], ledger: BlobLedger, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Bring the ledger up to date and return the findings of every row of ``versions``.
 
     A row holds a ``text`` and the ``keys`` that name it, such as a path and a commit. The result has one row for each,
@@ -137,7 +141,8 @@ def scan_versions(versions: DataFrame, keys: Sequence[str], ledger: BlobLedger,
     names, kinds = F.lit([rule.name for rule in rules]), F.lit([rule.kind for rule in rules])
     recorded = ledger.entries().select("blob_id", F.inline("findings"))
     current = recorded.withColumn("place", F.array_position(names, F.col("rule")).cast("int")).where("place > 0")
-    ordered = F.sort_array(F.collect_set(F.struct("start", "place", "end", F.element_at(kinds, F.col("place")).alias("kind"))))
-    found = current.groupBy("blob_id").agg(F.transform(ordered, lambda item: item.dropFields("place")).alias("findings"))
+    finding = F.struct("start", "place", "end", F.element_at(kinds, F.col("place")).alias("kind"))
+    ordered = F.transform(F.sort_array(F.collect_set(finding)), lambda item: item.dropFields("place"))
+    found = current.groupBy("blob_id").agg(ordered.alias("findings"))
     findings = F.coalesce("findings", F.array().cast(found.schema["findings"].dataType)).alias("findings")
     return skew_join(addressed, found, "blob_id", "left").select("version", "blob_id", findings)

@@ -38,7 +38,8 @@ def candidates_across_groups(sets: DataFrame, percent: int, store: Store) -> Dat
     """Pairs (``node``, ``other``) that include all with different ``root`` and a similarity of ``percent`` or more."""
     rarest = store(_rarest_shingles(sets, percent))
     groups = rarest.groupBy("shingle", "root").count()
-    mains = groups.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n"))
+    largest = F.max(F.struct("count", "root"))["root"]
+    mains = groups.groupBy("shingle").agg(largest.alias("main"), F.count("*").alias("n"))
     contested = skew_join(rarest, mains.where("n > 1"), "shingle")
     postings = skew_join(contested, sets.select("node", "parity"), "node")
     posting = F.struct("node", "root", "size", "reach", "parity", (F.col("root") == F.col("main")).alias("in_main"))

@@ -17,7 +17,7 @@ TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 700, 32, 0.02
 
 
 class Tagger(NamedTuple):
-    """The weights. The rows of ``gates`` are the input, forget and output gates and the candidate, for each direction."""
+    """The weights. Per direction, the rows of ``gates`` are the input, forget and output gates and the candidate."""
 
     embeddings: np.ndarray
     gates: np.ndarray
@@ -116,7 +116,7 @@ def gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> Tagger:
 
     to_inputs, read = tagger.gates[:, :, HIDDEN_UNITS:-1].swapaxes(1, 2) @ to_gates, _both_ways(symbols).ravel()
     return Tagger(
-        np.column_stack([np.bincount(read, to_inputs[:, :, unit].ravel(), ALPHABET) for unit in range(EMBEDDING_UNITS)]),
+        np.column_stack([np.bincount(read, unit.ravel(), ALPHABET) for unit in np.moveaxis(to_inputs, 2, 0)]),
         (to_gates @ inputs.swapaxes(2, 3)).sum(axis=0),
         (to_scores @ hidden.swapaxes(2, 3)).sum(axis=0),
         to_transitions,

@@ -1,5 +1,6 @@
 """Token ids of many texts at once, from a ready-made tokenizer, for use inside tasks."""
 
+import os
 import re
 from itertools import chain
 
@@ -31,9 +32,11 @@ def _units(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     borders = offsets_of(pc.binary_length(texts).to_numpy())
     data = np.frombuffer(b"\0\0" + raw, np.uint8)
     earlier, previous, current = data[:-2], data[1:-1], data[2:]
+    # The letters of ASCII and of Latin-1, whose UTF-8 block also holds the signs for times and division.
     after_letter = ((previous | 32) - ord("a") < 26) | (earlier == 0xC3) & (previous & 0xDF != 0x97)
     after_ink = after_letter | (previous - ord("!") <= ord("~") - ord("!"))
-    cuts = np.append(after_ink & (current == ord(" ")) | after_letter & np.isin(current, list(CLAUSE_MARKS), kind="sort"), True)
+    at_mark = np.isin(current, np.frombuffer(CLAUSE_MARKS, np.uint8), kind="sort")
+    cuts = np.append(after_ink & (current == ord(" ")) | after_letter & at_mark, True)
     cuts[borders] = True
     offsets = np.flatnonzero(cuts)
     units = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(raw))
@@ -48,6 +51,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already keeps every core busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.whole = Tokenizer.from_str(definition)
         self.whole.no_truncation()
         self.whole.no_padding()
@@ -59,7 +64,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self.whole.normalizer is None
-            and not any(token.lstrip or token.rstrip or not re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+            and all(re.fullmatch(r"<[\w|/]+>", token.content) and not (token.lstrip or token.rstrip) for token in added)
             and not any(re.search(f"[A-Za-z]{SPACE_MARK}", token) for token in vocabulary if SPACE_MARK in token[1:])
         )
         self.unsplit = Tokenizer(self.whole.model)

@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.llm.chains import FEATURE_BITS, Link, Sparse, chain_probabilities, fit_chain, length_scale, word_features
+from shelfsight.llm.chains import (
+    FEATURE_BITS,
+    Link,
+    Sparse,
+    chain_probabilities,
+    fit_chain,
+    length_scale,
+    word_features,
+)
 from shelfsight.llm.corpus import bounded_sample, doc_id, whole_text
 from shelfsight.llm.staging import staging
 from shelfsight.llm.words import Words, chunked_udf, lists_of, struct_of
@@ -33,7 +41,8 @@ class ToxicityChain:
 
 def _feature_counts(texts: pa.Array) -> pa.StructArray:
     words = Words.of(texts)
-    cells, counts = np.unique(words.owners << FEATURE_BITS | word_features(words.vocabulary)[:, words.codes], return_counts=True)
+    slots = word_features(words.vocabulary)[:, words.codes]
+    cells, counts = np.unique(words.owners << FEATURE_BITS | slots, return_counts=True)
     owners = cells >> FEATURE_BITS
     sizes = np.bincount(owners, minlength=len(texts))
     return struct_of(
@@ -44,8 +53,8 @@ def _feature_counts(texts: pa.Array) -> pa.StructArray:
 
 def _quality(truth: np.ndarray, chances: np.ndarray) -> dict[str, float]:
     flagged = (chances > THRESHOLD) & ~np.isnan(truth)
-    hits = np.count_nonzero(flagged & (truth == 1))
-    return {"precision": hits / max(np.count_nonzero(flagged), 1), "recall": hits / max(np.count_nonzero(truth == 1), 1)}
+    hits = int((flagged & (truth == 1)).sum())
+    return {"precision": hits / max(int(flagged.sum()), 1), "recall": hits / max(int((truth == 1).sum()), 1)}
 
 
 def train_chain(

@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame
 from tests.support import rows_of
 
 # Names that the operators use for their own columns.
-CLASHING = (
-    *("row", "document", "size", "node", "root", "first", "kept", "removed", "lines", "length", "start", "offset"),
-    *("rank", "origin", "weights", "position", "measures", "repeats", "blob_id", "holder", "version", "spans", "labels"),
-)
+CLASHING = """row document size node root first kept removed lines length start offset rank origin weights position
+    measures repeats blob_id holder version spans labels""".split()
 DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 

@@ -26,7 +26,8 @@ def test_query_meets_the_targets_with_whole_documents(spark, folders, corpus_fol
     rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(folders["sample"], "documents")]
     rows += [*odd_documents(), (950, None, "wordless")]
     result = rows_of(queries.curriculum_mix(spark, corpus_folder(rows)))
-    assert bag(result, "doc_id", "source", "size") == Counter((i, source, len(words_of(text))) for i, text, source in rows)
+    expected = Counter((doc_id, source, len(words_of(text))) for doc_id, text, source in rows)
+    assert bag(result, "doc_id", "source", "size") == expected
 
     by_source = defaultdict(list)
     for row in result:

@@ -26,7 +26,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     def linked(one: set, other: set) -> bool:
         return bool(one) and 9 * len(one & other) >= 4 * (len(one) + len(other))
 
-    labels = group_labels(len(rows), (pair for pair in combinations(range(len(rows)), 2) if linked(*(sets[i] for i in pair))))
+    links = ((a, b) for a, b in combinations(range(len(rows)), 2) if linked(sets[a], sets[b]))
+    labels = group_labels(len(rows), links)
     named = sorted((row[0], label) for row, label in zip(rows, labels) if row[0] is not None)
     least = {label: doc_id for doc_id, label in reversed(named)}
     return [(row[0], len(own), least.get(label), label) for row, own, label in zip(rows, sets, labels)]
@@ -44,16 +45,19 @@ def families() -> list[tuple]:
 
 
 def test_query_matches_brute_force(spark, folders, corpus_folder):
-    rows = [(row["doc_id"], row["text"]) for row in read_rows(folders["tiny"], "documents")] + odd_documents() + families()
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(folders["tiny"], "documents")]
+    rows += odd_documents() + families()
     expected = Counter((doc_id, size, least, doc_id == least) for doc_id, size, least, _ in brute_force(rows, 4))
-    assert bag(queries.near_dedup(spark, corpus_folder(rows)), "doc_id", "n_shingles", "component_id", "kept") == expected
+    result = queries.near_dedup(spark, corpus_folder(rows))
+    assert bag(result, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
 def test_one_whole_row_of_each_group_stays(spark):
     rows = odd_documents()
     docs = documents(spark, rows)
     kept = rows_of(near_duplicates.drop_near_duplicates(docs))
-    assert Counter(values(kept, "doc_id")) == Counter({label: least for *_, least, label in brute_force(rows, 5)}.values())
+    firsts = {label: least for *_, least, label in brute_force(rows, 5)}
+    assert Counter(values(kept, "doc_id")) == Counter(firsts.values())
     assert bag(kept, *docs.columns) <= bag(docs, *docs.columns)
 
 

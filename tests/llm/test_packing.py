@@ -30,7 +30,8 @@ def test_encoder_gives_the_tokenizers_own_ids(name, by_word):
     assert encoder.by_word == by_word
     for texts in (["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 50)) for seed in range(4000)], [""], ["a"]):
         ids, counts = encoder.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(tokenizer, text) for text in texts]
+        found = [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == [ids_of(tokenizer, text) for text in texts]
 
 
 @given(st.dictionaries(st.integers(1, 16), st.integers(1, 30)))

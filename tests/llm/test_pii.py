@@ -34,12 +34,13 @@ PLAIN_RULES = (
 
 
 def brute_force(text: str) -> list[tuple[str, int, int]]:
-    return [(kind, *m.span()) for kind, pattern, check in PLAIN_RULES for m in re.finditer(pattern, text) if check(m[0])]
+    return [(kind, *m.span()) for kind, pattern, ok in PLAIN_RULES for m in re.finditer(pattern, text) if ok(m[0])]
 
 
 @pytest.fixture(scope="module")
 def model(spark, folders):
-    return pii.train_span_model(pii.label_by_rules(read_table(spark, folders["sample"], "documents").where("doc_id % 2 = 0")))
+    docs = read_table(spark, folders["sample"], "documents")
+    return pii.train_span_model(pii.label_by_rules(docs.where("doc_id % 2 = 0")))
 
 
 def test_linear_time_patterns_equal_the_plain_ones():
@@ -81,7 +82,8 @@ def test_viterbi_finds_the_best_path_and_no_span_is_screened_out():
         found = tagger.viterbi(scores, lengths, transitions)
         for own, tags in zip(*(np.split(rows, np.cumsum(lengths)[:-1]) for rows in (scores, found))):
             framed = np.pad(own, ((1, 1), (0, 0)))
-            best = max(product(range(3), repeat=len(own)), key=lambda path: path_score(framed, transitions, (0, *path, 0)))
+            paths = product(range(3), repeat=len(own))
+            best = max(paths, key=lambda path: path_score(framed, transitions, (0, *path, 0)))
             assert tuple(tags) == best
             assert tagger.may_hold_span(own[:, :, None], transitions)[0] or not any(best)
 
@@ -98,7 +100,8 @@ def test_spans_are_whole_wherever_the_window_borders_fall(model):
     value, filler = "jo.reader@post.example.com", text_of(1, 300)
     texts = [f"{filler[:start]} {value} {filler}" for start in range(pii.STRIDE - 40, pii.STRIDE + 10)]
     starts = [text.index(value) for text in texts]
-    assert list(model.spans(pa.array(texts))) == [(row, ("email", at, at + len(value))) for row, at in enumerate(starts)]
+    expected = [(row, ("email", start, start + len(value))) for row, start in enumerate(starts)]
+    assert list(model.spans(pa.array(texts))) == expected
 
 
 def test_the_tagger_adds_what_the_patterns_miss_and_spares_look_alikes(spark, model):
@@ -113,7 +116,8 @@ def test_the_tagger_adds_what_the_patterns_miss_and_spares_look_alikes(spark, mo
     }
     docs = documents(spark, [(row, f"😀 we wrote {value} and then left") for row, value in enumerate(inserts)])
     found = values(pii.find_personal_data(docs, model).orderBy("doc_id"), "model_spans")
-    assert found == [[{"kind": kind, "start": 11, "end": 11 + len(value)}] * bool(kind) for value, kind in inserts.items()]
+    spans = [{"kind": kind, "start": 11, "end": 11 + len(value)} for value, kind in inserts.items()]
+    assert found == [[span] if span["kind"] else [] for span in spans]
 
 
 def test_query_matches_brute_force(spark, folders, corpus_folder):

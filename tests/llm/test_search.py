@@ -16,14 +16,15 @@ COLUMNS = ("query_id", "rank", "vec_id", "score")
 def embeddings(rows: list[tuple]) -> pa.Table:
     ids, vectors = ([row[place] for row in rows] for place in range(2))
     clashing = dict.fromkeys(("vector", "shard", "score", "rank"), pa.repeat("x", len(rows)))
-    return pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))} | clashing)
+    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    return pa.table(columns | clashing)
 
 
 def brute_force(table: pa.Table, every: int, k: int) -> Counter:
     rows = {
         (row["vec_id"], tuple(math.floor(256 * x) for x in row["embedding"]))
         for row in table.to_pylist()
-        if None not in (row["vec_id"], row["embedding"]) and all(x is not None and abs(x) < 1e7 for x in row["embedding"])
+        if None not in row.values() and all(x is not None and abs(x) < 1e7 for x in row["embedding"])
     }
     expected = Counter()
     for query_id, query in (row for row in rows if row[0] % every == 0):
@@ -37,7 +38,8 @@ def test_query_matches_brute_force_on_the_sample_and_odd_rows(spark, folders, co
     rows += [(1000, None), (1050, [1.0, None]), (1100, [math.nan]), (1150, [-math.inf]), (None, [9.0]), (1200, [])]
     rows += [(1250, [0.0] * 64), (-50, [-0.001, 0.3]), (1300, [3e38]), (1350, [5e6 + 0.5, 0.01]), (1351, [5e6, 0.02])]
     table = embeddings(rows + rows[:3] + [(50, [1.0] * 70)])
-    assert bag(queries.nearest_vectors(spark, corpus_folder([], embeddings=table)), *COLUMNS) == brute_force(table, 50, 5)
+    result = queries.nearest_vectors(spark, corpus_folder([], embeddings=table))
+    assert bag(result, *COLUMNS) == brute_force(table, 50, 5)
 
 
 @pytest.mark.parametrize("size", [0, 3, 1500])

@@ -12,7 +12,7 @@ from tests.llm.corpora import bag, documents, odd_documents
 from tests.support import read_rows, rows_of, values
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ("Token", "api_key", "secret", "ſecret", "=", ": ", '"', " ", "😀", "AKIA", "0123456789", "abcdef", "XYZ", "\n")
+FRAGMENTS = ("Token", "api_key", "secret", "ſecret", ": ", "AKIA", "0123456789", "abcdef", "XYZ", *'=" 😀\n')
 ACCESS_KEY = "AKIA" + "MADEUP" * 3
 
 
@@ -47,7 +47,8 @@ def test_further_formats(spark, tmp_path):
     }
     docs = documents(spark, [(place, f"é {secret} x") for place, secret in enumerate(secrets.values())])
     found = scan_versions(docs, ["doc_id"], BlobLedger(spark, str(tmp_path / "ledger"))).orderBy("version")
-    assert values(found, "findings") == [[{"start": 2, "end": 2 + len(text), "kind": kind}] for kind, text in secrets.items()]
+    expected = [[{"start": 2, "end": 2 + len(secret), "kind": kind}] for kind, secret in secrets.items()]
+    assert values(found, "findings") == expected
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_read(spark, tmp_path):
