@@ -38,7 +38,10 @@ def _both_ways(symbols: np.ndarray) -> np.ndarray:
 
 
 def _recur(tagger: Tagger, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per step: the inputs, gate values, cell state and hidden state, in buffers that the next step overwrites."""
+    """Per step: the inputs, gate values, cell state and hidden state, in buffers that the next step overwrites.
+
+    The new hidden state has already replaced the old one at the head of the inputs.
+    """
     weights, windows = tagger.gates.copy(), symbols.shape[1]
     weights[:, : 3 * HIDDEN_UNITS] *= GATE_SLOPE
     weights[:, : 3 * HIDDEN_UNITS, -1] += 0.5
@@ -93,6 +96,7 @@ def gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> Tagger:
     """The gradient of the tags' negative log likelihood, by backpropagation through time."""
     history = [[state.copy() for state in states] for states in _recur(tagger, symbols)]
     inputs, gates, cells, hidden = map(np.array, zip(*history))
+    inputs[1:, :, :HIDDEN_UNITS], inputs[0, :, :HIDDEN_UNITS] = hidden[:-1], 0
     to_scores, to_transitions = _crf_gradients(_merged(tagger.readout @ hidden), tagger.transitions, tags)
     to_scores = _both_ways(to_scores)
     to_hidden = tagger.readout.swapaxes(1, 2) @ to_scores
