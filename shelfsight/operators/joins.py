@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 # 2^27 bits: with ten million wanted keys, one other row in fourteen still passes.
 BITMAP_WORDS = 1 << 21
+# A key beyond this many commonest ones holds less than a ten-thousandth of the rows.
+HOT_KEYS = 10_000
+LANE_ROWS = 1_000_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -19,6 +22,20 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_join(log: DataFrame, per_key: DataFrame, key: str, how: str, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """Join a raw log to a table with one row per key, dealing each hot key over as many lanes as its rows need.
+
+    Adaptive execution goes by compressed bytes and overlooks a hot key whose narrow rows are much alike. This join
+    counts the rows instead, at the cost of one more pass over the key column.
+    """
+    hottest = log.groupBy(key).count().where(F.col("count") > lane_rows).orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    widths = F.broadcast(hottest.select(key, F.ceil(F.col("count") / lane_rows).alias("_lanes")))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = log.join(widths, key, "left").withColumn("_lanes", F.pmod(F.xxhash64(*log.columns), lanes))
+    copied = per_key.join(widths, key, "left").withColumn("_lanes", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lanes"], how).drop("_lanes")
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: str | list[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``. Either side may repeat a key any number of times."""
     return skew_join(rows, wanted.select(keys).distinct(), keys, "left_semi").select(rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.numbers import ALERT_PERCENT, discount_percentage, is_deal
 from shelfsight.functions.times import utc_day
-from shelfsight.operators.joins import having_keys, skew_join
+from shelfsight.operators.joins import having_keys, salted_join
 from shelfsight.operators.medians import order_statistics
 from shelfsight.operators.ranking import latest_per_key
 from shelfsight.operators.timeline import unbroken_runs, with_neighbours
@@ -70,15 +70,17 @@ def suspect_prices(observations: DataFrame, factor: int = 10) -> DataFrame:
         .when((F.col(LIST_PRICE) > 0) & (price > F.col(LIST_PRICE)), "above_list_price")
     )
     readings = observations.select("title", "extracted_at", LIST_PRICE, PRICE).dropna(subset=["title", PRICE])
-    compared = skew_join(readings, usual_prices(readings).drop("lowest_price_vnd"), "title", "left")
+    compared = salted_join(readings, usual_prices(readings).drop("lowest_price_vnd"), "title", "left")
     return compared.withColumn("issue", issue).where(F.isnotnull("issue")).drop("readings")
 
 
 def price_history(observations: DataFrame, titles: DataFrame | Sequence[str]) -> DataFrame:
     """The raw price readings of the given titles, oldest first. A plain list of titles is pushed into the scan."""
     log = observations.select("title", PRICE, "extracted_at")
-    is_table = isinstance(titles, DataFrame)
-    readings = having_keys(log, titles, "title") if is_table else log.where(F.col("title").isin(list(titles)))
+    if isinstance(titles, DataFrame):
+        readings = salted_join(log, titles.select("title").distinct(), "title", "left_semi")
+    else:
+        readings = log.where(F.col("title").isin(list(titles)))
     # The last sort key lets a mass of identical readings be divided between tasks.
     return readings.orderBy("extracted_at", "title", PRICE, F.spark_partition_id())
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsight.operators import catalog, extraction, pages, prices
-from shelfsight.operators.joins import skew_join
+from shelfsight.operators.joins import salted_join, skew_join
 from shelfsight.operators.terms import Lexicon
 from shelfsight.plans.registry import QUERIES
 from shelfsight.schemas import CATEGORIES, OBSERVATIONS, PRODUCT_PAGES, RULE_TERMS
@@ -85,6 +85,18 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not(spark, how):
     assert "skew=true" in final_plan(skew_join(facts, sizes, "key", how).agg(F.max(F.hash("*"))))
 
 
+def test_a_salted_join_spreads_a_hot_key_by_its_row_count(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    log = session.range(30_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    joined = salted_join(log, session.range(100).selectExpr("id AS key", "1 AS known"), "key", "left", lane_rows=100)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("known").alias("known"))
+    rows, known = zip(*values(tasks, "rows", "known"))
+    assert (sum(rows), sum(known)) == (30_000, 15_050) and max(rows) < 4_000
+
+
 def test_only_a_small_batch_is_broadcast_to_filter_the_labels_before_they_are_grouped(inputs, monkeypatch):
     labels, batch = inputs.read(CATEGORIES), inputs.read(OBSERVATIONS)
     plan = final_plan(catalog.current_labels(catalog.labels_for(labels, batch)))
