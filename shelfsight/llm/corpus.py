@@ -46,7 +46,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
-    """At most ``limit`` rows, picked and ordered by the hash of their ``keys``. Only about that many are moved."""
-    draw = F.shiftrightunsigned(F.xxhash64(*keys), 1) / 2.0**63
-    return rows.where(draw <= SAMPLE_SURPLUS * limit / max(rows.count(), 1)).orderBy(draw).limit(limit)
+def bounded_sample(rows: DataFrame, limit: int, key: str) -> DataFrame:
+    """At most ``limit`` rows with different keys, picked and ordered by the key's hash. Only about so many move."""
+    draw = F.shiftrightunsigned(F.xxhash64(key), 1) / 2.0**63
+    likely = rows.where(draw <= SAMPLE_SURPLUS * limit / max(rows.count(), 1))
+    return likely.dropDuplicates([key]).orderBy(draw).limit(limit)
