@@ -2,6 +2,10 @@
 
 Every stage takes all that the one before it kept. Its result is stored as Parquet in the cluster's shared folder, so
 a lost executor costs no earlier stage.
+
+Each stage reads whole texts, carries further columns along until packing, and turns an empty table into an empty one.
+Rows without a word are dropped by the first two stages, kept by near dedup, never mixed in, and packed as one end id.
+A null id or source is a value like any other and comes last. Repeated rows stay until near dedup keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
