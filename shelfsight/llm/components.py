@@ -1,64 +1,47 @@
-"""Groups of duplicates from the links between them, with DataFrame functions only."""
+"""Groups of duplicates from the links between them, with DataFrame functions only.
 
-from pyspark.sql import Column, DataFrame
+A table of links has two columns of nodes. A table of roots lists each ``node`` but the least of its group, with that
+one as its ``root``. Neighbours are never gathered in a list, so a group may be of any size.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.joins import skew_join
 from shelfsight.sources.shared import Store
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Add to each edge the ``least`` of its ``node`` and all that node's ``other`` ends."""
-    least = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
-    return skew_join(edges, least, "node")
-
-
-def _edge(node: str, other: str) -> Column:
-    return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.inline(F.array(_edge("node", "other"), _edge("other", "node"))))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours over to its least one."""
-    handed = _with_least(_both_ways(edges)).where(F.col("other") > F.col("node"))
-    return handed.select(F.col("other").alias("node"), F.col("least").alias("other"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node attaches itself and its smaller neighbours to the least of them."""
-    moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _with_least(edges).select(moved.alias("node"), F.col("least").alias("other")).distinct()
+def with_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of the node in ``column``, which is the node itself if ``roots`` does not list it."""
+    joined = skew_join(rows, roots.toDF(column, "root"), column, "left")
+    return joined.withColumn("root", F.coalesce("root", column))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).count() == 0
+def _flattened(parents: DataFrame, store: Store) -> DataFrame:
+    """Point every node of a forest at its tree's root. Each pass halves all paths."""
+    while True:
+        jumped = store(with_root(parents.toDF("node", "parent"), "parent", parents))
+        parents = jumped.select("node", "root")
+        if jumped.where("root != parent").isEmpty():
+            return parents
 
 
 def least_connected(links: DataFrame, store: Store) -> DataFrame:
-    """For links between the two columns of ``links``: each ``node`` but a group's least, with that as its ``root``.
+    """The roots of the groups that ``links`` between different nodes connect.
 
-    Alternates large-star and small-star steps (Kiveris et al., 2014) until only stars are left. The number of edges
-    never grows, neighbours are never gathered in a list, and long chains take a logarithmic number of passes.
+    Every node hooks onto its least smaller neighbour, the trees are contracted, and the links between them are treated
+    alike. The number of linked trees at least halves with every two levels, so even long chains take few.
     """
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other")
-    edges = links.select(*ends).where(F.col("node") != F.col("other"))
-    while True:
-        edges = store(_small_star(_large_star(edges).distinct()))
-        if _are_stars(edges):
-            return edges.withColumnRenamed("other", "root")
-
-
-def with_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Add the ``root`` of the node in ``column``, which is the node itself if ``roots`` does not list it."""
-    joined = skew_join(rows, roots.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn("root", F.coalesce("root", column))
+    hooks = links.groupBy(F.greatest(*links.columns).alias("node")).agg(F.min(F.least(*links.columns)).alias("root"))
+    return merge_groups(_flattened(store(hooks), store), links, store)
 
 
 def merge_groups(roots: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """The result of ``least_connected`` after adding further ``links``."""
-    return roots if links.isEmpty() else least_connected(roots.union(links), store)
+    """The ``roots`` after adding further ``links``."""
+    for _ in links.columns:
+        links = with_root(links.toDF("end", "other"), "end", roots).select("other", "root")
+    between = store(links.where("other != root").distinct())
+    if between.isEmpty():
+        return roots
+    merged = least_connected(between, store)
+    return store(with_root(roots.toDF("node", "parent"), "parent", merged).select("node", "root").union(merged))
