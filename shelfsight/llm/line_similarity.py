@@ -1,35 +1,56 @@
 """Normal forms, SimHashes and edit similarity of lines, as native expressions."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH_BITS = 64
-# Punctuation and unusual white space. Listed one by one, Java tests them with a single table lookup.
-SEPARATOR = r"""[!"#$%\&'()*+,\-./:;<=>?@\[\\\]^_`{|}~¡«·»¿\t\x0B\f\r\xA0 -⁯]"""
+# White space and punctuation. Listed one by one, Java tests them with a single table lookup.
+SEPARATOR = r"""[ \t\x0B\f\r\xA0!"#$%\&'()*+,\-./:;<=>?@\[\\\]^_`{|}~¡«·»¿\x{2000}-\x{206F}]"""
+# Words up to this length are mostly those that all lines share. They get one vote, and longer words two.
+SHORT_WORD_BYTES = 3
+# The votes of so many words fit into a byte without reaching a sign bit.
+WORDS_PER_RUN = 63
 # Edit distance takes quadratic time, so longer lines are compared in parts of at most this many words.
 PART_WORDS = 2048
 # The code points that stand for words: four hexadecimal digits each, and no surrogates.
 FIRST_SYMBOL, SYMBOLS = 0x1000, 0xC800
 
 
-def normal_words(line: Column) -> Column:
-    """The line's words in lower case and without punctuation."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), SEPARATOR, " "), " "), "")
+def normalised(line: Column) -> Column:
+    """The line's words in lower case, without punctuation and with single spaces between them."""
+    return F.trim(F.regexp_replace(F.lower(line), f"{SEPARATOR}(?:{SEPARATOR}+|(?<! ))", " "))
+
 
+def _ones(counter_bits: int) -> int:
+    return sum(1 << bit for bit in range(0, HASH_BITS, counter_bits))
 
-def simhashes(rows: DataFrame, key: str, words: str) -> DataFrame:
-    """Per ``key``, the ``simhash`` whose bits are those set in the hashes of more than half of the distinct words."""
-    half = HASH_BITS // 2
-    hashed = rows.select(key, F.explode(F.array_distinct(words)).alias("word")).select(key, F.xxhash64("word").alias("hash"))
-    # One sum counts the votes for two bits, in its lower and its upper half.
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << half | 1)).alias(f"votes{bit}") for bit in range(half)]
-    counted = hashed.groupBy(key).agg(F.count("*").alias("voters"), *sums)
 
-    def elected(bit: int) -> Column:
-        votes = F.shiftright(f"votes{bit % half}", bit // half * half).bitwiseAND(2**half - 1)
-        return F.shiftleft((2 * votes > F.col("voters")).cast("long"), bit)
+def simhashes(lines: DataFrame, key: str) -> DataFrame:
+    """Per unique ``key``, the ``simhash`` of ``normal``: each bit as the hashes of its distinct words vote.
 
-    return counted.select(key, sum(map(elected, range(HASH_BITS))).alias("simhash"))
+    The 64 vote counters are packed side by side, so that a word costs eight additions: eight counters of a byte to
+    each sum within a run of words, and two of 32 bits, which no line can overflow, when the runs are added up.
+    """
+    words = lines.select(key, F.posexplode(F.array_distinct(F.split("normal", " "))).alias("nth", "word"))
+    weight = F.when(F.octet_length("word") > SHORT_WORD_BYTES, 2).otherwise(1)
+    run = F.expr(f"nth div {WORDS_PER_RUN}")
+    voters = words.withColumns({"run": run, "hash": F.xxhash64("word"), "weight": weight})
+    ballots = [F.shiftright("hash", bit).bitwiseAND(_ones(8)) * F.col("weight") for bit in range(8)]
+    narrow = [F.sum(ballot).alias(f"narrow{bit}") for bit, ballot in enumerate(ballots)]
+    runs = voters.groupBy(key, "run").agg(F.sum("weight").alias("weight"), *narrow)
+    widened = [F.shiftright(f"narrow{bit % 8}", bit - bit % 8).bitwiseAND(0xFF * _ones(32)) for bit in range(32)]
+    wide = [F.sum(votes).alias(f"wide{bit}") for bit, votes in enumerate(widened)]
+    # With this head start a counter carries into its bit 30 exactly if it holds a majority.
+    head_start = (2**30 - 1 - F.shiftright(F.sum("weight"), 1)) * _ones(32)
+    counted = runs.groupBy(key).agg(head_start.alias("head_start"), *wide)
+
+    def elect(simhash: Column, bit: int) -> Column:
+        winners = F.shiftright(F.col(f"wide{bit}") + F.col("head_start"), 30).bitwiseAND(_ones(32))
+        return simhash.bitwiseOR(F.shiftleft(winners, bit))
+
+    return counted.select(key, reduce(elect, range(32), F.lit(0)).alias("simhash"))
 
 
 def word_symbols(words: Column) -> Column:

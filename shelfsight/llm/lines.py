@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.llm.components import least_connected, merge_groups, with_root
 from shelfsight.llm.corpus import document_key
-from shelfsight.llm.line_similarity import HASH_BITS, are_similar, normal_words, simhashes, word_symbols
+from shelfsight.llm.line_similarity import HASH_BITS, are_similar, normalised, simhashes, word_symbols
 from shelfsight.llm.staging import staging
 from shelfsight.operators.joins import skew_join
 from shelfsight.sources.shared import Store, scratch_table
@@ -44,9 +44,10 @@ class LineMatching:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Each line that has a word: its ``place`` in the corpus, its ``normal`` form and that form's hash as ``node``."""
-    lines = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    keyed = docs.select(document_key(), "text")
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     # A generator rather than a filter drops the empty forms, because a filter would normalise every line twice.
-    normal = F.explode(F.array_remove(F.array(F.concat_ws(" ", normal_words(F.col("line")))), ""))
+    normal = F.explode(F.array_remove(F.array(normalised(F.col("line"))), ""))
     forms = lines.select(F.struct("document", "number").alias("place"), normal.alias("normal"))
     return forms.withColumn("node", F.xxhash64("normal"))
 
@@ -83,7 +84,7 @@ def _pairs_across_groups(members: DataFrame, roots: DataFrame, sure_bits: int, s
 
 def _link_lines(occurrences: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
     forms = occurrences.select("node", "normal").repartition("node").distinct()
-    hashes = store(simhashes(forms.withColumn("words", F.split("normal", " ")), "node", "words"))
+    hashes = store(simhashes(forms, "node"))
     members = store(_shared_buckets(hashes, matching.masks(hashes.count())))
     tried = store(_pivot_pairs(members, matching.near_bits))
 

@@ -30,14 +30,15 @@ def similar(one: str, other: str) -> bool:
 def brute_force_simhashes(spark, texts: list[str]) -> list[int]:
     words = spark.createDataFrame(pa.table({"word": sorted({word for text in texts for word in text.split()})}))
     hashes = dict(words.select("word", F.xxhash64("word")).collect())
-    voters = [[hashes[word] for word in set(text.split())] for text in texts]
+    votes = {word: [hashes[word]] * (1 + (len(word.encode()) > 3)) for word in hashes}
+    voters = [[vote for word in set(text.split()) for vote in votes[word]] for text in texts]
     return [sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in own) > len(own)) for own in voters]
 
 
 def test_simhash_is_the_majority_of_the_word_hashes(spark):
     texts = ["one", "one two", "one one one two", *(text_of(count, count) for count in (7, 128, 5000))]
-    rows = spark.createDataFrame(pa.table({"key": range(len(texts)), "words": [text.split() for text in texts]}))
-    found = values(simhashes(rows, "key", "words").orderBy("key"), "simhash")
+    rows = spark.createDataFrame(pa.table({"key": range(len(texts)), "normal": texts}))
+    found = values(simhashes(rows, "key").orderBy("key"), "simhash")
     assert [simhash % 2**64 for simhash in found] == brute_force_simhashes(spark, texts)
 
 
@@ -55,7 +56,7 @@ def test_edit_similarity_of_short_and_very_long_lines(spark):
     pairs += [(short, " ".join(reversed(short))), (long, edited(long[30:], 1, 500)), (long, " ".join(reversed(long)))]
     table = pa.table({"one": [one for one, _ in pairs], "other": [other.split() for _, other in pairs]})
     verdict = are_similar(F.col("one"), F.col("other"), 80).alias("similar")
-    symbols = spark.createDataFrame(table).select(*[word_symbols(F.col(name)).alias(name) for name in table.column_names])
+    symbols = spark.createDataFrame(table).withColumns({name: word_symbols(F.col(name)) for name in ("one", "other")})
     assert values(symbols.select(verdict), "similar") == [True, False, True, False, True, False]
 
 
@@ -63,7 +64,7 @@ def test_groups_hold_all_sure_links_and_only_similar_lines(spark, without_python
     texts = [edited(prose(family, 30 + 60 * family), seed, seed % 6) for family in range(3) for seed in range(50)]
     # The same words in three orders: one SimHash, but three groups that no single pivot can join.
     orders = [sorted(prose(9, 40), key=key) for key in (str, len, lambda word: word[::-1])]
-    texts += [" ".join(words[:at] + [words[at + 1], words[at]] + words[at + 2 :]) for words in orders for at in range(8)]
+    texts += [" ".join([*own[:at], own[at + 1], own[at], *own[at + 2 :]]) for own in orders for at in range(8)]
     texts += [text_of(100 + seed, 12) for seed in range(50)]
     hashes = brute_force_simhashes(spark, texts)
     alike = [(a, b) for a, b in combinations(range(len(texts)), 2) if similar(texts[a], texts[b])]
@@ -80,7 +81,7 @@ def test_first_occurrence_stays_unchanged_with_the_other_columns(spark):
     docs = documents(spark, rows)
     result = lines.drop_repeated_lines(docs)
     assert result.columns == docs.columns
-    expected = [("One\nAccept cookies\r\n\n***\n", "removed"), ("Two\n\n***", "removed"), ("", "removed"), (None, "removed")]
+    expected = [(text, "removed") for text in ("One\nAccept cookies\r\n\n***\n", "Two\n\n***", "", None)]
     assert values(result.orderBy("doc_id"), "text", "removed") == expected
 
 
