@@ -32,6 +32,10 @@ class LineMatching:
     sure_bits: int = 3
     near_bits: int = 12
 
+    @property
+    def fewest_words(self) -> int:
+        return 99 // max(100 - self.min_similarity_percent, 1)
+
     def masks(self, n_lines: int) -> list[int]:
         """The bits of each join key: all but ``sure_bits`` blocks, out of enough blocks that strangers seldom meet."""
         blocks = self.sure_bits + 2
@@ -52,11 +56,13 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return forms.withColumn("node", F.xxhash64("normal"))
 
 
-def _shared_buckets(hashes: DataFrame, masks: list[int]) -> DataFrame:
-    """The lines of each ``bucket`` that has several, with their ``count``."""
-    keys = F.array(*[F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks])
-    members = hashes.withColumn("bucket", F.explode(keys))
-    return skew_join(members, members.groupBy("bucket").count().where("count > 1").hint("shuffle_hash"), "bucket")
+def _shared_buckets(hashes: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
+    """The lines of each ``bucket`` that has several, with their ``count``. Two that met by chance are dropped."""
+    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in matching.masks(hashes.count())]
+    members = hashes.withColumn("bucket", F.explode(F.array(*keys)))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), F.bit_count(F.bit_xor("simhash")).alias("gap"))
+    shared = buckets.where((F.col("count") > 2) | (F.col("count") == 2) & (F.col("gap") <= matching.near_bits))
+    return store(members.join(store(shared.drop("gap")).hint("shuffle_hash"), "bucket"))
 
 
 def _differing_bits() -> Column:
@@ -83,14 +89,15 @@ def _pairs_across_groups(members: DataFrame, roots: DataFrame, sure_bits: int, s
 
 
 def _link_lines(occurrences: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
-    forms = occurrences.select("node", "normal").repartition("node").distinct()
-    hashes = store(simhashes(forms, "node"))
-    members = store(_shared_buckets(hashes, matching.masks(hashes.count())))
+    # Even one inserted word would be too many for a shorter line, so it can only be matched exactly.
+    editable = F.substring_index("normal", " ", matching.fewest_words - 1) != F.col("normal")
+    forms = occurrences.select("node", "normal").where(editable).dropDuplicates(["node"])
+    members = _shared_buckets(store(simhashes(forms, "node")), matching, store)
     tried = store(_pivot_pairs(members, matching.near_bits))
 
     compared = tried.select(F.explode(F.array("node", "other"))).union(members.where("count > 2").select("node"))
-    spelled = skew_join(occurrences, compared.toDF("node").distinct().hint("shuffle_hash"), "node", "left_semi")
-    spelled = spelled.select("node", "normal").distinct()
+    compared = compared.toDF("node").distinct().hint("shuffle_hash")
+    spelled = skew_join(occurrences.drop("place"), compared, "node", "left_semi").distinct()
     symbols = store(spelled.select("node", word_symbols(F.split("normal", " ")).alias("symbols")))
 
     def verified(pairs: DataFrame) -> DataFrame:
