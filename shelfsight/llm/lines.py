@@ -114,18 +114,27 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``document`` that loses any lines, their numbers from 0 as ``removed``."""
     with staging(docs.sparkSession) as store:
         occurrences = store(_occurrences(docs))
-        rooted = with_root(occurrences.drop("normal"), "node", _link_lines(occurrences, matching, store))
-        groups = rooted.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
-        later = skew_join(rooted, groups.where("occurrences > 1"), "root").where("place != first")
-        return scratch_table(later.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias("removed")))
+        roots = _link_lines(occurrences, matching, store)
+        linked = roots.union(roots.select("root", "root").toDF(*roots.columns).distinct())
+        repeated = occurrences.groupBy("node").count().where("count > 1").join(linked, "node", "full")
+        repeated = repeated.select("node", F.coalesce("root", "node").alias("root")).hint("shuffle_hash")
+        rivals = store(skew_join(occurrences.drop("normal"), repeated, "node"))
+        later = skew_join(rivals, rivals.groupBy("root").agg(F.min("place").alias("first")), "root")
+        numbers = F.sort_array(F.collect_set("place.number")).alias("removed")
+        return scratch_table(later.where("place != first").groupBy("place.document").agg(numbers))
 
 
 def _trimmed(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each input row as the struct ``row``, with its ``lines``, the numbers of those ``removed`` and the new ``text``."""
+    """Each input row as the struct ``row``, with the numbers of the ``removed`` lines and the new ``text``."""
+
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.concat_ws("\n", F.transform(staying, lambda number: F.get(lines, number)))
+
+    # As a function's argument the lines are split once; as a column they could be split again for each line.
+    rebuilt = F.transform(F.array(F.split("row.text", "\n")), rejoin)[0]
     rows = docs.select(F.struct("*").alias("row"), document_key())
-    marked = skew_join(rows, _removals(docs, matching), "document", "left").withColumn("lines", F.split("row.text", "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rebuilt = F.concat_ws("\n", F.transform(staying, lambda number: F.get("lines", number)))
+    marked = skew_join(rows, _removals(docs, matching), "document", "left")
     return marked.withColumn("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(rebuilt))
 
 
@@ -143,7 +152,7 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return _trimmed(docs.select("doc_id", "text"), matching).select(
         "document.doc_id",
-        F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
+        F.zeroifnull(F.array_size(F.split("row.text", "\n"))).cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
         removed.alias("removed"),
         "text",
