@@ -34,6 +34,7 @@ class LineMatching:
 
     @property
     def fewest_words(self) -> int:
+        """A shorter line can only be matched exactly, since even one inserted word would be too many."""
         return 99 // max(100 - self.min_similarity_percent, 1)
 
     def masks(self, n_lines: int) -> list[int]:
@@ -89,7 +90,7 @@ def _pairs_across_groups(members: DataFrame, roots: DataFrame, sure_bits: int, s
 
 
 def _link_lines(occurrences: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
-    # Even one inserted word would be too many for a shorter line, so it can only be matched exactly.
+    """The roots of the groups of similar lines: first by way of the pivots, then by what they left apart."""
     editable = F.substring_index("normal", " ", matching.fewest_words - 1) != F.col("normal")
     forms = occurrences.select("node", "normal").where(editable).dropDuplicates(["node"])
     members = _shared_buckets(store(simhashes(forms, "node")), matching, store)

@@ -65,7 +65,9 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
             for part in chunks(batch["text"]):
                 yield _parcel(batch["doc_id"][part].to_numpy(), batch["text"][part], window_words, buckets)
 
-    hashed = docs.select(doc_id(), whole_text()).dropna().mapInArrow(parcels, PARCEL_SCHEMA)
+    # A window's route depends on its chunk, so a task that is run again must meet its rows in the same order.
+    ordered = docs.select(doc_id(), whole_text()).dropna().sortWithinPartitions("doc_id", "text")
+    hashed = ordered.mapInArrow(parcels, PARCEL_SCHEMA)
     unpacked = F.inline(F.arrays_zip("hashes", "doc_ids")).alias("hash", "doc_id")
     windows = hashed.repartitionById(buckets, "bucket").select("bucket", "known", unpacked)
     judged = windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("hash", "bucket")))
