@@ -67,10 +67,10 @@ def train_gap_themes(warehouse: Warehouse, terms: DataFrame) -> DataFrame:
     themed = books.withColumn("theme", F.lit(0))
     if total := books.count():
         vectors = _vectors(books, total)
-        # MLlib fails if there are fewer different points than centres.
-        different = vectors.select(F.hash("features")).distinct().limit(THEME_COUNT).count()
-        if different > 1:
-            themed = KMeans(k=different, seed=SEED, predictionCol="theme").fit(vectors).transform(vectors)
+        learner = KMeans(k=THEME_COUNT, seed=SEED, predictionCol="theme")
+        # MLlib fails to iterate if it finds fewer different seeds than themes, and then the seeds are the answer.
+        seeded = learner.fit(vectors, {learner.maxIter: 0})
+        themed = (learner.fit(vectors) if len(seeded.clusterCenters()) == THEME_COUNT else seeded).transform(vectors)
     themed = materialize(themed.drop("features"))
     with warehouse.releases(THEME_MODEL).publish() as release:
         release.write(THEMES, _theme_summaries(themed, total))
