@@ -61,7 +61,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _link_sets(pairs: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
     roots = least_connected(store(_confirmed(pairs, sets, percent)), store)
-    crowds = with_root(pairs.where("crowded"), "node", roots)
+    crowds = store(with_root(pairs.where("crowded"), "node", roots))
     divided = crowds.groupBy("other").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
     unsettled = store(sets.join(having_keys(crowds, divided, "other").select("node", "root").distinct(), "node"))
     if unsettled.isEmpty():
@@ -77,13 +77,13 @@ def _group_documents(docs: DataFrame, shingle_words: int, percent: int, bands: T
     texts = docs.select(document_key(), whole_text())
     with staging(docs.sparkSession) as store:
         sketched = store(texts.select("document", sketch("text").alias("sketch")).select("document", "sketch.*"))
-        distinct = sketched.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("document").alias("document"))
+        copies = sketched.where("n_shingles > 0").groupBy("fingerprint")
+        distinct = copies.agg(F.min("document").alias("document"), F.any_value("halves").alias("halves"))
         # Numbers are cheaper to move than fingerprints. They are stored at once, and no result depends on them.
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        keyed = nodes.join(sketched.select("document", "halves"), "document").dropDuplicates(["node"])
-        pairs = store(_bucket_pivots(store(_shared_halves(keyed, bands))))
+        pairs = store(_bucket_pivots(store(_shared_halves(nodes, bands))))
 
-        compared = having_keys(nodes, pairs, "node").join(texts, "document").dropDuplicates(["node"])
+        compared = nodes.join(pairs, "node", "left_semi").join(texts, "document").dropDuplicates(["node"])
         sets = store(compared.select("node", full_set("text").alias("set")).select("node", "set.*"))
         rooted = with_root(nodes, "node", _link_sets(pairs, sets, percent, store))
         firsts = skew_join(rooted, rooted.groupBy("root").agg(F.min("document").alias("first")), "root")
