@@ -13,7 +13,8 @@ import numpy as np
 ALPHABET = 129
 EMBEDDING_UNITS, HIDDEN_UNITS = 8, 12
 GATE_SLOPE = 0.2
-TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 700, 32, 0.02
+# A higher rate drives hard gates into their flat parts, where they stop learning.
+TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 1100, 32, 0.006
 
 
 class Tagger(NamedTuple):
