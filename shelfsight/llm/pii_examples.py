@@ -10,6 +10,7 @@ import numpy as np
 from shelfsight.llm.pii_rules import Span
 
 WINDOW_CHARS = 56
+VALUES_PER_KIND = 2
 PADDING = 0
 # Digits read alike, as do capitals and all characters beyond ASCII.
 SYMBOLS = np.minimum(np.arange(256), 128).astype(np.uint8)
@@ -84,7 +85,7 @@ def training_windows(text: str, spans: Sequence[Span], kinds: Sequence[str]) ->
         yield _window_around(rows, WINDOW_CHARS + start, WINDOW_CHARS + end, chance)
 
     taught = [kind for kind in kinds if kind in NOTATIONS]
-    for kind in (None, *chance.sample(taught, min(2, len(taught)))):
+    for kind in (None, *taught) * VALUES_PER_KIND:
         at = WINDOW_CHARS + text.rfind(" ", 0, chance.randint(0, len(text))) + 1
         value = _made_up(chance.choice(NOTATIONS[kind]), chance)
         opening, closing = chance.choice(SURROUNDINGS)

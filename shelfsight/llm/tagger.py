@@ -11,10 +11,11 @@ from typing import NamedTuple
 import numpy as np
 
 ALPHABET = 129
-EMBEDDING_UNITS, HIDDEN_UNITS = 8, 12
+EMBEDDING_UNITS, HIDDEN_UNITS = 8, 20
 GATE_SLOPE = 0.2
 # A higher rate drives hard gates into their flat parts, where they stop learning.
-TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 1100, 32, 0.006
+TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 1200, 48, 0.006
+MAX_GRADIENT_NORM = 300.0
 
 
 class Tagger(NamedTuple):
@@ -129,7 +130,7 @@ def gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> Tagger:
 
 
 def train(symbols: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = TRAINING_STEPS, seed: int = 0) -> Tagger:
-    """Fit a tagger to windows given as (step, window), by Adam with a rate that falls to zero."""
+    """Fit a tagger to windows given as (step, window), by Adam with clipped gradients and a falling rate."""
     random = np.random.default_rng(seed)
     tagger = Tagger.untrained(n_tags, random)
     means, squares = ([np.zeros_like(weights) for weights in tagger] for _ in range(2))
@@ -137,7 +138,7 @@ def train(symbols: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = TRAIN
         batch = random.integers(symbols.shape[1], size=BATCH_WINDOWS)
         rate = LEARNING_RATE * min(1, 2 - 2 * step / steps) * np.sqrt(1 - 0.98**step) / (1 - 0.9**step)
         slopes = gradients(tagger, symbols[:, batch], tags[:, batch].astype(np.int64))
-        norm = np.sqrt(sum((slope**2).sum() for slope in slopes)) + 1e-9
+        norm = max(np.sqrt(sum((slope**2).sum() for slope in slopes)), MAX_GRADIENT_NORM)
         for weights, slope, mean, square in zip(tagger, slopes, means, squares):
             mean += 0.1 * (slope / norm - mean)
             square += 0.02 * ((slope / norm) ** 2 - square)

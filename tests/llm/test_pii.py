@@ -65,13 +65,14 @@ def test_gradients_match_finite_differences():
         return np.logaddexp.reduce(paths) - path_score(scores, weights.transitions, tuple(tags[:, 0]))
 
     for part, slope in zip(weights, tagger.gradients(weights, symbols, tags)):
-        nudge = chance.normal(0, 0.003, part.shape).astype(np.float32)
+        # Small enough not to cross a corner of the hard activations.
+        nudge = chance.normal(0, 0.0001, part.shape).astype(np.float32)
         part += nudge
         above = loss()
         part -= 2 * nudge
         below = loss()
         part += nudge
-        assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=0.02, abs=1e-5)
+        assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=0.02, abs=3e-7)
 
 
 def test_viterbi_finds_the_best_path_and_no_span_is_screened_out():
