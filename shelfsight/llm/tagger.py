@@ -11,10 +11,10 @@ from typing import NamedTuple
 import numpy as np
 
 ALPHABET = 129
-EMBEDDING_UNITS, HIDDEN_UNITS = 8, 20
+EMBEDDING_UNITS, HIDDEN_UNITS = 8, 12
 GATE_SLOPE = 0.2
 # A higher rate drives hard gates into their flat parts, where they stop learning.
-TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 1200, 48, 0.006
+TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 1200, 48, 0.007
 MAX_GRADIENT_NORM = 300.0
 
 
