@@ -14,7 +14,7 @@ ALPHABET = 129
 EMBEDDING_UNITS, HIDDEN_UNITS = 8, 12
 GATE_SLOPE = 0.2
 # A higher rate drives hard gates into their flat parts, where they stop learning.
-TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 1200, 48, 0.007
+TRAINING_STEPS, BATCH_WINDOWS, LEARNING_RATE = 1000, 48, 0.007
 MAX_GRADIENT_NORM = 300.0
 
 
