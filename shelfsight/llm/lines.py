@@ -2,7 +2,8 @@
 
 Lines are normalised, and equal ones collapse. The SimHash of each is cut into blocks; by the pigeonhole principle two
 hashes that differ in few bits agree on several whole blocks, which are the join keys (Manku, Jain and Das Sarma, 2007).
-Lines that meet and are within a few edits of each other are linked, and of each connected group one occurrence stays.
+That gathers the closest copies, and an exact join on runs of words then finds all similar lines that are still apart.
+Lines within a few edits of each other are linked, and of each connected group one occurrence stays.
 """
 
 from dataclasses import dataclass
@@ -11,11 +12,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.llm.components import least_connected, merge_groups, with_root
+from shelfsight.llm.components import least_connected, merge_groups
 from shelfsight.llm.corpus import document_key
+from shelfsight.llm.line_join import likely_pairs, pairs_across_groups, sketches
 from shelfsight.llm.line_similarity import HASH_BITS, are_similar, normalised, simhashes, word_symbols
 from shelfsight.llm.staging import staging
-from shelfsight.operators.joins import skew_join
+from shelfsight.operators.joins import having_keys, maybe_having_keys, skew_join
 from shelfsight.sources.shared import Store, scratch_table
 
 
@@ -23,9 +25,9 @@ from shelfsight.sources.shared import Store, scratch_table
 class LineMatching:
     """When two lines are the same.
 
-    Lines are linked only if inserting, deleting or replacing at most ``100 - min_similarity_percent`` percent of the
-    longer one's words turns one into the other. Such lines are sure to end in one group if their SimHashes differ in
-    at most ``sure_bits`` bits, and may up to ``near_bits``.
+    Lines are linked exactly if inserting, deleting or replacing at most ``100 - min_similarity_percent`` percent of the
+    longer one's words turns one into the other. The other settings steer the first pass and never change the result:
+    SimHashes within ``sure_bits`` bits share a bucket, and are compared with its pivot up to ``near_bits``.
     """
 
     min_similarity_percent: int = 80
@@ -58,12 +60,12 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(hashes: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
-    """The lines of each ``bucket`` that has several, with their ``count``. Two that met by chance are dropped."""
+    """The lines of each ``bucket`` that has several. Two that met by chance are dropped."""
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in matching.masks(hashes.count())]
     members = hashes.withColumn("bucket", F.explode(F.array(*keys)))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), F.bit_count(F.bit_xor("simhash")).alias("gap"))
     shared = buckets.where((F.col("count") > 2) | (F.col("count") == 2) & (F.col("gap") <= matching.near_bits))
-    return store(members.join(store(shared.drop("gap")).hint("shuffle_hash"), "bucket"))
+    return store(members.join(store(shared.select("bucket")).hint("shuffle_hash"), "bucket"))
 
 
 def _differing_bits() -> Column:
@@ -74,41 +76,28 @@ def _pivot_pairs(members: DataFrame, near_bits: int) -> DataFrame:
     """Each line with the least line of each of its buckets, which is linear in the size of a bucket."""
     pivot = F.min("node").alias("other"), F.min_by("simhash", "node").alias("other_hash")
     met = skew_join(members, members.groupBy("bucket").agg(*pivot), "bucket").where("node != other")
-    return met.where(_differing_bits() <= near_bits).select("node", "other").distinct()
-
-
-def _pairs_across_groups(members: DataFrame, roots: DataFrame, sure_bits: int, store: Store) -> DataFrame:
-    """The close hashes that the pivots left in different groups. A bucket's largest group is not joined to itself."""
-    rooted = with_root(members.where("count > 2").drop("count"), "node", roots)
-    groups = rooted.groupBy("bucket", "root").count().groupBy("bucket")
-    mains = groups.agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups"))
-    contested = store(skew_join(rooted, mains.where("groups > 1"), "bucket"))
-    others = contested.select("bucket", "node", "simhash", "root").toDF("bucket", "other", "other_hash", "other_root")
-    is_new = (F.col("other_root") == F.col("main")) | (F.col("root") < F.col("other_root"))
-    close = contested.where("root != main").join(others, "bucket").where(is_new & (_differing_bits() <= sure_bits))
-    return close.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    return met.where(_differing_bits() <= near_bits).select("node", "other")
 
 
 def _link_lines(occurrences: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
-    """The roots of the groups of similar lines: first by way of the pivots, then by what they left apart."""
+    """The roots of the groups of similar lines: first by way of the pivots, then by all that they left apart."""
+    percent = matching.min_similarity_percent
     editable = F.substring_index("normal", " ", matching.fewest_words - 1) != F.col("normal")
-    forms = occurrences.select("node", "normal").where(editable).dropDuplicates(["node"])
-    members = _shared_buckets(store(simhashes(forms, "node")), matching, store)
-    tried = store(_pivot_pairs(members, matching.near_bits))
-
-    compared = tried.select(F.explode(F.array("node", "other"))).union(members.where("count > 2").select("node"))
-    compared = compared.toDF("node").distinct().hint("shuffle_hash")
-    spelled = skew_join(occurrences.drop("place"), compared, "node", "left_semi").distinct()
-    symbols = store(spelled.select("node", word_symbols(F.split("normal", " ")).alias("symbols")))
+    forms = occurrences.select("node", "normal").where(editable)
+    members = _shared_buckets(store(simhashes(forms.dropDuplicates(["node"]), "node")), matching, store)
+    sketched = sketches(forms, percent, store)
+    tried = store(_pivot_pairs(members, matching.near_bits).union(likely_pairs(sketched, percent)).distinct())
 
     def verified(pairs: DataFrame) -> DataFrame:
+        compared = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+        spelled = having_keys(maybe_having_keys(forms, compared, "node").distinct(), compared, "node")
+        symbols = store(spelled.select("node", word_symbols(F.split("normal", " ")).alias("symbols")))
         both = skew_join(skew_join(pairs, symbols, "node"), symbols.toDF("other", "other_symbols"), "other")
-        similar = are_similar(F.col("symbols"), F.col("other_symbols"), matching.min_similarity_percent)
-        return store(both.where(similar).select("node", "other"))
+        return store(both.where(are_similar(F.col("symbols"), F.col("other_symbols"), percent)).select("node", "other"))
 
     roots = least_connected(verified(tried), store)
-    rest = _pairs_across_groups(members, roots, matching.sure_bits, store)
-    return merge_groups(roots, verified(rest.join(tried, ["node", "other"], "left_anti")), store)
+    rest = pairs_across_groups(sketched, roots, percent, store)
+    return merge_groups(roots, verified(store(rest.join(tried, ["node", "other"], "left_anti"))), store)
 
 
 def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -35,6 +36,30 @@ def brute_force_simhashes(spark, texts: list[str]) -> list[int]:
     return [sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in own) > len(own)) for own in voters]
 
 
+def reworded(words: list[str], seed: int, edits: int) -> str:
+    """The words after random insertions, deletions and replacements."""
+    chance, changed = random.Random(seed), list(words)
+    for word in prose(seed + 10**7, edits):
+        at, (dropped, added) = chance.randrange(len(changed)), chance.choice([(0, [word]), (1, []), (1, [word])])
+        changed[at : at + dropped] = added
+    return " ".join(changed)
+
+
+def kept_lines(spark, texts: list[str], matching: lines.LineMatching = lines.LineMatching()) -> set[int]:
+    result = rows_of(lines.deduplicate_lines(documents(spark, list(enumerate(texts))), matching))
+    return {row["doc_id"] for row in result if not row["n_removed"]}
+
+
+def brute_force_kept(texts: list[str], percent: int = 80) -> set[int]:
+    def is_link(one: list[str], other: list[str]) -> bool:
+        allowed = max(len(one), len(other)) * (100 - percent) // 100
+        return len(set(one) - set(other)) <= allowed and edit_distance(one, other) <= allowed
+
+    words = [text.split() for text in texts]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if is_link(words[a], words[b])]
+    return set(group_labels(len(texts), links))
+
+
 def test_simhash_is_the_majority_of_the_word_hashes(spark):
     texts = ["one", "one two", "one one one two", *(text_of(count, count) for count in (7, 128, 5000))]
     rows = spark.createDataFrame(pa.table({"key": range(len(texts)), "normal": texts}))
@@ -76,6 +101,24 @@ def test_groups_hold_all_sure_links_and_only_similar_lines(spark, without_python
     assert len(kept) < 95
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_every_similar_pair_is_found(spark, without_python, percent):
+    # Made-up lines, each with a copy that is corrupted up to the threshold or just beyond it.
+    texts, chance = [], random.Random(0)
+    for size in (*range(3, 26), 35, 64, 100, 300):
+        allowed = size * (100 - percent) // 100
+        for seed, edits in enumerate((1, allowed, allowed + 1), 10 * size):
+            texts += [text_of(seed, size), reworded(prose(seed, size), seed, edits)]
+        # Evenly spread edits spoil the most runs of words, and long new words take the first keys.
+        places = {(2 * nth + 1) * size // (2 * allowed) for nth in range(allowed)}
+        for seed, new in enumerate(("averylongnewword", ""), 10 * size + 3):
+            spread = (new if at in places else word for at, word in enumerate(prose(seed, size)))
+            texts += [text_of(seed, size), " ".join(spread)]
+    texts += [" ".join(chance.choices(["a", "bb", "ccc", "dd"], k=chance.randint(4, 14))) for _ in range(120)]
+    texts += ["spam " * 100, "spam " * 80, "spam " * 30, "ham egg " * 40, "egg ham " * 33]
+    assert kept_lines(spark, texts, lines.LineMatching(percent)) == brute_force_kept(texts, percent)
+
+
 def test_first_occurrence_stays_unchanged_with_the_other_columns(spark):
     rows = [(2, "ACCEPT  cookies!\nTwo\n\n***\ntwo."), (1, "One\nAccept cookies\r\n\n***\n"), (3, "“one”"), (4, None)]
     docs = documents(spark, rows)
