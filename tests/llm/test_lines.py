@@ -119,6 +119,14 @@ def test_every_similar_pair_is_found(spark, without_python, percent):
     assert kept_lines(spark, texts, lines.LineMatching(percent)) == brute_force_kept(texts, percent)
 
 
+def test_the_keys_of_small_and_large_corpora_give_the_same_removals(spark, monkeypatch):
+    # Made-up lines, each followed by a copy with one corrupted word.
+    texts = [text for seed in range(100) for text in (text_of(seed, 20), edited(prose(seed, 20), seed, 1))]
+    small, masks = kept_lines(spark, texts), lines.LineMatching.masks
+    monkeypatch.setattr(lines.LineMatching, "masks", lambda matching, _: masks(matching, 2**25))
+    assert small == kept_lines(spark, texts) == set(range(0, 200, 2))
+
+
 def test_first_occurrence_stays_unchanged_with_the_other_columns(spark):
     rows = [(2, "ACCEPT  cookies!\nTwo\n\n***\ntwo."), (1, "One\nAccept cookies\r\n\n***\n"), (3, "“one”"), (4, None)]
     docs = documents(spark, rows)
