@@ -127,6 +127,15 @@ def test_the_keys_of_small_and_large_corpora_give_the_same_removals(spark, monke
     assert small == kept_lines(spark, texts) == set(range(0, 200, 2))
 
 
+def test_unrelated_lines_in_a_bucket_remove_no_link(spark):
+    # Made-up lines, each followed by a copy with one corrupted word.
+    texts = [text for seed in range(40) for text in (text_of(seed, 30), edited(prose(seed, 30), seed, 1))]
+    # A rotated line has the same SimHash and nearly the same runs of words, but is too many edits away.
+    crowd = [" ".join(prose(seed, 30)[at:] + prose(seed, 30)[:at]) for seed in range(40) for at in range(4, 28, 4)]
+    alone, crowded = (set(range(len(own))) - kept_lines(spark, own) for own in (texts, texts + crowd))
+    assert alone == crowded == set(range(1, 80, 2))
+
+
 def test_first_occurrence_stays_unchanged_with_the_other_columns(spark):
     rows = [(2, "ACCEPT  cookies!\nTwo\n\n***\ntwo."), (1, "One\nAccept cookies\r\n\n***\n"), (3, "“one”"), (4, None)]
     docs = documents(spark, rows)
