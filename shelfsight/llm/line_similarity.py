@@ -12,7 +12,7 @@ SEPARATOR = r"""[ \t\x0B\f\r\xA0!"#$%\&'()*+,\-./:;<=>?@\[\\\]^_`{|}~¡«·»¿\
 SHORT_WORD_BYTES = 3
 # The votes of so many words fit into a byte without reaching a sign bit.
 WORDS_PER_RUN = 63
-# Edit distance takes quadratic time, so longer lines are compared in parts of at most this many words.
+# Edit distance takes quadratic time, so longer lines are first compared in parts of at most this many words.
 PART_WORDS = 2048
 # The code points that stand for words: four hexadecimal digits each, and no surrogates.
 FIRST_SYMBOL, SYMBOLS = 0x1000, 0xC800
@@ -62,7 +62,8 @@ def word_symbols(words: Column) -> Column:
 def are_similar(one: Column, other: Column, percent: int) -> Column:
     """Whether edits to at most ``100 - percent`` percent of the longer string's symbols turn one into the other.
 
-    Strings of several parts are cut at proportional places, which can only overstate their distance.
+    Strings of several parts are first cut at proportional places. That can only overstate their distance, so it
+    serves to accept them early, and those that it does not accept are compared whole.
     """
     longer = F.greatest(F.length(one), F.length(other)).cast("long")
     allowed = F.floor(longer * (100 - percent) / 100)
@@ -76,4 +77,5 @@ def are_similar(one: Column, other: Column, percent: int) -> Column:
         return F.when(edits > allowed, edits).otherwise(edits + F.levenshtein(cut(one), cut(other)))
 
     edits = F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), add_part)
-    return (F.abs(F.length(one) - F.length(other)) <= allowed) & (edits <= allowed)
+    close = ((parts > 1) & (edits <= allowed)) | (F.levenshtein(one, other) <= allowed)
+    return (F.abs(F.length(one) - F.length(other)) <= allowed) & close

@@ -136,6 +136,19 @@ def test_unrelated_lines_in_a_bucket_remove_no_link(spark):
     assert alone == crowded == set(range(1, 80, 2))
 
 
+def test_a_very_long_line_matches_its_copy_without_the_beginning(spark):
+    words, others = prose(1, 5000), prose(2, 5000)
+    texts = [" ".join(own) for own in (words, words[1000:], others, [*others[1000:-1], "changed"])]
+    assert kept_lines(spark, texts) == {0, 2, 3}
+
+
+def test_edit_similarity_is_exact_when_the_parts_of_long_lines_are_shifted(spark):
+    words = prose(1, 20_000)
+    pair = spark.createDataFrame(pa.table({"one": [words], "other": [words[500:]]}))
+    verdict = are_similar(word_symbols(F.col("one")), word_symbols(F.col("other")), 80).alias("similar")
+    assert values(pair.select(verdict), "similar") == [True]
+
+
 def test_first_occurrence_stays_unchanged_with_the_other_columns(spark):
     rows = [(2, "ACCEPT  cookies!\nTwo\n\n***\ntwo."), (1, "One\nAccept cookies\r\n\n***\n"), (3, "“one”"), (4, None)]
     docs = documents(spark, rows)
