@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.llm import lines, queries
 from shelfsight.llm.line_similarity import are_similar, simhashes, word_symbols
+from shelfsight.sources import shared
 from tests.llm.corpora import bag, documents, edited, group_labels, odd_documents, prose, text_of
 from tests.support import rows_of, values
 
@@ -136,6 +137,36 @@ def test_unrelated_lines_in_a_bucket_remove_no_link(spark):
     assert alone == crowded == set(range(1, 80, 2))
 
 
+def stored_rows(monkeypatch, column: str) -> list[int]:
+    """The row counts of the intermediate tables with the column, listed as they are stored."""
+    counts, store = [], shared._stored
+
+    def counting(*arguments):
+        table = store(*arguments)
+        if column in table.columns:
+            counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(shared, "_stored", counting)
+    return counts
+
+
+def test_a_shared_passage_is_not_stored_once_per_word_for_the_join(spark, monkeypatch):
+    # Made-up lines that end in one passage, but have too many words of their own to be similar.
+    texts = [f"{text_of(seed, 40)} {text_of(1000, 100)}" for seed in range(60)]
+    counts = stored_rows(monkeypatch, "parity0")
+    assert kept_lines(spark, texts) == set(range(60))
+    assert max(counts) == len(texts)
+
+
+def test_only_lines_that_may_have_a_partner_are_searched(spark, monkeypatch):
+    # Made-up lines, of which one has a copy with a corrupted word.
+    texts = [*(text_of(seed, 30) for seed in range(100)), edited(prose(0, 30), 0, 1)]
+    counts = stored_rows(monkeypatch, "simhash")
+    assert kept_lines(spark, texts) == set(range(100))
+    assert counts[0] == 2
+
+
 def test_a_very_long_line_matches_its_copy_without_the_beginning(spark):
     words, others = prose(1, 5000), prose(2, 5000)
     texts = [" ".join(own) for own in (words, words[1000:], others, [*others[1000:-1], "changed"])]
