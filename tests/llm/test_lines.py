@@ -167,6 +167,14 @@ def test_only_lines_that_may_have_a_partner_are_searched(spark, monkeypatch):
     assert counts[0] == 2
 
 
+def test_unlike_repetitive_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up junk: every word thirty times over, and two of the five words in all lines.
+    texts = [" ".join(word for word in ("the", "of", *prose(seed, 3)) for _ in range(30)) for seed in range(60)]
+    counts = stored_rows(monkeypatch, "other")
+    assert kept_lines(spark, texts) == set(range(60))
+    assert max(counts) < 5 * len(texts)
+
+
 def test_a_very_long_line_matches_its_copy_without_the_beginning(spark):
     words, others = prose(1, 5000), prose(2, 5000)
     texts = [" ".join(own) for own in (words, words[1000:], others, [*others[1000:-1], "changed"])]
