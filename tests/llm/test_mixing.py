@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfsight.llm import mixing, queries
+from shelfsight.llm.corpus import read_documents
 from tests.llm.corpora import bag, documents, odd_documents, text_of, words_of
 from tests.support import assert_same_rows, read_rows, rows_of, values
 
@@ -61,6 +62,22 @@ def test_demand_follows_the_schedule_and_reruns_agree(spark):
     assert values(mixed, "doc_id") == [doc_id for _, doc_id in due]
 
 
+def test_query_reports_the_stream_that_training_reads(spark, corpus_folder, without_python):
+    folder = corpus_folder([(i, text_of(i, 5 + i % 11), "aaaabc"[i % 6]) for i in range(300)] + odd_documents()[:15])
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")
+    try:
+        result = rows_of(queries.curriculum_mix(spark, folder))
+    finally:
+        spark.conf.unset(coalescing)
+    docs = read_documents(spark, folder)
+    mixed = rows_of(mixing.mix_documents(docs, mixing.cyclic_schedule(docs)))
+    reads = sorted((step, row["doc_id"], row["size"]) for row in result for step in row["steps"])
+    assert reads == [(step, row["doc_id"], len(words_of(row["text"]))) for step, row in enumerate(mixed)]
+    assert all(row["taken"] == row["size"] * len(row["steps"]) for row in result)
+    assert {len(row["steps"]) for row in result} == {0, 1, 2, 3}
+
+
 def test_mixed_rows_keep_their_columns(spark):
     docs = documents(spark, odd_documents())
     mixed = mixing.mix_documents(docs, mixing.cyclic_schedule(docs), budget_share=5.0)
