@@ -175,6 +175,50 @@ def test_unlike_repetitive_lines_are_not_compared_pair_by_pair(spark, monkeypatc
     assert max(counts) < 5 * len(texts)
 
 
+def test_the_variants_of_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up lines that end in one passage and miss being similar by two words, and a corrupted copy of the first.
+    texts = [" ".join([*(f"own{row}x{at}" for at in range(17)), *prose(1, 60)]) for row in range(400)]
+    counts = stored_rows(monkeypatch, "other")
+    assert kept_lines(spark, [*texts, edited(texts[0].split(), 0, 15)]) == set(range(400))
+    assert max(counts) < 15 * len(texts)
+
+
+@pytest.mark.parametrize("percent", [80, 60])
+def test_crowded_buckets_yield_every_similar_pair(spark, monkeypatch, without_python, percent):
+    # Made-up variants of two templates around the threshold, and junk that only its word order tells apart.
+    chance, fillers, texts = random.Random(0), prose(1, 150), []
+    for template in (prose(2, 24), prose(3, 60)):
+        limit = len(template) * (100 - percent) // percent
+        for _ in range(60):
+            own = chance.choices(fillers, k=limit + chance.randint(-1, 3))
+            texts.append(" ".join([*own[:3], *template, *own[3:]]))
+    texts += [" ".join(chance.choices(["a", "bb", "ccc"], k=chance.randint(10, 14))) for _ in range(80)]
+    # The search is told of no groups, so that no other link can stand in for one that it misses.
+    found, contest, search = set(), lines.contested_buckets, lines.pairs_across_groups
+
+    def recording(contested, candidates, roots, *others):
+        pairs = search(contested, candidates, roots.limit(0), *others)
+        normal = dict(candidates.select("node", "normal").collect())
+        found.update(frozenset(normal[node] for node in pair) for pair in pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(lines, "contested_buckets", lambda *given: contest(*given[:2], given[2].limit(0), given[3]))
+    monkeypatch.setattr(lines, "pairs_across_groups", recording)
+    assert kept_lines(spark, texts, lines.LineMatching(percent)) == brute_force_kept(texts, percent)
+    for pair in set(map(frozenset, combinations(set(texts), 2))) - found:
+        one, other = (text.split() for text in pair)
+        assert edit_distance(one, other) > max(len(one), len(other)) * (100 - percent) // 100
+
+
+def test_edit_similarity_is_exact_when_the_shared_ends_overlap(spark):
+    chance = random.Random(0)
+    texts = [chance.choices(["a", "bb"], [5, 1], k=chance.randint(1, 17)) for _ in range(80)]
+    pairs = list(combinations(texts, 2))
+    table = spark.createDataFrame(pa.table({"one": [one for one, _ in pairs], "other": [other for _, other in pairs]}))
+    verdict = are_similar(word_symbols(F.col("one")), word_symbols(F.col("other")), 80).alias("similar")
+    assert values(table.select(verdict), "similar") == [similar(*map(" ".join, pair)) for pair in pairs]
+
+
 def test_a_very_long_line_matches_its_copy_without_the_beginning(spark):
     words, others = prose(1, 5000), prose(2, 5000)
     texts = [" ".join(own) for own in (words, words[1000:], others, [*others[1000:-1], "changed"])]
