@@ -2,8 +2,10 @@
 
 import pytest
 
+from shelfsight.jobs.analysis import REPORT_SCHEMA, REPORTS
 from shelfsight.jobs.daily import run_daily
-from shelfsight.operators import books
+from shelfsight.market import Market, SettledMarket
+from shelfsight.operators import books, catalog
 from shelfsight.plans.trial import RUN_AT, start_trial
 from shelfsight.schemas import CATEGORIES, FRONTIER, INSIGHTS, OBSERVATIONS, SCHEMAS, WAREHOUSE_TABLES
 from shelfsight.sources.folder import TableFolder
@@ -71,3 +73,23 @@ def test_later_days_harvest_only_new_fetches_and_reduce_the_log_once(spark, blan
         queued.append(values(blank_warehouse.read(FRONTIER), "status").count("UNVISITED"))
     assert (queued, len(reductions)) == ([1, 1, 2], 3)
     assert values(blank_warehouse.read(OBSERVATIONS).orderBy("extracted_at"), "current_price_vnd") == [100, 80]
+
+
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_the_report_and_the_result_share_one_catalog(spark, data_dir, afterwards, monkeypatch):
+    build, builds = catalog.master_catalog, []
+    monkeypatch.setattr(catalog, "master_catalog", lambda *arguments: builds.append(1) or build(*arguments))
+    inputs, warehouse = start_trial(spark, data_dir)
+    assert_same_rows(run_daily(warehouse, inputs, RUN_AT).catalog(), defined_rows(afterwards, "master_catalog"))
+    assert len(builds) == 1
+    targets = sorted(values(defined_rows(afterwards, "acquisition_targets"), "rank", "title"))
+    assert values(warehouse.log(REPORTS, REPORT_SCHEMA).read(), "targets") == [[title for _, title in targets]]
+
+
+def test_a_stored_catalog_treats_nulls_repeats_and_empty_tables_like_a_lazy_one(spark, data_dir):
+    tables = TableFolder(spark, data_dir)
+    settled, lazy = SettledMarket(tables), Market(tables)
+    for columns in [(), ("category", "title"), ("book_id", "page_count")]:
+        assert_same_rows(settled.catalog(*columns), lazy.catalog(*columns))
+    assert_same_rows(settled.top_category_gaps(), lazy.top_category_gaps())
+    assert_same_rows(settled.open_gaps(), lazy.open_gaps())
