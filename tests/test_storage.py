@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfsight.schemas import FRONTIER, INSIGHTS, LEDGER, OBSERVATIONS, WHOLE, table_schema
+from shelfsight.session import side_by_side
 from shelfsight.sources.folder import TableFolder
 from shelfsight.sources.shared import shared_folder
 from tests.support import table, values
@@ -31,6 +32,22 @@ def test_empty_and_failed_appends_leave_nothing(spark, blank_warehouse):
     assert frontier.read().isEmpty()
 
 
+@pytest.mark.parametrize("kept", [[], [0], [3], [2, 3]])
+def test_an_append_is_one_job_whichever_partitions_have_rows(spark, blank_warehouse, kept):
+    log, context, group = blank_warehouse.log("nulls", table_schema(value=WHOLE)), spark.sparkContext, f"append {kept}"
+    rows = spark.range(4, numPartitions=4).where(F.col("id").isin(kept)).withColumn("value", F.lit(None))
+
+    def append():
+        context.setJobGroup(group, group)
+        return log.append(rows, "only")
+
+    [stored] = side_by_side(spark, [append])
+    assert values(stored, "value") == [None] * len(kept)
+    assert log.has("only") == bool(kept)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+
+
 def test_the_draft_of_a_killed_job_is_invisible(spark, blank_warehouse):
     ledger = blank_warehouse.log(LEDGER)
     with ledger.location.draft() as draft:
