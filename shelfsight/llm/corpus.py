curriculum_mix: shuffle the texts once instead of twice

Symptom: Building the training stream shuffled 2.41 times the input.
Evidence: On 0.51 GB, whole texts were shuffled to meet their planned positions (586 MB) and again to be sorted (575 MB).
Fix: The input is stored as a bucketed table, one file per task, in place of the stored copies. Only row addresses and positions are shuffled to it, so just the final sort moves text. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 519 -> 573 s, shuffle 2.86 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 211 -> 144 MB; at 6 GB of input CPU 2136 -> 2166 s, shuffle 15.09 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 21.82 -> 22.70 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 271 -> 144 MB; with hot keys, at 0.6 GB of input CPU 459 -> 462 s, shuffle 0.89 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.70 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -1,5 +1,7 @@
 """The corpus tables, and what all operators agree on: words, the identity of a row and bounded samples."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,17 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), doc_id(), F.xxhash64("text").alias("digest")).alias("document")
 
 
-def one_row_per(docs: DataFrame, *keys: Column) -> DataFrame:
-    """For each value of the ``keys`` one input row, always the same, in the struct ``row``, where no name can clash.
+def fingerprint(row: Column) -> Column:
+    return F.xxhash64(row.cast("string"))
+
+
+def one_row_per(docs: DataFrame, *keys: Column, rank: Callable[[Column], Column] = fingerprint) -> DataFrame:
+    """For each value of the ``keys`` the input row of lowest ``rank``, in the struct ``row``, where no name can clash.
 
     Repeats are dropped before the shuffle, and a join on the same keys needs no second one.
     """
     rows = docs.select(*keys, F.struct("*").alias("row"))
-    return rows.groupBy(*rows.columns[:-1]).agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return rows.groupBy(*rows.columns[:-1]).agg(F.min_by("row", rank(F.col("row"))).alias("row"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsight.llm.corpus import WORD, document_key, one_row_per
+from shelfsight.llm.corpus import WORD, document_key, fingerprint, one_row_per
+from shelfsight.llm.parking import ADDRESS, fetched, parked
 from shelfsight.llm.running import with_total_before
 from shelfsight.llm.staging import staging
 from shelfsight.operators.joins import skew_join
@@ -125,11 +126,15 @@ def _last_epoch(candidates: DataFrame, store: Store) -> DataFrame:
     return reduce(DataFrame.union, [*chosen, last.select("origin", "closest.offset", "closest.size", "closest.filled")])
 
 
-def _plan(docs: DataFrame, schedule: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:
+def _sized(docs: DataFrame, *others: Column) -> DataFrame:
+    """What the plan needs of each row. The plan reads it several times, so it should be stored."""
+    return docs.select(document_key(), _origin(), word_count("text").alias("size"), *others)
+
+
+def _plan(sized: DataFrame, schedule: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:
     """Per input row, its ``entry``, ``document`` and ``origin`` keys, its sizes and the ``positions`` of its copies."""
     size, source_size, epochs = F.col("size"), F.col("source_size"), F.col("epochs")
-    with staging(docs.sparkSession) as store:
-        sized = store(docs.select(document_key(), _origin(), word_count("text").alias("size")))
+    with staging(sized.sparkSession) as store:
         targets = store(_source_targets(sized, schedule, budget_share, max_epochs))
         drawn = sized.withColumn("draw", F.xxhash64("document", F.lit(seed)))
         queued = skew_join(with_total_before(drawn, "offset", size, "origin", F.col("draw")), targets, "origin")
@@ -147,13 +152,15 @@ def _plan(docs: DataFrame, schedule: DataFrame, budget_share: float, max_epochs:
         return scratch_table(planned.select(entry, "document", "origin", size, source_size, "target", positions))
 
 
-def _copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The input ``row`` of each ``entry``, once for every ``position`` that the plan gives it."""
-    # As text, the key has the same type on both sides, so the texts are shuffled only once.
-    key = F.to_json(F.struct(document_key(), _origin())).alias("key")
-    due = plan.select(F.to_json(F.struct("document", "origin")).alias("key"), "entry", "positions")
-    found = due.join(one_row_per(docs, key), "key")
-    return found.select(F.explode("positions").alias("position"), "entry", "row")
+def _row_key(document: Column | str = "document", origin: Column | str = "origin") -> Column:
+    """What interchangeable rows share. As text it has one type everywhere, so grouping and joining share a shuffle."""
+    return F.to_json(F.struct(document, origin)).alias("key")
+
+
+def _copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The one ``row`` under each ``entry``'s key, once for every ``position`` that the plan gives it."""
+    due = plan.select(_row_key(), "entry", "positions")
+    return due.join(rows, "key").select(F.explode("positions").alias("position"), "entry", "row")
 
 
 def _in_training_order(copies: DataFrame) -> DataFrame:
@@ -175,7 +182,8 @@ def plan_mix(
     ignored, and an empty table gives no rows.
     """
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    plan = _plan(docs, schedule, budget_share, max_epochs, seed)
+    with staging(docs.sparkSession) as store:
+        plan = _plan(store(_sized(docs)), schedule, budget_share, max_epochs, seed)
     return plan.select("document.doc_id", "size", "source_size", "target", taken, "origin.source", "positions")
 
 
@@ -187,8 +195,10 @@ def mix_documents(
     Written out, the files in the order of their names are the curriculum. Rows that agree in id, text and source
     are interchangeable, and the same one of them always stands for all.
     """
-    plan = _plan(docs, schedule, budget_share, max_epochs, seed)
-    return _in_training_order(_copies(docs, plan)).select("row.*")
+    with staging(docs.sparkSession) as store:
+        plan = _plan(store(_sized(docs)), schedule, budget_share, max_epochs, seed)
+    rows = one_row_per(docs, _row_key(document_key(), _origin()))
+    return _in_training_order(_copies(rows, plan)).select("row.*")
 
 
 def _with_steps(stream: DataFrame) -> DataFrame:
@@ -203,9 +213,17 @@ def _with_steps(stream: DataFrame) -> DataFrame:
 def build_curriculum(
     docs: DataFrame, schedule: DataFrame, budget_share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> Curriculum:
-    """Store what ``mix_documents`` gives until the application ends, and tell at which step each copy is read."""
-    plan = _plan(docs, schedule, budget_share, max_epochs, seed)
-    with staging(docs.sparkSession, STREAM_COMPRESSION) as store:
-        stream = scratch_table(_in_training_order(store(_copies(docs, plan))), STREAM_COMPRESSION)
+    """Store what ``mix_documents`` gives until the application ends, and tell at which step each copy is read.
+
+    The rows are parked while their addresses are chosen and repeated, so only the final sort shuffles any text.
+    """
+    ranked = _sized(docs, F.struct("*").alias("row")).withColumn("rank", fingerprint(F.col("row")))
+    with staging(docs.sparkSession), parked(ranked, STREAM_COMPRESSION) as rows:
+        plan = _plan(rows.select("document", "origin", "size"), schedule, budget_share, max_epochs, seed)
+        candidates = rows.select(_row_key(), "rank", *ADDRESS)
+        addresses = one_row_per(candidates, F.col("key"), rank=lambda row: row["rank"])
+        wanted = _copies(addresses, plan).select("position", "entry", *[f"row.{name}" for name in ADDRESS])
+        with fetched(wanted, rows) as copies:
+            stream = scratch_table(_in_training_order(copies.select("position", "entry", "row")), STREAM_COMPRESSION)
     entries = plan.select("entry", "document.doc_id", "origin.source", "size", "source_size", "target")
     return Curriculum(entries, _with_steps(stream))

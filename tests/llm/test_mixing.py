@@ -3,9 +3,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsight.llm import mixing, queries
-from shelfsight.llm.corpus import read_documents
+from shelfsight.llm.corpus import read_documents, read_table
+from shelfsight.sources import shared
+from shelfsight.sources.files import Location
 from tests.llm.corpora import bag, documents, odd_documents, text_of, words_of
 from tests.support import assert_same_rows, read_rows, rows_of, values
 
@@ -87,3 +90,52 @@ def test_mixed_rows_keep_their_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_tables_without_words(spark, corpus_folder, rows):
     assert values(queries.curriculum_mix(spark, corpus_folder(rows)), "target", "taken") == [(0, 0)] * len(rows)
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that plans joins as it would for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def steps_holding_text(node) -> list[str]:
+    """The names of the nodes of an executed plan whose rows have a text."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return steps_holding_text(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return steps_holding_text(node.plan())
+    below = [found for nth in range(node.children().size()) for found in steps_holding_text(node.children().apply(nth))]
+    return [name, *below] if "text:string" in node.schema().catalogString() else below
+
+
+@pytest.mark.parametrize(("partition_size", "join"), [("64m", "ShuffledHashJoin"), ("1b", "SortMergeJoin")])
+def test_texts_are_shuffled_once_and_crowded_joins_can_spill(
+    without_broadcasts, corpus_folder, monkeypatch, partition_size, join
+):
+    spark, store, steps = without_broadcasts, shared._stored, Counter()
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_size)
+
+    def watched(rows, *arguments):
+        rows.collect()
+        steps.update(steps_holding_text(rows._jdf.queryExecution().executedPlan()))
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(shared, "_stored", watched)
+    docs = read_table(spark, corpus_folder([(i, text_of(i, 20), "abc"[i % 3]) for i in range(60)]), "documents")
+    mixing.build_curriculum(docs, mixing.cyclic_schedule(docs))
+    assert (steps["Exchange"], steps["BroadcastExchange"], steps[join]) == (1, 0, 1)
+
+
+def test_the_stream_has_the_mixed_rows_for_nulls_and_repeats_and_leaves_nothing_behind(without_broadcasts):
+    spark = without_broadcasts
+    odd = documents(spark, odd_documents()[:15] + [(None, "again and again", None)] * 30)
+    docs = odd.withColumn("lang", F.explode(F.array(F.lit("en"), F.lit("vi"), F.lit(None))))
+    schedule, tables = mixing.cyclic_schedule(docs), spark.catalog.listTables()
+    stream = mixing.build_curriculum(docs, schedule).stream.orderBy("step")
+    assert values(stream, "step", "row") == list(enumerate(rows_of(mixing.mix_documents(docs, schedule))))
+    assert spark.catalog.listTables() == tables
+    assert not any(name.startswith("parked") for name in Location(spark, shared.shared_folder(spark)).children())
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
